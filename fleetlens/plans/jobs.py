@@ -216,7 +216,7 @@ def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of booked reports with start, end, records and distance driven."""
-    return activity.trips(_reports(spark, data_dir))
+    return activity.trips(_reports(spark, data_dir)).drop("end_seq")
 
 
 def idle_periods(spark: SparkSession, data_dir: str) -> DataFrame:
