@@ -24,14 +24,15 @@ def distinct_messages(envelopes: DataFrame) -> DataFrame:
     return envelopes.dropDuplicates(MESSAGE_ID)
 
 
-def decode_envelopes(envelopes: DataFrame, keep_raw: bool = False) -> DataFrame:
+def decode_envelopes(envelopes: DataFrame, keep_raw: bool = False, dedupe: bool = True) -> DataFrame:
     """One flat telemetry row per distinct message.
 
     Columns: topic, partition, seq (the offset), ingest_ts (broker time), device_ts, key_vin (the key
     text), vin, fleet, latitude, longitude, state; with `keep_raw`, also raw_value (payload text) and
-    is_object (whether the payload is one JSON object).
+    is_object (whether the payload is one JSON object). `dedupe=False` skips removing copies, for
+    consumers that are indifferent to them (on a stream it also avoids keeping message ids in state).
     """
-    msgs = distinct_messages(envelopes)
+    msgs = distinct_messages(envelopes) if dedupe else envelopes
     text = utf8_text("value")
     parsed = msgs.select(
         "topic", "partition", F.col("offset").alias("seq"), F.col("timestamp").alias("ingest_ts"),

@@ -366,3 +366,96 @@ def vehicles_per_hotspot(spark: SparkSession, data_dir: str) -> DataFrame:
     points = _positions(spark, data_dir)
     best = hotspots.best_fit(points)
     return spatial.vehicles_per_centre(points, best)
+
+
+# --- grouped hotspots, models and merges -------------------------------------------------------------
+
+def hotspots_per_interval(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Best-silhouette hotspots of every 20-second broker-time interval, written partitioned by
+    interval (a rerun replaces each interval's partition) and read back."""
+    from ..functions.timecols import floor_to
+    from ..operators.hotspot_groups import best_hotspots_per_group
+    from ..session import new_workspace
+    from ..sources.sinks import write_table
+
+    points = _positions(spark, data_dir).withColumn("interval_start", floor_to("ingest_ts", 20))
+    report = best_hotspots_per_group(points, "interval_start")
+    path = output_path or new_workspace(spark, "hotspots_per_interval") + "/report"
+    write_table(report, path, partition_by=["interval_start"])
+    return spark.read.schema(report.schema).parquet(path).select(
+        "interval_start", "k", "silhouette", "centre_rank", "latitude", "longitude", "points")
+
+
+def hotspot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly best hotspots and, for each centre, the nearest centre of the hour before."""
+    from ..functions.timecols import floor_to
+    from ..operators.hotspot_groups import best_hotspots_per_group
+    from ..operators.hotspot_groups import hotspot_drift as drift
+
+    points = _positions(spark, data_dir).withColumn("hour", floor_to("ingest_ts", 3600))
+    return drift(best_hotspots_per_group(points, "hour"), "hour")
+
+
+def hotspots_per_fleet(spark: SparkSession, data_dir: str, parallel_fleets: int = 3) -> DataFrame:
+    """Best-silhouette hotspots of each fleet's landed positions (null fleet is its own group).
+
+    A fleet is not bounded in size, so each fleet gets distributed fits; fleets run concurrently.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    landed = _landed(spark, data_dir).select("fleet", "latitude", "longitude").persist()
+    try:
+        fleets = [r["fleet"] for r in landed.select("fleet").distinct().collect()]
+
+        def one(fleet):
+            pts = landed.where(F.col("fleet").isNull() if fleet is None else F.col("fleet") == fleet)
+            fits = hotspots.sweep(pts)
+            scored = hotspots.score(pts, fits)
+            k = hotspots.best_k(scored)
+            return [dict(r, fleet=fleet) for r in scored if r["k"] == k]
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fleets)) as pool:
+            rows = [r for part in pool.map(one, fleets) for r in part]
+    finally:
+        landed.unpersist()
+    schema = ("fleet STRING, k INT, silhouette DOUBLE, centre_rank INT, latitude DOUBLE, longitude DOUBLE, "
+              "points BIGINT")
+    cols = ["fleet", "k", "silhouette", "centre_rank", "latitude", "longitude", "points"]
+    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+
+
+def archive_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived positions once per seq with finite coordinates (no range check)."""
+    return activity.once_per_seq(_archive(spark, data_dir)).where(finite_position()).select("latitude", "longitude")
+
+
+def hotspot_model_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the best-silhouette hotspot model on the archived day and save it; returns the saved model."""
+    from ..session import new_workspace
+    from ..streaming.hotspots import save_model
+
+    path = model_path or new_workspace(spark, "hotspot_model") + "/model"
+    best = hotspots.best_fit(archive_positions(spark, data_dir))
+    save_model(best.select("k", "silhouette", "centre_rank", "latitude", "longitude", "points"), path)
+    return spark.read.parquet(path)
+
+
+def telemetry_backfill_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the archive into landed stream telemetry, one row per (vin, device_ts), and write it as
+    the telemetry table; an existing table at `table_path` takes part, so reruns change nothing."""
+    from pyspark.errors import AnalysisException
+
+    from ..operators.merge import backfill_merge
+    from ..session import new_workspace
+
+    path = table_path or new_workspace(spark, "telemetry_merge") + "/telemetry"
+    try:
+        existing = spark.read.parquet(path)
+    except AnalysisException:
+        existing = None
+    merged = backfill_merge(_landed(spark, data_dir), _archive(spark, data_dir), existing)
+    # Write a new version next to the table, then read it; reading and overwriting one path in a
+    # single job is not allowed.
+    version = f"{path}.next" if existing is not None else path
+    merged.write.mode("overwrite").parquet(version)
+    return spark.read.parquet(version)
