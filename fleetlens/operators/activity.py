@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import finite_position, haversine_m, rounded_metres
 from ..functions.timecols import MICROS_PER_SECOND, bucket, millis_between, seconds_between, utc_date
+from ..session import materialize
 from .sequence import with_carried, with_neighbour
 
 #: Default block width for per-vehicle ordered steps, in seconds of device time.
@@ -100,7 +101,7 @@ def runs(rows: DataFrame, order: list[str] | None = None, block_seconds: int = B
     while the run is open).
     """
     order = order or ORDER
-    labelled = label_runs(rows, order, block_seconds)
+    labelled = materialize(label_runs(materialize(rows), order, block_seconds))
     located = labelled.where(finite_position()).select("vin", *order, "_blk", "run", "latitude", "longitude")
     stepped = with_neighbour(located, "vin", order, ["latitude", "longitude", "run"], "_blk", "prev", "prev")
     step = rounded_metres(haversine_m("prev.latitude", "prev.longitude", "latitude", "longitude"))
@@ -112,6 +113,7 @@ def runs(rows: DataFrame, order: list[str] | None = None, block_seconds: int = B
                .withColumn("distance_m", F.coalesce("distance_m", F.lit(0).cast("long")))
                .withColumn("start_ts", F.col("run.device_ts"))
                .withColumn("_rblk", bucket("start_ts", block_seconds)))
+    per_run = materialize(per_run)
     nxt = with_neighbour(per_run, "vin", [f"run.{c}" for c in order], ["start_ts", "run"], "_rblk", "next",
                          "next_run")
     return nxt.select("vin", "run", "state", "start_ts", F.col("next_run.start_ts").alias("end_ts"),
@@ -197,7 +199,7 @@ def vehicle_sessions(archive: DataFrame, max_gap_seconds: float = 90.0,
     """Connected sessions per vehicle: a new session starts at the first report and after every gap
     longer than `max_gap_seconds`. (vin, session_start, session_end, records)."""
     rows = _blocked(_timed(archive).select("vin", "seq", "device_ts"), block_seconds=block_seconds)
-    prev = with_neighbour(rows, "vin", ORDER, ["device_ts"], "_blk", "prev", "prev")
+    prev = materialize(with_neighbour(materialize(rows), "vin", ORDER, ["device_ts"], "_blk", "prev", "prev"))
     gap_us = int(round(max_gap_seconds * MICROS_PER_SECOND))
     starts = F.when(F.col("prev").isNull()
                     | (F.unix_micros("device_ts") - F.unix_micros("prev.device_ts") > F.lit(gap_us)),
@@ -223,6 +225,7 @@ def vehicle_timeline_minutely(rows: DataFrame, block_seconds: int = 86_400) -> D
                        F.explode(F.sequence(F.floor(F.col("_lo") / 1440), F.floor(F.col("_hi") / 1440))).alias("_d"))
     grid = days.select("vin", F.explode(F.sequence(F.greatest(F.col("_d") * 1440, F.col("_lo")),
                                                     F.least(F.col("_d") * 1440 + 1439, F.col("_hi")))).alias("_m"))
+    per_minute = materialize(per_minute)
     filled = grid.join(per_minute, ["vin", "_m"], "left").withColumn(
         "_blk", F.floor(F.col("_m") * F.lit(60) / F.lit(block_seconds)).cast("long"))
     carried = with_carried(filled, "vin", ["_m"], "_state", "_blk", "state")

@@ -20,8 +20,14 @@ def heartbeats(envelopes: DataFrame) -> DataFrame:
 
 
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
-    """One row per message: rows equal in (topic, partition, offset) are copies of each other."""
-    return envelopes.dropDuplicates(MESSAGE_ID)
+    """One row per message: rows equal in (topic, partition, offset) are copies of each other.
+
+    The shuffle is requested with an explicit partition count so that payload decoding after it, which
+    costs CPU per byte rather than shuffle volume, keeps the full parallelism of the session instead
+    of being coalesced into a few tasks; the de-duplication reuses this partitioning.
+    """
+    slots = int(envelopes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return envelopes.repartition(slots, *MESSAGE_ID).dropDuplicates(MESSAGE_ID)
 
 
 def decode_envelopes(envelopes: DataFrame, keep_raw: bool = False, dedupe: bool = True) -> DataFrame:

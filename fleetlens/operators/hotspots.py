@@ -53,23 +53,56 @@ def ranked(centres: Iterable) -> Centres:
     return sorted((float(c[0]), float(c[1])) for c in centres)
 
 
-def sweep(points: DataFrame, ks: Sequence[int] = K_RANGE, seed: int = SEED, max_iter: int = MAX_ITER,
-          tol: float = TOLERANCE, parallelism: int = 4) -> dict[int, Centres]:
-    """Ranked centres for each k in `ks` that does not exceed the number of distinct points; empty
-    when there are fewer than two distinct points. Fits run concurrently over one persisted copy of
-    the assembled points; each fit is itself a distributed job."""
-    distinct = distinct_points_at_least(points, max(ks) + 1)
+#: Points per partition of the persisted copy the fits iterate over. K-means iterations are short
+#: jobs, so small inputs run on few partitions and large ones on many.
+POINTS_PER_PARTITION = 100_000
+
+
+def prepare(points: DataFrame) -> tuple[DataFrame, int]:
+    """Persisted (latitude, longitude, features) copy of the points sized for iterative fitting, and
+    the number of points. The caller unpersists it."""
+    spark = points.sparkSession
+    pts = points.select(LAT, LON)
+    n = pts.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n // POINTS_PER_PARTITION)))
+    prepared = assemble(pts.repartition(parts)).persist(StorageLevel.MEMORY_AND_DISK)
+    return prepared, n
+
+
+def sweep_prepared(prepared: DataFrame, ks: Sequence[int] = K_RANGE, seed: int = SEED, max_iter: int = MAX_ITER,
+                   tol: float = TOLERANCE, parallelism: int | None = None) -> dict[int, Centres]:
+    """Ranked centres for each k in `ks` up to the number of distinct points (none below two).
+    Fits run concurrently; each is a distributed job over the persisted points."""
+    distinct = distinct_points_at_least(prepared, max(ks) + 1)
     if distinct < 2:
         return {}
     ks = [k for k in ks if k <= distinct]
-    features = assemble(points).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def one(k: int) -> Centres:
+        return ranked(fit_kmeans(prepared, k, seed, max_iter, tol).clusterCenters())
+    workers = parallelism or len(ks)
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(ks)))) as pool:
+        return dict(zip(ks, pool.map(one, ks)))
+
+
+def sweep(points: DataFrame, ks: Sequence[int] = K_RANGE, seed: int = SEED, max_iter: int = MAX_ITER,
+          tol: float = TOLERANCE, parallelism: int | None = None) -> dict[int, Centres]:
+    """`sweep_prepared` over a fresh prepared copy of `points`."""
+    prepared, _ = prepare(points)
+    try:
+        return sweep_prepared(prepared, ks, seed, max_iter, tol, parallelism)
+    finally:
+        prepared.unpersist()
+
+
+def sweep_and_score(points: DataFrame, ks: Sequence[int] = K_RANGE, parallelism: int | None = None) -> list[dict]:
+    """Fit every k of `ks` and score the fits, reading the source once into a persisted copy."""
+    prepared, _ = prepare(points)
     try:
-        def one(k: int) -> Centres:
-            return ranked(fit_kmeans(features, k, seed, max_iter, tol).clusterCenters())
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
-            return dict(zip(ks, pool.map(one, ks)))
+        fits = sweep_prepared(prepared, ks, parallelism=parallelism)
+        return score(prepared, fits)
     finally:
-        features.unpersist()
+        prepared.unpersist()
 
 
 def squared_distance(centre: tuple[float, float], lat: Column | None = None, lon: Column | None = None) -> Column:
@@ -94,70 +127,94 @@ def assign(points: DataFrame, centres: Centres) -> DataFrame:
                          lon_of.alias("centre_longitude"), F.sqrt(near["d2"]).alias("distance_deg"))
 
 
-def _centre_array(centres: Centres) -> Column:
-    return F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(c[0]).alias("clat"), F.lit(c[1]).alias("clon"))
-                     for i, c in enumerate(centres, start=1)])
+def _nearest_columns(df: DataFrame, fits: dict[int, Centres]) -> DataFrame:
+    """Add `_r{k}` (nearest rank) and `_d{k}` (its squared distance) for every fit.
 
-
-def _nearest_of(array: Column) -> Column:
-    """Struct (d2, rank) of the nearest entry of an array of (rank, clat, clon) structs."""
-    return F.array_min(F.transform(array, lambda c: F.struct(
-        (F.pow(F.col(LAT) - c["clat"], 2) + F.pow(F.col(LON) - c["clon"], 2)).alias("d2"),
-        c["rank"].alias("rank"))))
-
-
-def _stats_array(stats: list[dict]) -> Column:
-    return F.array(*[F.struct(F.lit(st["rank"]).alias("rank"), F.lit(st["n"]).cast("long").alias("n"),
-                              F.lit(st["mlat"]).alias("mlat"), F.lit(st["mlon"]).alias("mlon"),
-                              F.lit(st["vlat"] + st["vlon"]).alias("var"))
-                     for st in stats])
-
-
-def _silhouette(stats: Column, own: Column) -> Column:
-    """Per-point silhouette from per-cluster (rank, n, mean, var) statistics and the own rank.
-
-    The mean squared distance from the point to cluster C is |p - mean(C)|² + var(C); a uses the
-    own cluster scaled by n/(n-1), b the nearest other cluster. Singletons score 0.
+    Distances are projected first and the minimum taken over column references in a second
+    projection, so each distance is computed once and the expressions stay plain generated code.
+    """
+    dist = [squared_distance(c).alias(f"_d{k}_{i}") for k in fits for i, c in enumerate(fits[k], start=1)]
+    with_d = df.select("*", *dist)
+    near = []
+    for k, centres in fits.items():
+        options = [F.struct(F.col(f"_d{k}_{i}").alias("d2"), F.lit(i).alias("rank"))
+                   for i in range(1, len(centres) + 1)]
+        near.append((options[0] if len(options) == 1 else F.least(*options)).alias(f"_n{k}"))
+    drop = [f"_d{k}_{i}" for k in fits for i in range(1, len(fits[k]) + 1)]
+    picked = with_d.select("*", *near).drop(*drop)
+    return picked.select("*", *[F.col(f"_n{k}.rank").alias(f"_r{k}") for k in fits],
+                         *[F.col(f"_n{k}.d2").alias(f"_d{k}") for k in fits]).drop(*[f"_n{k}" for k in fits])
+
+
+def _silhouette_columns(df: DataFrame, stats: dict[int, list[dict]]) -> DataFrame:
+    """Add `_s{k}`, the per-point silhouette of every fit, from per-cluster statistics.
+
+    The mean squared distance from the point to cluster C is |p - mean(C)|² + var(C); a uses the own
+    cluster scaled by n/(n-1), b the nearest other cluster. Singletons score 0.
     """
-    spreads = F.transform(stats, lambda c: F.struct(
-        c["rank"].alias("rank"), c["n"].alias("n"),
-        (F.pow(F.col(LAT) - c["mlat"], 2) + F.pow(F.col(LON) - c["mlon"], 2) + c["var"]).alias("d")))
-    mine = F.get(F.filter(spreads, lambda c: c["rank"] == own), 0)
-    b = F.array_min(F.transform(F.filter(spreads, lambda c: c["rank"] != own), lambda c: c["d"]))
-    n = mine["n"]
-    a = F.when(n > 1, mine["d"] * n / (n - F.lit(1)))
-    return (F.when((n <= 1) | b.isNull(), F.lit(0.0))
-             .when(a < b, F.lit(1.0) - a / b)
-             .when(a > b, b / a - F.lit(1.0))
-             .otherwise(F.lit(0.0)))
+    spreads = []
+    for k, clusters in stats.items():
+        for st in clusters:
+            spreads.append((F.pow(F.col(LAT) - F.lit(st["mlat"]), 2) + F.pow(F.col(LON) - F.lit(st["mlon"]), 2)
+                            + F.lit(st["vlat"] + st["vlon"])).alias(f"_p{k}_{st['rank']}"))
+    with_p = df.select("*", *spreads)
+    parts = []
+    for k, clusters in stats.items():
+        own = F.col(f"_r{k}")
+        a = n_own = None
+        for st in clusters:
+            spread = F.col(f"_p{k}_{st['rank']}")
+            factor = st["n"] / (st["n"] - 1) if st["n"] > 1 else 0.0
+            a = (F.when(own == st["rank"], F.lit(factor) * spread) if a is None
+                 else a.when(own == st["rank"], F.lit(factor) * spread))
+            n_own = (F.when(own == st["rank"], F.lit(st["n"])) if n_own is None
+                     else n_own.when(own == st["rank"], F.lit(st["n"])))
+        others = [F.when(own != st["rank"], F.col(f"_p{k}_{st['rank']}")) for st in clusters]
+        b = others[0] if len(others) == 1 else F.least(*others)
+        parts += [a.alias(f"_a{k}"), b.alias(f"_b{k}"), n_own.alias(f"_m{k}")]
+    with_ab = with_p.select("*", *parts)
+    sil = []
+    for k in stats:
+        a, b, n = F.col(f"_a{k}"), F.col(f"_b{k}"), F.col(f"_m{k}")
+        sil.append(F.when((n <= 1) | b.isNull(), F.lit(0.0))
+                   .when(a < b, F.lit(1.0) - a / b)
+                   .when(a > b, b / a - F.lit(1.0))
+                   .otherwise(F.lit(0.0)).alias(f"_s{k}"))
+    return with_ab.select(*[c for c in df.columns], *sil)
 
 
 def score(points: DataFrame, fits: dict[int, Centres]) -> list[dict]:
     """Per (k, centre_rank): centre, points, cluster silhouette, plus each k's mean silhouette and
     cost (sum of squared distances to the nearest centre). Two passes over the points for all fits
-    together: every point is paired with each fit's (literal) centres, so the work is one scan and
-    one small aggregation per pass whatever the number of fits. The result has at most sum(k) rows."""
+    together, each one scan and one small aggregation; the result has at most sum(k) rows."""
     if not fits:
         return []
-    pts = points.select(LAT, LON)
     ks = sorted(fits)
-    models = F.array(*[F.struct(F.lit(k).alias("k"), _centre_array(fits[k]).alias("c")) for k in ks])
-    first = (pts.select(LAT, LON, F.explode(models).alias("m"))
-             .select(LAT, LON, F.col("m.k").alias("k"), _nearest_of(F.col("m.c")).alias("near")))
-    per_cluster = (first.groupBy("k", F.col("near.rank").alias("rank"))
+    fits = {k: fits[k] for k in ks}
+    spark = points.sparkSession
+    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # Scoring is CPU-bound per point, unlike the fits, so it gets the session's full parallelism.
+    pts = points.select(LAT, LON).repartition(slots)
+    ranked_pts = _nearest_columns(pts, fits)
+    assigned = ranked_pts.select(LAT, LON, F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(f"_r{k}").alias("rank"), F.col(f"_d{k}").alias("d2")) for k in ks
+    ])).alias("a"))
+    per_cluster = (assigned.groupBy(F.col("a.k").alias("k"), F.col("a.rank").alias("rank"))
                    .agg(F.count(F.lit(1)).alias("n"), F.avg(LAT).alias("mlat"), F.avg(LON).alias("mlon"),
                         F.var_pop(LAT).alias("vlat"), F.var_pop(LON).alias("vlon"),
-                        F.sum("near.d2").alias("cost"))
+                        F.sum("a.d2").alias("cost"))
                    .collect())
     stats: dict[int, list[dict]] = {k: [] for k in ks}
     for r in per_cluster:
         stats[r["k"]].append(r.asDict())
-    scored_models = F.array(*[F.struct(F.lit(k).alias("k"), _centre_array(fits[k]).alias("c"),
-                                       _stats_array(stats[k]).alias("s")) for k in ks])
-    second = (pts.select(LAT, LON, F.explode(scored_models).alias("m"))
-              .select(LAT, LON, "m.k", "m.s", _nearest_of(F.col("m.c"))["rank"].alias("rank")))
-    sil = (second.select("k", "rank", _silhouette(F.col("s"), F.col("rank")).alias("sv"))
-           .groupBy("k", "rank").agg(F.sum("sv").alias("s_sum"))
+    for k in ks:
+        stats[k].sort(key=lambda st: st["rank"])
+    sil_pts = _silhouette_columns(ranked_pts.select(LAT, LON, *[f"_r{k}" for k in ks]), stats)
+    sil = (sil_pts.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(f"_r{k}").alias("rank"), F.col(f"_s{k}").alias("sv")) for k in ks
+    ])).alias("t"))
+           .groupBy(F.col("t.k").alias("k"), F.col("t.rank").alias("rank"))
+           .agg(F.sum("t.sv").alias("s_sum"))
            .collect())
     s_sum = {(r["k"], r["rank"]): r["s_sum"] for r in sil}
     out = []
@@ -203,24 +260,24 @@ def scored_frame(spark: SparkSession, scored: list[dict]) -> DataFrame:
 def centres_with_sizes(points: DataFrame, k: int = 4) -> DataFrame:
     """Fit k-means with `k` (capped at the distinct points) and return ranked centres with sizes,
     cluster silhouettes and the overall silhouette."""
-    spark = points.sparkSession
-    distinct = distinct_points_at_least(points, k)
-    if distinct < 2:
-        return scored_frame(spark, [])
-    fits = sweep(points, [min(k, distinct)])
-    return scored_frame(spark, score(points, fits))
+    prepared, _ = prepare(points)
+    try:
+        distinct = distinct_points_at_least(prepared, k)
+        fits = sweep_prepared(prepared, [min(k, distinct)]) if distinct >= 2 else {}
+        scored = score(prepared, fits)
+    finally:
+        prepared.unpersist()
+    return scored_frame(points.sparkSession, scored)
 
 
-def k_sweep(points: DataFrame, ks: Sequence[int] = K_RANGE, parallelism: int = 4) -> DataFrame:
+def k_sweep(points: DataFrame, ks: Sequence[int] = K_RANGE, parallelism: int | None = None) -> DataFrame:
     """Every fit of the sweep: (k, centre_rank, latitude, longitude, points, silhouette, cost, ...)."""
-    fits = sweep(points, ks, parallelism=parallelism)
-    return scored_frame(points.sparkSession, score(points, fits))
+    return scored_frame(points.sparkSession, sweep_and_score(points, ks, parallelism))
 
 
-def best_fit(points: DataFrame, ks: Sequence[int] = K_RANGE, parallelism: int = 4) -> DataFrame:
+def best_fit(points: DataFrame, ks: Sequence[int] = K_RANGE, parallelism: int | None = None) -> DataFrame:
     """Centres of the fit with the best silhouette over `ks` (ties to the smaller k)."""
-    fits = sweep(points, ks, parallelism=parallelism)
-    scored = score(points, fits)
+    scored = sweep_and_score(points, ks, parallelism)
     k = best_k(scored)
     return scored_frame(points.sparkSession, [r for r in scored if r["k"] == k])
 

@@ -409,8 +409,7 @@ def hotspots_per_fleet(spark: SparkSession, data_dir: str, parallel_fleets: int
 
         def one(fleet):
             pts = landed.where(F.col("fleet").isNull() if fleet is None else F.col("fleet") == fleet)
-            fits = hotspots.sweep(pts)
-            scored = hotspots.score(pts, fits)
+            scored = hotspots.sweep_and_score(pts)
             k = hotspots.best_k(scored)
             return [dict(r, fleet=fleet) for r in scored if r["k"] == k]
 

@@ -53,3 +53,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of `job` (checkpoints, outputs)."""
     return f"{checkpoint_root(spark)}/fleetlens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write `df` to the checkpoint folder and continue from the written copy.
+
+    Used where a plan would otherwise read the same intermediate result several times (nested
+    ordered steps): the copy is computed once, the lineage is cut, and a lost executor costs a re-read
+    of the copy rather than a recomputation from the source tables.
+    """
+    checkpoint_root(df.sparkSession)
+    # Without the cache the checkpoint write would compute the plan a second time.
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
