@@ -27,7 +27,7 @@ def is_json_object(text: str | Column) -> Column:
     text trailing after a complete object.
     """
     text = col_(text)
-    return F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith(F.lit("}"))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$"), F.lit(False))
 
 
 def parse_record(text: str | Column) -> Column:
