@@ -24,14 +24,18 @@ ORDER = ["device_ts", "seq"]
 
 
 def once_per_seq(archive: DataFrame) -> DataFrame:
-    """Archive rows with exact copies removed (rows equal in seq are copies)."""
+    """Archive rows with exact copies removed (rows equal in seq are copies).
+
+    Copies agree in every column, so callers filter before calling this: the filter then reaches the
+    parquet scan and fewer rows are shuffled.
+    """
     return archive.dropDuplicates(["seq"])
 
 
 def reports(archive: DataFrame) -> DataFrame:
     """Rows fit for state logic: once per seq, with vin, device_ts and state present."""
-    return once_per_seq(archive).where(
-        F.col("vin").isNotNull() & F.col("device_ts").isNotNull() & F.col("state").isNotNull())
+    return once_per_seq(archive.where(
+        F.col("vin").isNotNull() & F.col("device_ts").isNotNull() & F.col("state").isNotNull()))
 
 
 def _blocked(df: DataFrame, ts: str = "device_ts", block_seconds: int = BLOCK_SECONDS) -> DataFrame:
@@ -62,9 +66,9 @@ def fleet_state_counts(latest: DataFrame) -> DataFrame:
 
 def positions_as_of(archive: DataFrame, as_of) -> DataFrame:
     """Every vehicle's last known finite position and state at device time `as_of`."""
-    rows = (once_per_seq(archive)
-            .where(F.col("vin").isNotNull() & F.col("device_ts").isNotNull() & finite_position()
-                   & (F.col("device_ts") <= F.lit(as_of).cast("timestamp")))
+    rows = (once_per_seq(archive.where(
+                F.col("vin").isNotNull() & F.col("device_ts").isNotNull() & finite_position()
+                & (F.col("device_ts") <= F.lit(as_of).cast("timestamp"))))
             .select("vin", "device_ts", "seq", "state", "latitude", "longitude"))
     return latest_state(rows).select("vin", "device_ts", "seq", "state", "latitude", "longitude")
 
@@ -138,8 +142,8 @@ def idle_periods(rows: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFra
 
 def positioned(archive: DataFrame) -> DataFrame:
     """Once per seq, with vin, device_ts and a finite position."""
-    return once_per_seq(archive).where(
-        F.col("vin").isNotNull() & F.col("device_ts").isNotNull() & finite_position())
+    return once_per_seq(archive.where(
+        F.col("vin").isNotNull() & F.col("device_ts").isNotNull() & finite_position()))
 
 
 def _steps(located: DataFrame, block_seconds: int) -> DataFrame:
@@ -170,7 +174,7 @@ def vehicle_daily_distance(archive: DataFrame, block_seconds: int = BLOCK_SECOND
 
 
 def _timed(archive: DataFrame) -> DataFrame:
-    return once_per_seq(archive).where(F.col("vin").isNotNull() & F.col("device_ts").isNotNull())
+    return once_per_seq(archive.where(F.col("vin").isNotNull() & F.col("device_ts").isNotNull()))
 
 
 def connection_outages(archive: DataFrame, max_gap_seconds: float = 90.0, as_of=None,
@@ -256,7 +260,7 @@ def vehicle_utilization_daily(rows: DataFrame) -> DataFrame:
 def trip_stats_per_fleet_day(trip_rows: DataFrame, archive: DataFrame) -> DataFrame:
     """Per (fleet of the trip's first report, UTC day of start): trips, open trips, distance and the
     mean duration of closed trips in minutes."""
-    fleets = once_per_seq(archive).select(F.col("seq").alias("start_seq"), "fleet")
+    fleets = once_per_seq(archive.select("seq", "fleet")).select(F.col("seq").alias("start_seq"), "fleet")
     t = trip_rows.join(fleets, "start_seq", "left")
     minutes = F.when(F.col("end_ts").isNotNull(), seconds_between("end_ts", "start_ts") / 60.0)
     return t.groupBy("fleet", utc_date("start_ts").alias("day")).agg(

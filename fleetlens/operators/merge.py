@@ -23,7 +23,7 @@ SOURCE_RANK = {"archive": 0, "stream": 1}
 def _candidates(landed: DataFrame, archive: DataFrame) -> DataFrame:
     stream = landed.select("vin", "device_ts", F.lit("stream").alias("source"), "seq", "ingest_ts", "fleet",
                            "latitude", "longitude", "state")
-    archived = (once_per_seq(archive).where(F.col("vin").isNotNull() & F.col("device_ts").isNotNull())
+    archived = (once_per_seq(archive.where(F.col("vin").isNotNull() & F.col("device_ts").isNotNull()))
                 .select("vin", "device_ts", F.lit("archive").alias("source"), "seq", "ingest_ts", "fleet",
                         "latitude", "longitude", "state"))
     return stream.unionByName(archived)

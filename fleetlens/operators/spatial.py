@@ -117,7 +117,7 @@ def snap_to_locations(points: DataFrame, scanned_locations: DataFrame) -> DataFr
 
 def archive_points(archive: DataFrame) -> DataFrame:
     """Archived reports once per seq with a finite position: (seq, vin, latitude, longitude)."""
-    return once_per_seq(archive).where(finite_position()).select("seq", "vin", "latitude", "longitude")
+    return once_per_seq(archive.where(finite_position()).select("seq", "vin", "latitude", "longitude"))
 
 
 def nearest_location(archive: DataFrame, scanned_locations: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def nearest_location(archive: DataFrame, scanned_locations: DataFrame) -> DataFr
 def location_visits(snaps: DataFrame, archive: DataFrame, scanned_locations: DataFrame,
                     radius_m: float = 25.0) -> DataFrame:
     """Per usable location: reports snapped within `radius_m` and their distinct vehicles (0 when none)."""
-    vins = once_per_seq(archive).select("seq", "vin")
+    vins = once_per_seq(archive.select("seq", "vin"))
     near = snaps.where(F.col("distance_m") <= radius_m).join(vins, "seq", "left")
     per_line = near.groupBy("line_no").agg(F.count(F.lit(1)).alias("reports"),
                                            F.countDistinct("vin").alias("vehicles"))
@@ -139,7 +139,7 @@ def location_visits(snaps: DataFrame, archive: DataFrame, scanned_locations: Dat
 
 
 def _positions_by_seq(archive: DataFrame, prefix: str) -> DataFrame:
-    return once_per_seq(archive).where(finite_position()).select(
+    return once_per_seq(archive.where(finite_position()).select("seq", "latitude", "longitude")).select(
         F.col("seq").alias(f"{prefix}_seq"), F.col("latitude").alias(f"{prefix}_lat"),
         F.col("longitude").alias(f"{prefix}_lon"))
 

@@ -37,7 +37,7 @@ def position_quantiles_per_fleet(landed: DataFrame) -> DataFrame:
 
 def trip_duration_quantiles(trip_rows: DataFrame, archive: DataFrame) -> DataFrame:
     """Per fleet of the trip's first report: closed trips and approximate p50/p90 duration (s)."""
-    fleets = once_per_seq(archive).select(F.col("seq").alias("start_seq"), "fleet")
+    fleets = once_per_seq(archive.select("seq", "fleet")).select(F.col("seq").alias("start_seq"), "fleet")
     closed = trip_rows.where(F.col("end_ts").isNotNull()).join(fleets, "start_seq", "left")
     dur = seconds_between("end_ts", "start_ts")
     agg = closed.groupBy("fleet").agg(F.count(F.lit(1)).alias("closed_trips"),

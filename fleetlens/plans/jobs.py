@@ -153,7 +153,7 @@ def landed_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived rows encoded as keyed JSON messages: (seq, key, value)."""
-    rows = activity.once_per_seq(_archive(spark, data_dir)).where(F.col("vin").isNotNull())
+    rows = activity.once_per_seq(_archive(spark, data_dir).where(F.col("vin").isNotNull()))
     return rows.select("seq", F.col("vin").cast("binary").alias("key"),
                        encode_record().cast("binary").alias("value"))
 
@@ -425,7 +425,7 @@ def hotspots_per_fleet(spark: SparkSession, data_dir: str, parallel_fleets: int
 
 def archive_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived positions once per seq with finite coordinates (no range check)."""
-    return activity.once_per_seq(_archive(spark, data_dir)).where(finite_position()).select("latitude", "longitude")
+    return activity.once_per_seq(_archive(spark, data_dir).where(finite_position())).select("latitude", "longitude")
 
 
 def hotspot_model_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
