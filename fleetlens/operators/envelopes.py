@@ -19,15 +19,20 @@ def heartbeats(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(utf8_text("key").alias("vin"), F.col("timestamp").alias("ingest_ts"))
 
 
-def distinct_messages(envelopes: DataFrame) -> DataFrame:
-    """One row per message: rows equal in (topic, partition, offset) are copies of each other.
+def _by_message(envelopes: DataFrame) -> DataFrame:
+    """Envelopes hash-partitioned by message id with an explicit partition count.
 
-    The shuffle is requested with an explicit partition count so that payload decoding after it, which
-    costs CPU per byte rather than shuffle volume, keeps the full parallelism of the session instead
-    of being coalesced into a few tasks; the de-duplication reuses this partitioning.
+    Decoding after this shuffle costs CPU per byte rather than shuffle volume, so it keeps the full
+    parallelism of the session instead of being coalesced into a few tasks, and a de-duplication on
+    the message id reuses the partitioning.
     """
     slots = int(envelopes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return envelopes.repartition(slots, *MESSAGE_ID).dropDuplicates(MESSAGE_ID)
+    return envelopes.repartition(slots, *MESSAGE_ID)
+
+
+def distinct_messages(envelopes: DataFrame) -> DataFrame:
+    """One row per message: rows equal in (topic, partition, offset) are copies of each other."""
+    return _by_message(envelopes).dropDuplicates(MESSAGE_ID)
 
 
 def decode_envelopes(envelopes: DataFrame, keep_raw: bool = False, dedupe: bool = True) -> DataFrame:
@@ -37,16 +42,22 @@ def decode_envelopes(envelopes: DataFrame, keep_raw: bool = False, dedupe: bool
     text), vin, fleet, latitude, longitude, state; with `keep_raw`, also raw_value (payload text) and
     is_object (whether the payload is one JSON object). `dedupe=False` skips removing copies, for
     consumers that are indifferent to them (on a stream it also avoids keeping message ids in state).
+
+    Payloads are parsed before copies are removed: the de-duplicating aggregate then stands between
+    the parse and any later filter on decoded fields, so the optimizer cannot move such a filter
+    under the parse and repeat the parse for every field the filter reads.
     """
-    msgs = distinct_messages(envelopes) if dedupe else envelopes
+    source = _by_message(envelopes) if dedupe else envelopes
     text = utf8_text("value")
-    parsed = msgs.select(
+    parsed = source.select(
         "topic", "partition", F.col("offset").alias("seq"), F.col("timestamp").alias("ingest_ts"),
         utf8_text("key").alias("key_vin"), text.alias("raw_value"),
         is_json_object(text).alias("is_object"), parse_record(text).alias("_r"))
     fields = record_fields("_r")
     out = parsed.select("topic", "partition", "seq", "ingest_ts", fields[0], "key_vin", *fields[1:],
                         "raw_value", "is_object")
+    if dedupe:
+        out = out.dropDuplicates(["topic", "partition", "seq"])
     if not keep_raw:
         out = out.drop("raw_value", "is_object")
     return out
