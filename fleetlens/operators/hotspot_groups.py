@@ -41,8 +41,8 @@ def _kmeans(x: np.ndarray, k: int, rng: np.random.RandomState, max_iter: int, to
     for _ in range(max_iter):
         labels = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
         counts = np.bincount(labels, minlength=len(c))
-        sums = np.zeros_like(c)
-        np.add.at(sums, labels, x)
+        sums = np.stack([np.bincount(labels, weights=x[:, 0], minlength=len(c)),
+                         np.bincount(labels, weights=x[:, 1], minlength=len(c))], axis=1)
         moved = c.copy()
         nonempty = counts > 0
         moved[nonempty] = sums[nonempty] / counts[nonempty, None]
@@ -62,14 +62,12 @@ def score_fit(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarra
     cost = float(d[np.arange(len(x)), labels].sum())
     m = len(c)
     counts = np.bincount(labels, minlength=m)
-    spread = np.full((len(x), m), np.inf)
-    for j in range(m):
-        members = x[labels == j]
-        if len(members) == 0:
-            continue
-        mean = members.mean(axis=0)
-        var = members.var(axis=0).sum()
-        spread[:, j] = ((x - mean) ** 2).sum(axis=1) + var
+    safe = np.maximum(counts, 1)[:, None]
+    means = np.stack([np.bincount(labels, weights=x[:, 0], minlength=m),
+                      np.bincount(labels, weights=x[:, 1], minlength=m)], axis=1) / safe
+    var = np.bincount(labels, weights=((x - means[labels]) ** 2).sum(axis=1), minlength=m) / safe[:, 0]
+    spread = ((x[:, None, :] - means[None, :, :]) ** 2).sum(axis=2) + var[None, :]
+    spread[:, counts == 0] = np.inf
     own = spread[np.arange(len(x)), labels]
     n_own = counts[labels]
     a = np.where(n_own > 1, own * n_own / np.maximum(n_own - 1, 1), 0.0)

@@ -14,16 +14,22 @@ form: the mean squared distance from p to cluster C is |p - mean(C)|² + var(lat
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's task-side kernels by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEED = 42
 MAX_ITER = 20
 TOLERANCE = 1e-4
@@ -62,10 +68,14 @@ def prepare(points: DataFrame) -> tuple[DataFrame, int]:
     """Persisted (latitude, longitude, features) copy of the points sized for iterative fitting, and
     the number of points. The caller unpersists it."""
     spark = points.sparkSession
-    pts = points.select(LAT, LON)
-    n = pts.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n // POINTS_PER_PARTITION)))
-    prepared = assemble(pts.repartition(parts)).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = points.select(LAT, LON).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = pts.count()
+        parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n // POINTS_PER_PARTITION)))
+        prepared = assemble(pts.repartition(parts)).persist(StorageLevel.MEMORY_AND_DISK)
+        prepared.count()
+    finally:
+        pts.unpersist()
     return prepared, n
 
 
@@ -127,105 +137,116 @@ def assign(points: DataFrame, centres: Centres) -> DataFrame:
                          lon_of.alias("centre_longitude"), F.sqrt(near["d2"]).alias("distance_deg"))
 
 
-def _nearest_columns(df: DataFrame, fits: dict[int, Centres]) -> DataFrame:
-    """Add `_r{k}` (nearest rank) and `_d{k}` (its squared distance) for every fit.
+_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("k", T.IntegerType()), T.StructField("rank", T.IntegerType()),
+    T.StructField("n", T.LongType()), T.StructField("s_lat", T.DoubleType()), T.StructField("s_lon", T.DoubleType()),
+    T.StructField("q_lat", T.DoubleType()), T.StructField("q_lon", T.DoubleType()), T.StructField("cost", T.DoubleType()),
+])
+_SIL_SCHEMA = T.StructType([
+    T.StructField("k", T.IntegerType()), T.StructField("rank", T.IntegerType()), T.StructField("s_sum", T.DoubleType()),
+])
 
-    Distances are projected first and the minimum taken over column references in a second
-    projection, so each distance is computed once and the expressions stay plain generated code.
-    """
-    dist = [squared_distance(c).alias(f"_d{k}_{i}") for k in fits for i, c in enumerate(fits[k], start=1)]
-    with_d = df.select("*", *dist)
-    near = []
-    for k, centres in fits.items():
-        options = [F.struct(F.col(f"_d{k}_{i}").alias("d2"), F.lit(i).alias("rank"))
-                   for i in range(1, len(centres) + 1)]
-        near.append((options[0] if len(options) == 1 else F.least(*options)).alias(f"_n{k}"))
-    drop = [f"_d{k}_{i}" for k in fits for i in range(1, len(fits[k]) + 1)]
-    picked = with_d.select("*", *near).drop(*drop)
-    return picked.select("*", *[F.col(f"_n{k}.rank").alias(f"_r{k}") for k in fits],
-                         *[F.col(f"_n{k}.d2").alias(f"_d{k}") for k in fits]).drop(*[f"_n{k}" for k in fits])
-
-
-def _silhouette_columns(df: DataFrame, stats: dict[int, list[dict]]) -> DataFrame:
-    """Add `_s{k}`, the per-point silhouette of every fit, from per-cluster statistics.
-
-    The mean squared distance from the point to cluster C is |p - mean(C)|² + var(C); a uses the own
-    cluster scaled by n/(n-1), b the nearest other cluster. Singletons score 0.
+
+def _nearest_np(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """0-based index of the nearest centre (ties to the lower index) and its squared distance."""
+    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    idx = d.argmin(axis=1)
+    return idx, d[np.arange(len(x)), idx]
+
+
+def _cluster_partials(batches, fits: dict[int, np.ndarray]):
+    """Per (k, rank) partial sums over one partition: count, sums and squared sums of the offsets from
+    the centre (centred, so the variance keeps its precision), and the cost."""
+    acc = {}
+    for pdf in batches:
+        x = pdf[[LAT, LON]].to_numpy(dtype="float64")
+        for k, c in fits.items():
+            idx, d2 = _nearest_np(x, c)
+            for j in np.unique(idx):
+                sel = idx == j
+                off = x[sel] - c[j]
+                row = acc.setdefault((k, int(j) + 1), np.zeros(6))
+                row += [sel.sum(), off[:, 0].sum(), off[:, 1].sum(), (off[:, 0] ** 2).sum(),
+                        (off[:, 1] ** 2).sum(), d2[sel].sum()]
+    if acc:
+        keys = list(acc)
+        vals = np.array([acc[key] for key in keys])
+        yield pd.DataFrame({"k": [key[0] for key in keys], "rank": [key[1] for key in keys],
+                            "n": vals[:, 0].astype("int64"), "s_lat": vals[:, 1], "s_lon": vals[:, 2],
+                            "q_lat": vals[:, 3], "q_lon": vals[:, 4], "cost": vals[:, 5]})
+
+
+def _silhouette_partials(batches, fits: dict[int, np.ndarray], stats: dict[int, np.ndarray]):
+    """Per (k, rank) partial sums of the point silhouettes over one partition.
+
+    `stats[k]` rows are (n, mean_lat, mean_lon, var_lat + var_lon) per centre (n = 0 for empty ones).
+    The mean squared distance from p to cluster C is |p - mean(C)|² + var(C); a uses the own cluster
+    scaled by n/(n-1), b the nearest other non-empty cluster. Singletons score 0.
     """
-    spreads = []
-    for k, clusters in stats.items():
-        for st in clusters:
-            spreads.append((F.pow(F.col(LAT) - F.lit(st["mlat"]), 2) + F.pow(F.col(LON) - F.lit(st["mlon"]), 2)
-                            + F.lit(st["vlat"] + st["vlon"])).alias(f"_p{k}_{st['rank']}"))
-    with_p = df.select("*", *spreads)
-    parts = []
-    for k, clusters in stats.items():
-        own = F.col(f"_r{k}")
-        a = n_own = None
-        for st in clusters:
-            spread = F.col(f"_p{k}_{st['rank']}")
-            factor = st["n"] / (st["n"] - 1) if st["n"] > 1 else 0.0
-            a = (F.when(own == st["rank"], F.lit(factor) * spread) if a is None
-                 else a.when(own == st["rank"], F.lit(factor) * spread))
-            n_own = (F.when(own == st["rank"], F.lit(st["n"])) if n_own is None
-                     else n_own.when(own == st["rank"], F.lit(st["n"])))
-        others = [F.when(own != st["rank"], F.col(f"_p{k}_{st['rank']}")) for st in clusters]
-        b = others[0] if len(others) == 1 else F.least(*others)
-        parts += [a.alias(f"_a{k}"), b.alias(f"_b{k}"), n_own.alias(f"_m{k}")]
-    with_ab = with_p.select("*", *parts)
-    sil = []
-    for k in stats:
-        a, b, n = F.col(f"_a{k}"), F.col(f"_b{k}"), F.col(f"_m{k}")
-        sil.append(F.when((n <= 1) | b.isNull(), F.lit(0.0))
-                   .when(a < b, F.lit(1.0) - a / b)
-                   .when(a > b, b / a - F.lit(1.0))
-                   .otherwise(F.lit(0.0)).alias(f"_s{k}"))
-    return with_ab.select(*[c for c in df.columns], *sil)
+    acc = {}
+    for pdf in batches:
+        x = pdf[[LAT, LON]].to_numpy(dtype="float64")
+        rows = np.arange(len(x))
+        for k, c in fits.items():
+            st = stats[k]
+            idx, _ = _nearest_np(x, c)
+            spread = ((x[:, None, :] - st[None, :, 1:3]) ** 2).sum(axis=2) + st[None, :, 3]
+            spread[:, st[:, 0] == 0] = np.inf
+            n_own = st[idx, 0]
+            a = np.where(n_own > 1, spread[rows, idx] * n_own / np.maximum(n_own - 1, 1), 0.0)
+            others = spread.copy()
+            others[rows, idx] = np.inf
+            b = others.min(axis=1)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                sv = np.where(a < b, 1 - a / b, np.where(a > b, b / a - 1, 0.0))
+            sv = np.where((n_own <= 1) | ~np.isfinite(b), 0.0, sv)
+            sums = np.bincount(idx, weights=sv, minlength=len(c))
+            for j in np.unique(idx):
+                acc[(k, int(j) + 1)] = acc.get((k, int(j) + 1), 0.0) + sums[j]
+    if acc:
+        keys = list(acc)
+        yield pd.DataFrame({"k": [key[0] for key in keys], "rank": [key[1] for key in keys],
+                            "s_sum": [acc[key] for key in keys]})
 
 
 def score(points: DataFrame, fits: dict[int, Centres]) -> list[dict]:
     """Per (k, centre_rank): centre, points, cluster silhouette, plus each k's mean silhouette and
-    cost (sum of squared distances to the nearest centre). Two passes over the points for all fits
-    together, each one scan and one small aggregation; the result has at most sum(k) rows."""
+    cost (sum of squared distances to the nearest centre).
+
+    Two passes over the points for all fits together. In each, every partition reduces its points
+    with numpy to at most sum(k) rows of partial sums, and Spark adds the partials per (k, rank):
+    the first pass gives cluster sizes, means, variances and cost, the second the silhouette sums.
+    """
     if not fits:
         return []
     ks = sorted(fits)
-    fits = {k: fits[k] for k in ks}
-    spark = points.sparkSession
-    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    # Scoring is CPU-bound per point, unlike the fits, so it gets the session's full parallelism.
-    pts = points.select(LAT, LON).repartition(slots)
-    ranked_pts = _nearest_columns(pts, fits)
-    assigned = ranked_pts.select(LAT, LON, F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.col(f"_r{k}").alias("rank"), F.col(f"_d{k}").alias("d2")) for k in ks
-    ])).alias("a"))
-    per_cluster = (assigned.groupBy(F.col("a.k").alias("k"), F.col("a.rank").alias("rank"))
-                   .agg(F.count(F.lit(1)).alias("n"), F.avg(LAT).alias("mlat"), F.avg(LON).alias("mlon"),
-                        F.var_pop(LAT).alias("vlat"), F.var_pop(LON).alias("vlon"),
-                        F.sum("a.d2").alias("cost"))
-                   .collect())
-    stats: dict[int, list[dict]] = {k: [] for k in ks}
-    for r in per_cluster:
-        stats[r["k"]].append(r.asDict())
-    for k in ks:
-        stats[k].sort(key=lambda st: st["rank"])
-    sil_pts = _silhouette_columns(ranked_pts.select(LAT, LON, *[f"_r{k}" for k in ks]), stats)
-    sil = (sil_pts.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.col(f"_r{k}").alias("rank"), F.col(f"_s{k}").alias("sv")) for k in ks
-    ])).alias("t"))
-           .groupBy(F.col("t.k").alias("k"), F.col("t.rank").alias("rank"))
-           .agg(F.sum("t.sv").alias("s_sum"))
+    arrays = {k: np.array(fits[k], dtype="float64") for k in ks}
+    pts = points.select(LAT, LON)
+    part = (pts.mapInPandas(lambda it: _cluster_partials(it, arrays), _PARTIAL_SCHEMA)
+            .groupBy("k", "rank").agg(*[F.sum(c).alias(c) for c in ("n", "s_lat", "s_lon", "q_lat", "q_lon", "cost")])
+            .collect())
+    stats_rows: dict[int, dict[int, dict]] = {k: {} for k in ks}
+    for r in part:
+        k, rank, n = r["k"], r["rank"], r["n"]
+        c_lat, c_lon = fits[k][rank - 1]
+        m_lat, m_lon = r["s_lat"] / n, r["s_lon"] / n
+        var = max(r["q_lat"] / n - m_lat ** 2, 0.0) + max(r["q_lon"] / n - m_lon ** 2, 0.0)
+        stats_rows[k][rank] = {"n": n, "mlat": c_lat + m_lat, "mlon": c_lon + m_lon, "var": var, "cost": r["cost"]}
+    stats = {k: np.array([[stats_rows[k][i]["n"], stats_rows[k][i]["mlat"], stats_rows[k][i]["mlon"],
+                           stats_rows[k][i]["var"]] if i in stats_rows[k] else [0, 0.0, 0.0, 0.0]
+                          for i in range(1, len(fits[k]) + 1)], dtype="float64") for k in ks}
+    sil = (pts.mapInPandas(lambda it: _silhouette_partials(it, arrays, stats), _SIL_SCHEMA)
+           .groupBy("k", "rank").agg(F.sum("s_sum").alias("s_sum"))
            .collect())
     s_sum = {(r["k"], r["rank"]): r["s_sum"] for r in sil}
     out = []
     for k in ks:
-        total_n = sum(st["n"] for st in stats[k])
-        total_s = sum(s_sum.get((k, st["rank"]), 0.0) for st in stats[k])
-        total_cost = sum(st["cost"] for st in stats[k])
-        by_rank = {st["rank"]: st for st in stats[k]}
+        clusters = stats_rows[k]
+        total_n = sum(st["n"] for st in clusters.values())
+        total_s = sum(s_sum.get((k, rank), 0.0) for rank in clusters)
+        total_cost = sum(st["cost"] for st in clusters.values())
         for rank, (lat, lon) in enumerate(fits[k], start=1):
-            st = by_rank.get(rank)
-            n = st["n"] if st else 0
+            n = clusters[rank]["n"] if rank in clusters else 0
             out.append({
                 "k": k, "centre_rank": rank, "latitude": lat, "longitude": lon, "points": n,
                 "cluster_silhouette": (s_sum.get((k, rank), 0.0) / n) if n else None,

@@ -371,17 +371,23 @@ def vehicles_per_hotspot(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- grouped hotspots, models and merges -------------------------------------------------------------
 
 def hotspots_per_interval(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Best-silhouette hotspots of every 20-second broker-time interval, written partitioned by
-    interval (a rerun replaces each interval's partition) and read back."""
+    """Best-silhouette hotspots of every 20-second broker-time interval, written to a report table and
+    read back.
+
+    The table is partitioned by the hour of the interval (`interval_hour`): one folder per 20-second
+    interval would mean 4,320 folders a day. A rerun replaces the hours it covers, so it never
+    duplicates an interval; intervals without two distinct points have no rows.
+    """
     from ..functions.timecols import floor_to
     from ..operators.hotspot_groups import best_hotspots_per_group
     from ..session import new_workspace
     from ..sources.sinks import write_table
 
     points = _positions(spark, data_dir).withColumn("interval_start", floor_to("ingest_ts", 20))
-    report = best_hotspots_per_group(points, "interval_start")
+    report = best_hotspots_per_group(points, "interval_start").withColumn(
+        "interval_hour", floor_to("interval_start", 3600))
     path = output_path or new_workspace(spark, "hotspots_per_interval") + "/report"
-    write_table(report, path, partition_by=["interval_start"])
+    write_table(report, path, partition_by=["interval_hour"])
     return spark.read.schema(report.schema).parquet(path).select(
         "interval_start", "k", "silhouette", "centre_rank", "latitude", "longitude", "points")
 
