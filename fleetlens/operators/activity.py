@@ -26,10 +26,14 @@ ORDER = ["device_ts", "seq"]
 def once_per_seq(archive: DataFrame) -> DataFrame:
     """Archive rows with exact copies removed (rows equal in seq are copies).
 
-    Copies agree in every column, so callers filter before calling this: the filter then reaches the
-    parquet scan and fewer rows are shuffled.
+    Copies agree in every column, so a distinct over the selected columns keeps one row per seq; it
+    runs as a hash aggregate with map-side reduction (keeping the first value per seq would need a
+    sort). Callers filter and project before calling this, so the filter reaches the parquet scan and
+    fewer bytes are shuffled.
     """
-    return archive.dropDuplicates(["seq"])
+    if archive.isStreaming:
+        return archive.dropDuplicates(["seq"])
+    return archive.distinct()
 
 
 def reports(archive: DataFrame) -> DataFrame:

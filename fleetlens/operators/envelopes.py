@@ -30,9 +30,16 @@ def _by_message(envelopes: DataFrame) -> DataFrame:
     return envelopes.repartition(slots, *MESSAGE_ID)
 
 
+def _dedupe(df: DataFrame, ids: list[str]) -> DataFrame:
+    """Drop copies of a message. Copies agree in every column, so a batch uses a distinct over all
+    columns (a hash aggregate, reusing the partitioning by message id); a stream keys its state by the
+    message id alone."""
+    return df.dropDuplicates(ids) if df.isStreaming else df.distinct()
+
+
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
     """One row per message: rows equal in (topic, partition, offset) are copies of each other."""
-    return _by_message(envelopes).dropDuplicates(MESSAGE_ID)
+    return _dedupe(_by_message(envelopes), MESSAGE_ID)
 
 
 def decode_envelopes(envelopes: DataFrame, keep_raw: bool = False, dedupe: bool = True) -> DataFrame:
@@ -54,13 +61,9 @@ def decode_envelopes(envelopes: DataFrame, keep_raw: bool = False, dedupe: bool
         utf8_text("key").alias("key_vin"), text.alias("raw_value"),
         is_json_object(text).alias("is_object"), parse_record(text).alias("_r"))
     fields = record_fields("_r")
-    out = parsed.select("topic", "partition", "seq", "ingest_ts", fields[0], "key_vin", *fields[1:],
-                        "raw_value", "is_object")
-    if dedupe:
-        out = out.dropDuplicates(["topic", "partition", "seq"])
-    if not keep_raw:
-        out = out.drop("raw_value", "is_object")
-    return out
+    extra = ["raw_value", "is_object"] if keep_raw else []
+    out = parsed.select("topic", "partition", "seq", "ingest_ts", fields[0], "key_vin", *fields[1:], *extra)
+    return _dedupe(out, ["topic", "partition", "seq"]) if dedupe else out
 
 
 def valid_positions(decoded: DataFrame) -> DataFrame:

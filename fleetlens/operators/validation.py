@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import in_range_position
 from ..schema import DECODED_COLUMNS, VALID_STATES
+from .activity import once_per_seq
 
 #: Envelope checks in the order they run; a message's reason is the first that fails.
 ENVELOPE_REASONS = ["no_payload", "bad_json", "no_vin", "bad_time", "bad_position", "bad_state",
@@ -72,7 +73,7 @@ def archive_quarantine(archive: DataFrame) -> DataFrame:
     `conflict` marks a row when another row with a lower seq reports the same vehicle and device
     time (a second, contradicting report).
     """
-    rows = archive.dropDuplicates(["seq"])
+    rows = once_per_seq(archive)
     # Only rows with both keys can conflict; keeping the rest out of the window stops rows with a null
     # key from gathering in one window partition.
     keyed = F.col("vin").isNotNull() & F.col("device_ts").isNotNull()
