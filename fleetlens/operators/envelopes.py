@@ -52,7 +52,8 @@ def decode_envelopes(envelopes: DataFrame, keep_raw: bool = False, dedupe: bool
 
     Payloads are parsed before copies are removed: the de-duplicating aggregate then stands between
     the parse and any later filter on decoded fields, so the optimizer cannot move such a filter
-    under the parse and repeat the parse for every field the filter reads.
+    under the parse and repeat the parse for every field the filter reads. The shuffle by message id
+    comes first, so parsing runs with the full parallelism of the session.
     """
     source = _by_message(envelopes) if dedupe else envelopes
     text = utf8_text("value")
@@ -63,7 +64,9 @@ def decode_envelopes(envelopes: DataFrame, keep_raw: bool = False, dedupe: bool
     fields = record_fields("_r")
     extra = ["raw_value", "is_object"] if keep_raw else []
     out = parsed.select("topic", "partition", "seq", "ingest_ts", fields[0], "key_vin", *fields[1:], *extra)
-    return _dedupe(out, ["topic", "partition", "seq"]) if dedupe else out
+    # Keyed by the message id only: the decoded fields become aggregate results, which a later filter
+    # cannot be pushed through (a distinct over all columns would let it through to the parse).
+    return out.dropDuplicates(["topic", "partition", "seq"]) if dedupe else out
 
 
 def valid_positions(decoded: DataFrame) -> DataFrame:
