@@ -151,3 +151,34 @@ def most_active_vehicles(envelopes: DataFrame, top: int = 10) -> DataFrame:
         F.row_number().over(Window.orderBy(F.desc("messages"), F.col("vin").cast("binary"))).cast("int").alias("rank"),
         "vin", "messages", (F.col("messages") / total).alias("share"))
 
+
+
+#: Epoch-seconds range matching the accepted device-time range (2000-01-01 to 2100-01-01).
+SECONDS_CLOCK_RANGE = (946_684_800.0, 4_102_444_800.0)
+
+
+def vehicle_clock_skew(envelopes: DataFrame, skew_ms: int = 60_000, accuracy: int = 10_000) -> DataFrame:
+    """Per message key: how far the device clock runs from the broker clock, and whether it reports
+    epoch seconds instead of milliseconds.
+
+    Columns: vin (key text), messages, timed (messages with a usable device time), seconds_clock
+    (messages whose timeStamp falls in the epoch-seconds range), median_offset_ms (approximate median
+    of broker minus device time), suspect (median beyond `skew_ms` either way, or any seconds-clock
+    report). Device-time jobs trust the device clock; this finds the units that make that unsafe.
+    """
+    text = utf8_text("value")
+    msgs = (_by_message(envelopes.where(F.col("key").isNotNull()))
+            .select("topic", "partition", "offset", "timestamp", utf8_text("key").alias("vin"),
+                    parse_record(text)["timeStamp"].alias("ts_raw"))
+            .dropDuplicates(MESSAGE_ID))
+    device = F.when(F.col("ts_raw").between(946_684_800_000.0, 4_102_444_800_000.0),
+                    F.timestamp_millis(F.floor("ts_raw").cast("long")))
+    lo, hi = SECONDS_CLOCK_RANGE
+    per_vin = msgs.select(
+        "vin", (F.unix_millis("timestamp") - F.unix_millis(device)).alias("offset_ms"),
+        F.col("ts_raw").between(lo, hi).cast("int").alias("secs"))
+    agg = per_vin.groupBy("vin").agg(
+        F.count(F.lit(1)).alias("messages"), F.count("offset_ms").alias("timed"),
+        F.coalesce(F.sum("secs"), F.lit(0)).cast("long").alias("seconds_clock"),
+        F.percentile_approx("offset_ms", 0.5, accuracy).alias("median_offset_ms"))
+    return agg.withColumn("suspect", (F.abs(F.col("median_offset_ms")) > skew_ms) | (F.col("seconds_clock") > 0))

@@ -141,6 +141,11 @@ def most_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.most_active_vehicles(_env(spark, data_dir), 10)
 
 
+def vehicle_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle key: broker-minus-device clock offset and seconds-based clocks, to flag bad units."""
+    return envelopes.vehicle_clock_skew(_env(spark, data_dir))
+
+
 def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages failing validation with their first failing reason and raw payload."""
     return validation.envelope_quarantine(validation.classify_envelopes(_decoded(spark, data_dir, keep_raw=True)))

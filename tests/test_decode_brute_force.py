@@ -44,3 +44,37 @@ def test_quarantine_and_landing_match(spark, data_root, folder):
     landed = {(r["topic"], r["partition"], r["seq"]) for r in jobs.landed_telemetry(spark, d).collect()}
     assert quarantined == {k: v for k, v in expected.items() if v is not None}
     assert landed == {k for k, v in expected.items() if v is None}
+
+
+def test_clock_skew_against_python(spark, data_root):
+    import json
+
+    d = f"{data_root}/odd"
+    env = spark.read.parquet(f"{d}/vehicle_envelopes.parquet").where("key is not null").distinct().collect()
+    per = {}
+    for r in env:
+        vin = bytes(r["key"]).decode()
+        dec = decode(r["value"])
+        raw = None
+        try:
+            obj = json.loads(bytes(r["value"]).decode()) if r["value"] is not None else None
+            raw = obj.get("timeStamp") if isinstance(obj, dict) else None
+        except ValueError:
+            pass
+        secs = isinstance(raw, (int, float)) and not isinstance(raw, bool) and 946_684_800 <= raw <= 4_102_444_800
+        offs = None if dec[0] is None else (r["timestamp"] - dec[0]).total_seconds() * 1000
+        e = per.setdefault(vin, [0, 0, []])
+        e[0] += 1
+        e[1] += int(secs)
+        if offs is not None:
+            e[2].append(round(offs))
+    got = {r["vin"]: r for r in jobs.vehicle_clock_skew(spark, d).collect()}
+    assert set(got) == set(per)
+    for vin, (n, secs, offs) in per.items():
+        row = got[vin]
+        assert row["messages"] == n and row["seconds_clock"] == secs and row["timed"] == len(offs)
+        if offs:
+            offs.sort()
+            rank = offs.index(row["median_offset_ms"]) if row["median_offset_ms"] in offs else -1
+            target = max(0, math.ceil(0.5 * len(offs)) - 1)
+            assert rank >= 0 and abs(rank - target) <= max(1, 0.01 * len(offs)) or offs[target] == row["median_offset_ms"]
