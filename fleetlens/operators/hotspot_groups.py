@@ -26,23 +26,27 @@ from .hotspots import K_RANGE, MAX_ITER, SEED, TOLERANCE
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _kmeans(x: np.ndarray, k: int, rng: np.random.RandomState, max_iter: int, tol: float) -> np.ndarray:
+def _kmeans(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.RandomState, max_iter: int,
+            tol: float) -> np.ndarray:
+    """Weighted k-means: k-means++ seeding (a position is drawn in proportion to its reports) and
+    Lloyd iterations with weighted means."""
     n = len(x)
-    centres = [x[rng.randint(n)]]
+    centres = [x[rng.choice(n, p=w / w.sum())]]
     d2 = ((x - centres[0]) ** 2).sum(axis=1)
     while len(centres) < k:
-        total = d2.sum()
+        mass = w * d2
+        total = mass.sum()
         if total <= 0:
             break
-        idx = rng.choice(n, p=d2 / total)
+        idx = rng.choice(n, p=mass / total)
         centres.append(x[idx])
         d2 = np.minimum(d2, ((x - x[idx]) ** 2).sum(axis=1))
     c = np.array(centres)
     for _ in range(max_iter):
         labels = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        counts = np.bincount(labels, minlength=len(c))
-        sums = np.stack([np.bincount(labels, weights=x[:, 0], minlength=len(c)),
-                         np.bincount(labels, weights=x[:, 1], minlength=len(c))], axis=1)
+        counts = np.bincount(labels, weights=w, minlength=len(c))
+        sums = np.stack([np.bincount(labels, weights=w * x[:, 0], minlength=len(c)),
+                         np.bincount(labels, weights=w * x[:, 1], minlength=len(c))], axis=1)
         moved = c.copy()
         nonempty = counts > 0
         moved[nonempty] = sums[nonempty] / counts[nonempty, None]
@@ -53,19 +57,19 @@ def _kmeans(x: np.ndarray, k: int, rng: np.random.RandomState, max_iter: int, to
     return c
 
 
-def score_fit(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float]:
-    """Ranked centres, points per centre, mean silhouette and cost of a fit."""
+def score_fit(x: np.ndarray, w: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """Ranked centres, reports per centre, mean silhouette and cost of a fit over weighted positions."""
     order = np.lexsort((centres[:, 1], centres[:, 0]))
     c = centres[order]
     d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
     labels = d.argmin(axis=1)
-    cost = float(d[np.arange(len(x)), labels].sum())
+    cost = float((w * d[np.arange(len(x)), labels]).sum())
     m = len(c)
-    counts = np.bincount(labels, minlength=m)
+    counts = np.bincount(labels, weights=w, minlength=m)
     safe = np.maximum(counts, 1)[:, None]
-    means = np.stack([np.bincount(labels, weights=x[:, 0], minlength=m),
-                      np.bincount(labels, weights=x[:, 1], minlength=m)], axis=1) / safe
-    var = np.bincount(labels, weights=((x - means[labels]) ** 2).sum(axis=1), minlength=m) / safe[:, 0]
+    means = np.stack([np.bincount(labels, weights=w * x[:, 0], minlength=m),
+                      np.bincount(labels, weights=w * x[:, 1], minlength=m)], axis=1) / safe
+    var = np.bincount(labels, weights=w * ((x - means[labels]) ** 2).sum(axis=1), minlength=m) / safe[:, 0]
     spread = ((x[:, None, :] - means[None, :, :]) ** 2).sum(axis=2) + var[None, :]
     spread[:, counts == 0] = np.inf
     own = spread[np.arange(len(x)), labels]
@@ -77,12 +81,14 @@ def score_fit(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarra
     with np.errstate(divide="ignore", invalid="ignore"):
         s = np.where(a < b, 1 - a / b, np.where(a > b, b / a - 1, 0.0))
     s = np.where((n_own <= 1) | ~np.isfinite(b), 0.0, s)
-    return c, counts, float(s.mean()), cost
+    return c, np.rint(counts).astype("int64"), float((w * s).sum() / w.sum()), cost
 
 
-def best_fit_np(x: np.ndarray, ks: Sequence[int] = K_RANGE, seed: int = SEED, max_iter: int = MAX_ITER,
-                tol: float = TOLERANCE):
-    """(k, silhouette, ranked centres, counts) of the best-silhouette fit, or None below 2 distinct points."""
+def best_fit_np(x: np.ndarray, w: np.ndarray | None = None, ks: Sequence[int] = K_RANGE, seed: int = SEED,
+                max_iter: int = MAX_ITER, tol: float = TOLERANCE):
+    """(k, silhouette, ranked centres, reports per centre) of the best-silhouette fit over positions
+    `x` with report counts `w` (ones by default), or None below two distinct positions."""
+    w = np.ones(len(x)) if w is None else np.asarray(w, dtype="float64")
     distinct = len(np.unique(x, axis=0))
     if distinct < 2:
         return None
@@ -90,8 +96,8 @@ def best_fit_np(x: np.ndarray, ks: Sequence[int] = K_RANGE, seed: int = SEED, ma
     for k in ks:
         if k > distinct:
             break
-        centres = _kmeans(x, k, np.random.RandomState(seed), max_iter, tol)
-        c, counts, sil, _ = score_fit(x, centres)
+        centres = _kmeans(x, w, k, np.random.RandomState(seed), max_iter, tol)
+        c, counts, sil, _ = score_fit(x, w, centres)
         if best is None or sil > best[1]:
             best = (k, sil, c, counts)
     return best
@@ -99,7 +105,7 @@ def best_fit_np(x: np.ndarray, ks: Sequence[int] = K_RANGE, seed: int = SEED, ma
 
 def best_hotspots_per_group(points: DataFrame, group: str, ks: Sequence[int] = K_RANGE) -> DataFrame:
     """Best-silhouette hotspots of each value of `group` (a bounded slice such as a time interval):
-    (group, k, silhouette, centre_rank, latitude, longitude, points)."""
+    (group, k, silhouette, centre_rank, latitude, longitude, points), points counting reports."""
     group_type = points.schema[group].dataType
     schema = T.StructType([
         T.StructField(group, group_type), T.StructField("k", T.IntegerType()),
@@ -110,7 +116,7 @@ def best_hotspots_per_group(points: DataFrame, group: str, ks: Sequence[int] = K
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         x = pdf[["latitude", "longitude"]].to_numpy(dtype="float64")
-        best = best_fit_np(x, ks)
+        best = best_fit_np(x, pdf["w"].to_numpy(dtype="float64"), ks)
         if best is None:
             return pd.DataFrame(columns=[f.name for f in schema.fields])
         k, sil, c, counts = best
@@ -124,7 +130,10 @@ def best_hotspots_per_group(points: DataFrame, group: str, ks: Sequence[int] = K
     # reuses this partitioning without a second shuffle.
     spark = points.sparkSession
     slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    spread = points.select(group, "latitude", "longitude").repartition(slots, group)
+    # Reports at the same position within a group collapse into one weighted point before the
+    # shuffle, so a unit repeating itself does not grow its group.
+    weighted = points.groupBy(group, "latitude", "longitude").agg(F.count(F.lit(1)).alias("w"))
+    spread = weighted.repartition(slots, group)
     return spread.groupBy(group).applyInPandas(fit, schema)
 
 

@@ -39,20 +39,22 @@ Centres = list[tuple[float, float]]
 
 LAT, LON = "latitude", "longitude"
 
+#: Column holding the number of reports a weighted position stands for.
+WEIGHT = "w"
+
 
 def distinct_points_at_least(points: DataFrame, n: int) -> int:
     """min(number of distinct positions, n); stops reading once n are found."""
     return points.select(LAT, LON).distinct().limit(n).count()
 
 
-def assemble(points: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=[LAT, LON], outputCol="features").transform(points.select(LAT, LON))
-
-
 def fit_kmeans(features: DataFrame, k: int, seed: int = SEED, max_iter: int = MAX_ITER,
                tol: float = TOLERANCE):
-    """MLlib k-means model fitted on an assembled `features` DataFrame."""
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(features)
+    """MLlib k-means model fitted on an assembled `features` DataFrame (weighted when it has `w`)."""
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features")
+    if WEIGHT in features.columns:
+        km = km.setWeightCol(WEIGHT)
+    return km.fit(features)
 
 
 def ranked(centres: Iterable) -> Centres:
@@ -64,15 +66,26 @@ def ranked(centres: Iterable) -> Centres:
 POINTS_PER_PARTITION = 100_000
 
 
+def weighted_positions(points: DataFrame) -> DataFrame:
+    """Distinct (latitude, longitude) with `w`, the number of reports at that position.
+
+    Every report weighs one, so a position reported n times is one point of weight n: k-means,
+    cluster sizes, cost and silhouette come out exactly as with the repeated points, while the data
+    shrinks to distinct positions (parked cars repeat theirs every minute), reduced map-side.
+    """
+    return points.groupBy(LAT, LON).agg(F.count(F.lit(1)).alias(WEIGHT))
+
+
 def prepare(points: DataFrame) -> tuple[DataFrame, int]:
-    """Persisted (latitude, longitude, features) copy of the points sized for iterative fitting, and
-    the number of points. The caller unpersists it."""
+    """Persisted weighted (latitude, longitude, w, features) copy of the points, sized for iterative
+    fitting, and the number of distinct positions. The caller unpersists it."""
     spark = points.sparkSession
-    pts = points.select(LAT, LON).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = weighted_positions(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = pts.count()
         parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n // POINTS_PER_PARTITION)))
-        prepared = assemble(pts.repartition(parts)).persist(StorageLevel.MEMORY_AND_DISK)
+        prepared = (VectorAssembler(inputCols=[LAT, LON], outputCol="features")
+                    .transform(pts.repartition(parts)).persist(StorageLevel.MEMORY_AND_DISK))
         prepared.count()
     finally:
         pts.unpersist()
@@ -95,16 +108,6 @@ def sweep_prepared(prepared: DataFrame, ks: Sequence[int] = K_RANGE, seed: int =
         return dict(zip(ks, pool.map(one, ks)))
 
 
-def sweep(points: DataFrame, ks: Sequence[int] = K_RANGE, seed: int = SEED, max_iter: int = MAX_ITER,
-          tol: float = TOLERANCE, parallelism: int | None = None) -> dict[int, Centres]:
-    """`sweep_prepared` over a fresh prepared copy of `points`."""
-    prepared, _ = prepare(points)
-    try:
-        return sweep_prepared(prepared, ks, seed, max_iter, tol, parallelism)
-    finally:
-        prepared.unpersist()
-
-
 def sweep_and_score(points: DataFrame, ks: Sequence[int] = K_RANGE, parallelism: int | None = None) -> list[dict]:
     """Fit every k of `ks` and score the fits, reading the source once into a persisted copy."""
     prepared, _ = prepare(points)
@@ -160,19 +163,21 @@ def _cluster_partials(batches, fits: dict[int, np.ndarray]):
     acc = {}
     for pdf in batches:
         x = pdf[[LAT, LON]].to_numpy(dtype="float64")
+        w = pdf[WEIGHT].to_numpy(dtype="float64")
         for k, c in fits.items():
             idx, d2 = _nearest_np(x, c)
             for j in np.unique(idx):
                 sel = idx == j
                 off = x[sel] - c[j]
+                ws = w[sel]
                 row = acc.setdefault((k, int(j) + 1), np.zeros(6))
-                row += [sel.sum(), off[:, 0].sum(), off[:, 1].sum(), (off[:, 0] ** 2).sum(),
-                        (off[:, 1] ** 2).sum(), d2[sel].sum()]
+                row += [ws.sum(), (ws * off[:, 0]).sum(), (ws * off[:, 1]).sum(), (ws * off[:, 0] ** 2).sum(),
+                        (ws * off[:, 1] ** 2).sum(), (ws * d2[sel]).sum()]
     if acc:
         keys = list(acc)
         vals = np.array([acc[key] for key in keys])
         yield pd.DataFrame({"k": [key[0] for key in keys], "rank": [key[1] for key in keys],
-                            "n": vals[:, 0].astype("int64"), "s_lat": vals[:, 1], "s_lon": vals[:, 2],
+                            "n": np.rint(vals[:, 0]).astype("int64"), "s_lat": vals[:, 1], "s_lon": vals[:, 2],
                             "q_lat": vals[:, 3], "q_lon": vals[:, 4], "cost": vals[:, 5]})
 
 
@@ -186,6 +191,7 @@ def _silhouette_partials(batches, fits: dict[int, np.ndarray], stats: dict[int,
     acc = {}
     for pdf in batches:
         x = pdf[[LAT, LON]].to_numpy(dtype="float64")
+        w = pdf[WEIGHT].to_numpy(dtype="float64")
         rows = np.arange(len(x))
         for k, c in fits.items():
             st = stats[k]
@@ -200,7 +206,7 @@ def _silhouette_partials(batches, fits: dict[int, np.ndarray], stats: dict[int,
             with np.errstate(divide="ignore", invalid="ignore"):
                 sv = np.where(a < b, 1 - a / b, np.where(a > b, b / a - 1, 0.0))
             sv = np.where((n_own <= 1) | ~np.isfinite(b), 0.0, sv)
-            sums = np.bincount(idx, weights=sv, minlength=len(c))
+            sums = np.bincount(idx, weights=sv * w, minlength=len(c))
             for j in np.unique(idx):
                 acc[(k, int(j) + 1)] = acc.get((k, int(j) + 1), 0.0) + sums[j]
     if acc:
@@ -213,6 +219,7 @@ def score(points: DataFrame, fits: dict[int, Centres]) -> list[dict]:
     """Per (k, centre_rank): centre, points, cluster silhouette, plus each k's mean silhouette and
     cost (sum of squared distances to the nearest centre).
 
+    Points may carry a weight `w` (reports at the position); without it each row weighs one.
     Two passes over the points for all fits together. In each, every partition reduces its points
     with numpy to at most sum(k) rows of partial sums, and Spark adds the partials per (k, rank):
     the first pass gives cluster sizes, means, variances and cost, the second the silhouette sums.
@@ -221,7 +228,8 @@ def score(points: DataFrame, fits: dict[int, Centres]) -> list[dict]:
         return []
     ks = sorted(fits)
     arrays = {k: np.array(fits[k], dtype="float64") for k in ks}
-    pts = points.select(LAT, LON)
+    weight = F.col(WEIGHT) if WEIGHT in points.columns else F.lit(1)
+    pts = points.select(LAT, LON, weight.cast("long").alias(WEIGHT))
     part = (pts.mapInPandas(lambda it: _cluster_partials(it, arrays), _PARTIAL_SCHEMA)
             .groupBy("k", "rank").agg(*[F.sum(c).alias(c) for c in ("n", "s_lat", "s_lon", "q_lat", "q_lon", "cost")])
             .collect())
