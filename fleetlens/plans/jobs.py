@@ -145,9 +145,16 @@ def vehicle_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.vehicle_clock_skew(_env(spark, data_dir))
 
 
-def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages failing validation with their first failing reason and raw payload."""
-    return validation.envelope_quarantine(validation.classify_envelopes(_decoded(spark, data_dir, keep_raw=True)))
+def telemetry_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Messages failing validation with their first failing reason and raw payload, written to a
+    quarantine table and read back."""
+    from ..session import new_workspace
+    from ..sources.sinks import write_table
+
+    failing = validation.envelope_quarantine(validation.classify_envelopes(_decoded(spark, data_dir, keep_raw=True)))
+    path = output_path or new_workspace(spark, "telemetry_quarantine") + "/quarantine"
+    write_table(failing, path)
+    return spark.read.parquet(path)
 
 
 def landed_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,13 +162,29 @@ def landed_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(spark, data_dir)
 
 
-def telemetry_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived rows encoded as keyed JSON messages: (seq, key, value)."""
+def encode_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived rows encoded as keyed JSON messages: (seq, key, value), once per seq with a vin."""
     rows = activity.once_per_seq(_archive(spark, data_dir).where(F.col("vin").isNotNull()))
     return rows.select("seq", F.col("vin").cast("binary").alias("key"),
                        encode_record().cast("binary").alias("value"))
 
 
+def telemetry_encode(spark: SparkSession, data_dir: str, target: str | None = None, fmt: str = "parquet",
+                     options: dict[str, str] | None = None) -> DataFrame:
+    """Encode the archive as keyed JSON messages and write them, keyed by vin, to a folder (or a
+    topic with `fmt="kafka"`); returns the encoded (seq, key, value) rows."""
+    from ..session import new_workspace
+    from ..sources.sinks import write_keyed_messages
+
+    encoded = encode_archive(spark, data_dir)
+    if fmt == "kafka":
+        write_keyed_messages(encoded, target, "kafka", options)
+        return encoded
+    path = target or new_workspace(spark, "telemetry_encode") + "/messages"
+    write_keyed_messages(encoded.select("key", "value", "seq"), path)
+    return spark.read.parquet(path).select("seq", "key", "value")
+
+
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 of broker minus device time (ms) per fleet."""
     return stats.ingest_lag_quantiles(_landed(spark, data_dir))
@@ -280,9 +303,16 @@ def trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.trip_duration_quantiles(activity.trips(activity.reports(archive)), archive)
 
 
-def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived rows failing validation with their first failing reason."""
-    return validation.archive_quarantine(_archive(spark, data_dir))
+def archive_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Archived rows failing validation with their first failing reason, written to a quarantine
+    table and read back."""
+    from ..session import new_workspace
+    from ..sources.sinks import write_table
+
+    failing = validation.archive_quarantine(_archive(spark, data_dir))
+    path = output_path or new_workspace(spark, "archive_quarantine") + "/quarantine"
+    write_table(failing, path)
+    return spark.read.parquet(path)
 
 
 # --- spatial ----------------------------------------------------------------------------------------
@@ -353,9 +383,13 @@ def hotspot_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspots_best(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best-silhouette fit over k = 2..10 with its centres."""
-    return hotspots.best_fit(_positions(spark, data_dir)).select(
+    """The best-silhouette fit over k = 2..10 with its centres, also reported to the log."""
+    from ..sources.sinks import log_hotspots
+
+    best = hotspots.best_fit(_positions(spark, data_dir)).select(
         "k", "silhouette", "centre_rank", "latitude", "longitude", "points")
+    log_hotspots(best.collect())
+    return best
 
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
-"""Result sinks: idempotent table writes, keyed message output and the console report."""
+"""Result sinks: idempotent table writes, keyed message output, the console report and the log."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
+log = logging.getLogger("fleetlens")
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
@@ -17,18 +21,32 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def write_keyed_messages(messages: DataFrame, target: str, fmt: str = "parquet",
                          options: dict[str, str] | None = None) -> None:
-    """Write (key, value) message rows to a folder (`fmt="parquet"`) or a Kafka topic
-    (`fmt="kafka"`, `target` the topic; needs the Kafka connector and `kafka.bootstrap.servers`)."""
-    rows = messages.select("key", "value")
+    """Write (key, value) message rows to a folder (`fmt="parquet"`, extra columns kept) or a Kafka
+    topic (`fmt="kafka"`, `target` the topic; needs the Kafka connector and `kafka.bootstrap.servers`)."""
     if fmt == "kafka":
-        writer = rows.write.format("kafka").option("topic", target)
+        # The topic's partitioner routes each key to one partition.
+        writer = messages.select("key", "value").write.format("kafka").option("topic", target)
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
         writer.save()
     else:
-        rows.write.mode("overwrite").parquet(target)
+        # Like a keyed topic: all messages of one key land in the same file partition.
+        slots = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        messages.repartition(slots, "key").write.mode("overwrite").parquet(target)
 
 
 def show_report(df: DataFrame, rows: int = 1000) -> None:
     """Print up to `rows` rows with untruncated cells, as the console sink does."""
     df.show(rows, truncate=False)
+
+
+def log_hotspots(summary_rows: list) -> None:
+    """Log a hotspot fit: its silhouette, k and centres (rows of a model summary)."""
+    if not summary_rows:
+        log.info("No hotspots: fewer than two distinct positions")
+        return
+    first = summary_rows[0]
+    log.info("Silhouette with squared euclidean distance = %s", first["silhouette"])
+    log.info("Cluster centres (k = %s):", first["k"])
+    for r in summary_rows:
+        log.info("  %s: [%s, %s] (%s reports)", r["centre_rank"], r["latitude"], r["longitude"], r["points"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import hotspots
 from ..operators.envelopes import decode_envelopes, valid_positions
+from ..sources.sinks import log_hotspots
 from .runner import DEFAULT_TIMEOUT_SECONDS, run, with_trigger
 
 
@@ -25,6 +26,7 @@ def start_hotspots(envelope_stream: DataFrame, report_path: str, checkpoint: str
         if batch.isEmpty():
             return
         best = hotspots.best_fit(batch)
+        log_hotspots(best.collect())
         (best.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(report_path))
 

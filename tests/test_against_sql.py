@@ -2,7 +2,7 @@ import pytest
 
 from compare import diff, duck
 from fleetlens.plans import jobs
-from fleetlens.plans.reference_sql import BY_JOB
+from fleetlens.plans.expected_sql import BY_JOB
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])

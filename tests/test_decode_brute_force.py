@@ -3,7 +3,7 @@ import math
 import pytest
 
 from fleetlens.plans import jobs
-from reference_decoder import decode, reason
+from python_decoder import decode, reason
 
 
 def _same(a, b):

@@ -8,7 +8,7 @@ import pytest
 
 from compare import diff, duck
 from fleetlens.plans import jobs
-from reference_decoder import decode
+from python_decoder import decode
 
 
 @pytest.fixture(scope="module")
