@@ -475,12 +475,17 @@ def archive_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspot_model_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the best-silhouette hotspot model on the archived day and save it; returns the saved model."""
     from ..session import new_workspace
-    from ..streaming.hotspots import save_model
+    from ..streaming.hotspots import save_model, save_pipeline
 
     path = model_path or new_workspace(spark, "hotspot_model") + "/model"
-    best = hotspots.best_fit(archive_positions(spark, data_dir))
-    save_model(best.select("k", "silhouette", "centre_rank", "latitude", "longitude", "points"), path)
-    return spark.read.parquet(path)
+    points = archive_positions(spark, data_dir)
+    best = hotspots.best_fit(points).select("k", "silhouette", "centre_rank", "latitude", "longitude", "points")
+    save_model(best, path)
+    summary = spark.read.parquet(path)
+    rows = summary.select("k").limit(1).collect()
+    if rows:
+        save_pipeline(points, rows[0]["k"], path + "_pipeline")
+    return summary
 
 
 def telemetry_backfill_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

@@ -34,3 +34,14 @@ def read_location_lines(spark: SparkSession, path: str) -> DataFrame:
     """The location file as (line_no, line) rows."""
     return spark.read.schema("line_no BIGINT, line STRING").parquet(path)
 
+
+
+def read_location_file(spark: SparkSession, path: str) -> DataFrame:
+    """A raw comma-separated location text file as (line_no, line) rows with 1-based line numbers.
+
+    Line numbers need the file's order; `zipWithIndex` numbers lines in order across splits without
+    moving them to one task.
+    """
+    lines = spark.read.text(path)
+    numbered = lines.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0]))
+    return spark.createDataFrame(numbered, "line_no BIGINT, line STRING")

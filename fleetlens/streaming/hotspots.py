@@ -39,6 +39,21 @@ def save_model(summary: DataFrame, model_path: str) -> None:
     summary.coalesce(1).write.mode("overwrite").parquet(model_path)
 
 
+def save_pipeline(points: DataFrame, k: int, pipeline_path: str) -> None:
+    """Fit and save an MLlib pipeline (feature assembly, then k-means with `k`) on weighted positions,
+    for consumers that score raw (latitude, longitude) rows with `PipelineModel.load(...).transform`.
+    Fitting is seeded, so its centres equal those of the sweep's fit for the same k."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    weighted = hotspots.weighted_positions(points)
+    stages = [VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features"),
+              KMeans(k=k, seed=hotspots.SEED, maxIter=hotspots.MAX_ITER, tol=hotspots.TOLERANCE,
+                     featuresCol="features", weightCol=hotspots.WEIGHT)]
+    Pipeline(stages=stages).fit(weighted).write().overwrite().save(pipeline_path)
+
+
 def load_model(spark: SparkSession, model_path: str) -> list[tuple[float, float]]:
     """Ranked centres of a saved hotspot model."""
     return hotspots.centres_of(spark.read.parquet(model_path))

@@ -20,3 +20,17 @@ def test_scan_lines(spark):
     rows = {r["line_no"]: (r["latitude"], r["longitude"]) for r in scan_locations(df).collect()}
     for i, (line, expected) in enumerate(LINES):
         assert rows[i + 1] == expected, line
+
+
+def test_raw_location_file(spark, scratch):
+    import os
+
+    from fleetlens.sources.tables import read_location_file
+
+    path = os.path.join(scratch, "locations.txt")
+    with open(path, "w") as f:
+        f.write("\n".join(line for line, _ in LINES) + "\n")
+    rows = read_location_file(spark, path).orderBy("line_no").collect()
+    # The text reader ends a line at "\r\n" too, so a carriage return before the newline is dropped.
+    assert [(r["line_no"], r["line"]) for r in rows] == [(i + 1, line.rstrip("\r"))
+                                                         for i, (line, _) in enumerate(LINES)]
