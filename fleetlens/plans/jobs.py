@@ -489,21 +489,20 @@ def hotspot_model_train(spark: SparkSession, data_dir: str, model_path: str | No
 
 
 def telemetry_backfill_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge the archive into landed stream telemetry, one row per (vin, device_ts), and write it as
-    the telemetry table; an existing table at `table_path` takes part, so reruns change nothing."""
-    from pyspark.errors import AnalysisException
+    """Upsert the archive and landed stream telemetry into the telemetry table at `table_path`, one
+    row per (vin, device_ts), and return the table's new version.
 
+    The table keeps versions under `version=<n>`; each run merges the newest version with the inputs
+    and writes the next one, so readers never see a half-written table, and merging the same inputs
+    again reproduces the same rows.
+    """
     from ..operators.merge import backfill_merge
     from ..session import new_workspace
+    from ..sources.tables import latest_version
 
     path = table_path or new_workspace(spark, "telemetry_merge") + "/telemetry"
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        existing = None
+    existing, version = latest_version(spark, path)
     merged = backfill_merge(_landed(spark, data_dir), _archive(spark, data_dir), existing)
-    # Write a new version next to the table, then read it; reading and overwriting one path in a
-    # single job is not allowed.
-    version = f"{path}.next" if existing is not None else path
-    merged.write.mode("overwrite").parquet(version)
-    return spark.read.parquet(version)
+    merged.withColumn("version", F.lit(version + 1)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path)
+    return spark.read.parquet(path).where(F.col("version") == version + 1).drop("version")

@@ -45,3 +45,19 @@ def read_location_file(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path)
     numbered = lines.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0]))
     return spark.createDataFrame(numbered, "line_no BIGINT, line STRING")
+
+
+def latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """The newest version of a table kept as `version=<n>` partitions, and its number (-1, None when
+    the table does not exist yet)."""
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import functions as F
+
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException:
+        return None, -1
+    newest = versions.agg(F.max("version")).first()[0]
+    if newest is None:
+        return None, -1
+    return versions.where(F.col("version") == newest).drop("version"), int(newest)

@@ -116,3 +116,21 @@ def _brute_silhouette(pts, centres):
         b = min(others)
         total += (1 - a / b) if a < b else ((b / a - 1) if a > b else 0.0)
     return total / len(pts)
+
+
+def test_hourly_drift_matches_previous_hour(spark, data_root):
+    rows = jobs.hotspot_drift(spark, f"{data_root}/sf0.001").collect()
+    by_hour = {}
+    for r in rows:
+        by_hour.setdefault(r["hour"], []).append(r)
+    import datetime as dt
+    for hour, centres in by_hour.items():
+        prev = by_hour.get(hour - dt.timedelta(hours=1))
+        for r in centres:
+            if prev is None:
+                assert r["prev_centre_rank"] is None
+                continue
+            d2, rank = _nearest(r["latitude"], r["longitude"], [(p["latitude"], p["longitude"])
+                                                                 for p in sorted(prev, key=lambda p: p["centre_rank"])])
+            assert rank == r["prev_centre_rank"]
+            assert math.isclose(r["moved_deg"], math.sqrt(d2), rel_tol=1e-9, abs_tol=1e-12)

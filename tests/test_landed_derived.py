@@ -153,3 +153,13 @@ def test_payload_profile_and_mismatch(spark, folder):
     assert all(abs(v[1] - counts[k] / objects) < 1e-12 for k, v in got.items())
     got_mis = {(r["topic"], r["partition"], r["seq"]) for r in jobs.key_payload_mismatch(spark, folder).collect()}
     assert got_mis == mismatch
+
+
+def test_backfill_rerun_changes_nothing(spark, folder, scratch):
+    import os
+
+    path = os.path.join(scratch, "telemetry")
+    first = jobs.telemetry_backfill_merge(spark, folder, table_path=path).collect()
+    second = jobs.telemetry_backfill_merge(spark, folder, table_path=path).collect()
+    extra, missing = diff(first, second)
+    assert not extra and not missing and len(first) == len(second)
