@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import finite_position, haversine_m, rounded_metres
 from ..functions.timecols import MICROS_PER_SECOND, bucket, millis_between, seconds_between, utc_date
 from ..session import materialize
-from .sequence import with_carried, with_neighbour
+from .sequence import with_carried, with_neighbour, with_running_sum
 
 #: Default block width for per-vehicle ordered steps, in seconds of device time.
 BLOCK_SECONDS = 3600
@@ -92,40 +92,38 @@ def state_transitions(rows: DataFrame, block_seconds: int = BLOCK_SECONDS) -> Da
 
 def label_runs(rows: DataFrame, order: list[str], block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Label each report with the run it belongs to: a run is a maximal sequence of consecutive
-    reports of one vehicle with the same state. Adds `run` = struct of the run's first report's
-    order columns; silences do not split runs."""
+    reports of one vehicle with the same state. Adds `run_no`, the 1-based run number within the
+    vehicle (a running count of state changes); silences do not split runs."""
     prev = _with_previous_state(rows, order, block_seconds)
-    starts = F.when(F.col("prev").isNull() | (F.col("prev.state") != F.col("state")),
-                    F.struct(*[F.col(c) for c in order]))
-    marked = prev.withColumn("_run_start", starts).drop("prev")
-    return with_carried(marked, "vin", order, "_run_start", "_blk", "run").drop("_run_start")
+    starts = (F.col("prev").isNull() | (F.col("prev.state") != F.col("state"))).cast("long")
+    marked = prev.withColumn("_starts", starts).drop("prev")
+    return with_running_sum(marked, "vin", order, "_starts", "_blk", "run_no").drop("_starts")
 
 
 def runs(rows: DataFrame, order: list[str] | None = None, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
-    """One row per run: vin, run (start order struct), state, start_ts, records, distance_m, end_ts.
+    """One row per run: vin, run (struct of its first report's order columns), state, start_ts, end_ts,
+    end_run (the next run's start struct: the report that ends this run), records, distance_m.
 
     distance_m sums the rounded haversine steps between consecutive reports of the run that carry a
     finite position; end_ts is the device time of the first report of the vehicle's next run (null
-    while the run is open).
+    while the run is open), found by joining each run to run number + 1 of the same vehicle.
     """
     order = order or ORDER
     labelled = materialize(label_runs(materialize(rows), order, block_seconds))
-    located = labelled.where(finite_position()).select("vin", *order, "_blk", "run", "latitude", "longitude")
-    stepped = with_neighbour(located, "vin", order, ["latitude", "longitude", "run"], "_blk", "prev", "prev")
+    located = labelled.where(finite_position()).select("vin", *order, "_blk", "run_no", "latitude", "longitude")
+    stepped = with_neighbour(located, "vin", order, ["latitude", "longitude", "run_no"], "_blk", "prev", "prev")
     step = rounded_metres(haversine_m("prev.latitude", "prev.longitude", "latitude", "longitude"))
-    steps = (stepped.where(F.col("prev").isNotNull() & (F.col("prev.run") == F.col("run")))
-             .groupBy("vin", "run").agg(F.sum(step).alias("distance_m")))
-    per_run = labelled.groupBy("vin", "run").agg(
+    steps = (stepped.where(F.col("prev").isNotNull() & (F.col("prev.run_no") == F.col("run_no")))
+             .groupBy("vin", "run_no").agg(F.sum(step).alias("distance_m")))
+    per_run = labelled.groupBy("vin", "run_no").agg(
+        F.min(F.struct(*[F.col(c) for c in order])).alias("run"),
         F.first("state").alias("state"), F.count(F.lit(1)).alias("records"))
-    per_run = (per_run.join(steps, ["vin", "run"], "left")
-               .withColumn("distance_m", F.coalesce("distance_m", F.lit(0).cast("long")))
-               .withColumn("start_ts", F.col("run.device_ts"))
-               .withColumn("_rblk", bucket("start_ts", block_seconds)))
-    per_run = materialize(per_run)
-    nxt = with_neighbour(per_run, "vin", [f"run.{c}" for c in order], ["start_ts", "run"], "_rblk", "next",
-                         "next_run")
-    return nxt.select("vin", "run", "state", "start_ts", F.col("next_run.start_ts").alias("end_ts"),
-                      F.col("next_run.run").alias("end_run"), "records", "distance_m")
+    following = per_run.select("vin", (F.col("run_no") - 1).alias("run_no"), F.col("run").alias("end_run"))
+    return (per_run.join(steps, ["vin", "run_no"], "left")
+            .join(following, ["vin", "run_no"], "left")
+            .select("vin", "run", "state", F.col("run.device_ts").alias("start_ts"),
+                    F.col("end_run.device_ts").alias("end_ts"), "end_run", "records",
+                    F.coalesce("distance_m", F.lit(0).cast("long")).alias("distance_m")))
 
 
 def trips(rows: DataFrame, order: list[str] | None = None, block_seconds: int = BLOCK_SECONDS) -> DataFrame:

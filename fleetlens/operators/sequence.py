@@ -91,3 +91,19 @@ def with_running_max_before(df: DataFrame, key: str | Sequence[str], order: Sequ
     return (df.join(carry, [*keys, block], "left")
               .withColumn(name, F.greatest("_rm_in", "_rm_carry"))
               .drop("_rm_in", "_rm_carry"))
+
+
+def with_running_sum(df: DataFrame, key: str | Sequence[str], order: Sequence[str], value: str,
+                     block: str, name: str) -> DataFrame:
+    """Add column `name`: the sum of `value` over the key's rows up to and including each row."""
+    keys = _keys(key)
+    w = (Window.partitionBy(*keys, block).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    df = df.withColumn("_rs_in", F.sum(value).over(w))
+    totals = df.groupBy(*keys, block).agg(F.sum(value).alias("_rs_blk"))
+    wb = (Window.partitionBy(*keys).orderBy(block)
+          .rowsBetween(Window.unboundedPreceding, -1))
+    carry = totals.select(*keys, block, F.coalesce(F.sum("_rs_blk").over(wb), F.lit(0)).alias("_rs_carry"))
+    return (df.join(carry, [*keys, block], "left")
+              .withColumn(name, F.col("_rs_in") + F.col("_rs_carry"))
+              .drop("_rs_in", "_rs_carry"))
