@@ -185,3 +185,19 @@ def vehicles_per_centre(points: DataFrame, summary: DataFrame) -> DataFrame:
             .select("centre_rank", "latitude", "longitude",
                     F.coalesce("reports", F.lit(0).cast("long")).alias("reports"),
                     F.coalesce("vehicles", F.lit(0).cast("long")).alias("vehicles")))
+
+
+def zone_occupancy_hourly(snaps: DataFrame, archive: DataFrame, zones: DataFrame, radius_m: float = 25.0) -> DataFrame:
+    """Per zone label and device-time hour: reports snapped within `radius_m` of a known location of
+    the zone, and the distinct vehicles among them. Shows how busy each zone is through the day."""
+    from ..functions.timecols import MICROS_PER_SECOND, bucket
+
+    reports = once_per_seq(archive.where(F.col("device_ts").isNotNull()).select("seq", "vin", "device_ts"))
+    near = (snaps.where(F.col("distance_m") <= radius_m).join(reports, "seq")
+            .join(zones.where(F.col("zone").isNotNull()), "line_no"))
+    hour_us = 3600 * MICROS_PER_SECOND
+    per_vehicle = (near.groupBy("zone", (bucket("device_ts", 3600) * F.lit(hour_us)).alias("_h"), "vin")
+                   .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_vehicle.groupBy("zone", "_h")
+            .agg(F.sum("_n").alias("reports"), F.count("vin").alias("vehicles"))
+            .select("zone", F.timestamp_micros("_h").alias("hour"), "reports", "vehicles"))

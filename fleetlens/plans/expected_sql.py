@@ -336,6 +336,20 @@ SELECT l.line_no, count(h.line_no) AS reports, count(DISTINCT h.vin) AS vehicles
 FROM loc l LEFT JOIN hits h USING (line_no) GROUP BY l.line_no
 """
 
+ZONE_OCCUPANCY_HOURLY = f"""
+WITH snap AS ({NEAREST_LOCATION_SNAP}),
+zones AS (
+  SELECT line_no, nullif(regexp_replace(coalesce(string_split(line, ',')[3], ''), '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '') AS zone
+  FROM location_lines
+),
+r AS (SELECT DISTINCT seq, vin, device_ts FROM telemetry_archive WHERE device_ts IS NOT NULL)
+SELECT z.zone, make_timestamp((epoch_us(r.device_ts) // 3600000000) * 3600000000) AS hour, count(*) AS reports,
+       count(DISTINCT r.vin) AS vehicles
+FROM snap s JOIN r USING (seq) JOIN zones z USING (line_no)
+WHERE s.distance_m <= 25 AND z.zone IS NOT NULL
+GROUP BY ALL
+"""
+
 #: Job name -> SQL stating its result.
 BY_JOB = {
     "heartbeats": HEARTBEATS,
@@ -369,6 +383,7 @@ BY_JOB = {
     "location_scan": LOCATION_SCAN,
     "nearest_location_snap": NEAREST_LOCATION_SNAP,
     "location_visit_counts": LOCATION_VISITS_25M,
+    "zone_occupancy_hourly": ZONE_OCCUPANCY_HOURLY,
 }
 
 

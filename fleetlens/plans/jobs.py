@@ -334,6 +334,16 @@ def location_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.location_visits(spatial.nearest_location(archive, locations), archive, locations, 25.0)
 
 
+def zone_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports and distinct vehicles within 25 metres of each zone's known locations, per hour."""
+    from ..sources.locations import location_zones
+
+    lines = _lines(spark, data_dir)
+    archive = _archive(spark, data_dir)
+    snaps = spatial.nearest_location(archive, scan_locations(lines))
+    return spatial.zone_occupancy_hourly(snaps, archive, location_zones(lines), 25.0)
+
+
 def trip_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed trips counted between origin and destination 0.01-degree cells."""
     archive = _archive(spark, data_dir)

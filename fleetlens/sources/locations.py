@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Latitude and longitude positions among the comma-separated fields.
+#: Latitude, zone label and longitude positions among the comma-separated fields.
 LATITUDE_FIELD = 1
+ZONE_FIELD = 2
 LONGITUDE_FIELD = 3
 
 #: A plain decimal number: optional sign, digits, optional fraction, optional exponent.
@@ -38,3 +39,11 @@ def usable_locations(scanned: DataFrame) -> DataFrame:
     return scanned.where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
         & (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
+
+
+def location_zones(lines: DataFrame) -> DataFrame:
+    """(line_no, zone): the zone label of each line (field 2, white space trimmed; null when missing
+    or empty)."""
+    raw = F.get(F.split(F.col("line"), ",", -1), ZONE_FIELD)
+    zone = F.regexp_replace(raw, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return lines.select("line_no", F.when(zone != "", zone).alias("zone"))
