@@ -103,9 +103,11 @@ def best_fit_np(x: np.ndarray, w: np.ndarray | None = None, ks: Sequence[int] =
     return best
 
 
-def best_hotspots_per_group(points: DataFrame, group: str, ks: Sequence[int] = K_RANGE) -> DataFrame:
+def best_hotspots_per_group(points: DataFrame, group: str, ks: Sequence[int] = K_RANGE,
+                            weight: str | None = None) -> DataFrame:
     """Best-silhouette hotspots of each value of `group` (a bounded slice such as a time interval):
-    (group, k, silhouette, centre_rank, latitude, longitude, points), points counting reports."""
+    (group, k, silhouette, centre_rank, latitude, longitude, points), points counting reports. With
+    `weight`, each input row stands for that many reports."""
     group_type = points.schema[group].dataType
     schema = T.StructType([
         T.StructField(group, group_type), T.StructField("k", T.IntegerType()),
@@ -132,7 +134,8 @@ def best_hotspots_per_group(points: DataFrame, group: str, ks: Sequence[int] = K
     slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     # Reports at the same position within a group collapse into one weighted point before the
     # shuffle, so a unit repeating itself does not grow its group.
-    weighted = points.groupBy(group, "latitude", "longitude").agg(F.count(F.lit(1)).alias("w"))
+    mass = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    weighted = points.groupBy(group, "latitude", "longitude").agg(mass.alias("w"))
     spread = weighted.repartition(slots, group)
     return spread.groupBy(group).applyInPandas(fit, schema)
 

@@ -73,6 +73,8 @@ def weighted_positions(points: DataFrame) -> DataFrame:
     cluster sizes, cost and silhouette come out exactly as with the repeated points, while the data
     shrinks to distinct positions (parked cars repeat theirs every minute), reduced map-side.
     """
+    if WEIGHT in points.columns:
+        return points.groupBy(LAT, LON).agg(F.sum(WEIGHT).cast("long").alias(WEIGHT))
     return points.groupBy(LAT, LON).agg(F.count(F.lit(1)).alias(WEIGHT))
 
 

@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import jobs, streams
@@ -134,3 +135,30 @@ def test_hourly_drift_matches_previous_hour(spark, data_root):
                                                                  for p in sorted(prev, key=lambda p: p["centre_rank"])])
             assert rank == r["prev_centre_rank"]
             assert math.isclose(r["moved_deg"], math.sqrt(d2), rel_tol=1e-9, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("bound", [50_000, 40])
+def test_per_fleet_laws_for_both_fit_paths(spark, data_root, monkeypatch, bound):
+    from fleetlens.operators import hotspots
+
+    monkeypatch.setattr(jobs, "FLEET_POSITIONS_PER_TASK", bound)
+    d = f"{data_root}/sf0.001"
+    rows = jobs.hotspots_per_fleet(spark, d).collect()
+    landed = jobs.landed_telemetry(spark, d).select("fleet", "latitude", "longitude").collect()
+    by_fleet = {}
+    for r in landed:
+        by_fleet.setdefault(r["fleet"], []).append((r["latitude"], r["longitude"]))
+    got = {}
+    for r in rows:
+        got.setdefault(r["fleet"], []).append(r)
+    for fleet, pts in by_fleet.items():
+        if len(set(pts)) < 2:
+            assert fleet not in got
+            continue
+        mine = sorted(got[fleet], key=lambda r: r["centre_rank"])
+        centres = [(r["latitude"], r["longitude"]) for r in mine]
+        assert 2 <= mine[0]["k"] <= 10 and centres == sorted(centres)
+        assert sum(r["points"] for r in mine) == len(pts)
+        frame = spark.createDataFrame(pts, "latitude double, longitude double")
+        check = hotspots.score(frame, {0: centres})
+        assert abs(check[0]["silhouette"] - mine[0]["silhouette"]) < 1e-6
