@@ -21,3 +21,17 @@ def test_no_python_in_ordered_jobs(spark, data_root):
 def test_archive_filters_reach_the_scan(spark, data_root):
     plan = _plan(jobs.vehicle_utilization_daily(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(vin), IsNotNull(device_ts), IsNotNull(state)]" in plan
+
+
+def test_ordered_jobs_read_each_input_once_per_stage(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    for job in (jobs.trips, jobs.idle_periods, jobs.vehicle_sessions, jobs.lost_vehicle_last_position):
+        plan = _plan(job(spark, d))
+        assert plan.count("FileScan parquet") + plan.count("Scan ExistingRDD") <= 6, job.__name__
+        assert plan.count("Exchange") <= 16, job.__name__
+
+
+def test_validation_does_not_repeat_the_parse(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    plan = jobs.landed_telemetry(spark, d)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
