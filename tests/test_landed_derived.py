@@ -163,3 +163,50 @@ def test_backfill_rerun_changes_nothing(spark, folder, scratch):
     second = jobs.telemetry_backfill_merge(spark, folder, table_path=path).collect()
     extra, missing = diff(first, second)
     assert not extra and not missing and len(first) == len(second)
+
+
+def test_valid_positions_brute_force(spark, folder):
+    env = spark.read.parquet(f"{folder}/vehicle_envelopes.parquet").distinct().collect()
+    want = set()
+    for r in env:
+        lat, lon = decode(r["value"])[3:5]
+        if lat is not None and lon is not None and math.isfinite(lat) and math.isfinite(lon):
+            want.add((r["topic"], r["partition"], r["offset"], lat, lon))
+    got = {(r["topic"], r["partition"], r["seq"], r["latitude"], r["longitude"])
+           for r in jobs.valid_positions(spark, folder).collect()}
+    assert got == want
+
+
+def test_trip_duration_quantiles(spark, folder, con):
+    from fleetlens.plans.expected_sql import TRIPS
+
+    rows = con.execute(f"""
+        WITH t AS ({TRIPS}), a AS (SELECT DISTINCT seq, fleet FROM telemetry_archive)
+        SELECT a.fleet, (epoch_us(t.end_ts) - epoch_us(t.start_ts)) / 1e6
+        FROM t LEFT JOIN a ON a.seq = t.start_seq WHERE t.end_ts IS NOT NULL""").fetchall()
+    durations = {}
+    for fleet, secs in rows:
+        durations.setdefault(fleet, []).append(secs)
+    got = jobs.trip_duration_quantiles(spark, folder).collect()
+    assert {r["fleet"] for r in got} == set(durations)
+    for r in got:
+        vals = durations[r["fleet"]]
+        assert r["closed_trips"] == len(vals)
+        assert _rank_ok(vals, r["p50_s"], 0.5) and _rank_ok(vals, r["p90_s"], 0.9)
+
+
+def test_pickup_hotspots_laws(spark, folder, con):
+    from fleetlens.operators import hotspots
+    from fleetlens.plans.expected_sql import TRIPS
+
+    starts = con.execute(f"""
+        WITH t AS ({TRIPS}), p AS (SELECT DISTINCT seq, latitude, longitude FROM telemetry_archive)
+        SELECT p.latitude, p.longitude FROM t JOIN p ON p.seq = t.start_seq
+        WHERE isfinite(p.latitude) AND isfinite(p.longitude)""").fetchall()
+    rows = sorted(jobs.pickup_hotspots(spark, folder).collect(), key=lambda r: r["centre_rank"])
+    assert 2 <= rows[0]["k"] <= 10
+    assert sum(r["points"] for r in rows) == len(starts)
+    centres = [(r["latitude"], r["longitude"]) for r in rows]
+    check = hotspots.score(spark.createDataFrame(starts, "latitude double, longitude double"), {0: centres})
+    assert abs(check[0]["silhouette"] - rows[0]["silhouette"]) < 1e-6
+    assert [c["points"] for c in check] == [r["points"] for r in rows]
