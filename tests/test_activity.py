@@ -90,3 +90,28 @@ def test_timeline_carries_state(archive):
     rows = activity.vehicle_timeline_minutely(activity.reports(archive), block_seconds=120).collect()
     c = sorted((minute_of(r["minute"]), r["state"], r["records"]) for r in rows if r["vin"] == "C")
     assert c == [(1, "booked", 1), (2, "available", 1)] + [(i, "available", 0) for i in range(3, 8)] + [(8, "available", 1)]
+
+
+def test_order_and_partitioning_do_not_matter(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from compare import diff
+
+    archive = spark.read.parquet(f"{data_root}/odd/telemetry_archive.parquet")
+    shuffled = archive.repartition(7, F.rand(3)).orderBy(F.rand(5))
+    for fn in (lambda a: activity.trips(activity.reports(a)), lambda a: activity.connection_outages(a),
+               lambda a: activity.vehicle_moves(a), lambda a: activity.vehicle_latest_state(a)):
+        extra, missing = diff(fn(archive).collect(), fn(shuffled).collect())
+        assert not extra and not missing
+
+
+def test_runs_cover_every_report_once(spark, data_root):
+    from pyspark.sql import functions as F
+
+    archive = spark.read.parquet(f"{data_root}/odd/telemetry_archive.parquet")
+    reports = activity.reports(archive)
+    runs = activity.runs(reports)
+    assert runs.agg(F.sum("records")).first()[0] == reports.count()
+    per_vin = {r["vin"]: r["n"] for r in reports.groupBy("vin").agg(F.count(F.lit(1)).alias("n")).collect()}
+    got = {r["vin"]: r["n"] for r in runs.groupBy("vin").agg(F.sum("records").alias("n")).collect()}
+    assert got == per_vin
