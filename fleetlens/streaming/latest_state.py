@@ -50,16 +50,35 @@ def _previous_version(spark, table_path: str, batch_id: int) -> DataFrame | None
     return older.where(F.col("version") == last).drop("version")
 
 
+def _remove_version(spark, table_path: str, version: int) -> None:
+    """Delete the folder of one version through the table's file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/version={version}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def start_latest_state(envelope_stream: DataFrame, table_path: str, checkpoint: str,
-                       trigger: str | None = "10 seconds", timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS):
-    """Run the stream that upserts each micro-batch into the latest-state table at `table_path`."""
+                       trigger: str | None = "10 seconds", timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS,
+                       keep_versions: int = 2):
+    """Run the stream that upserts each micro-batch into the latest-state table at `table_path`.
+
+    After writing version n, versions older than the last `keep_versions` are removed when this run
+    wrote them (a replay of batch n needs version n - 1, so at least two are kept); versions found
+    from earlier runs are left alone.
+    """
     updates = state_updates(envelope_stream)
+    written: set[int] = set()
+    keep = max(2, keep_versions)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         merged = merge_latest(_previous_version(spark, table_path, batch_id), batch)
         (merged.withColumn("version", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(table_path))
+        written.add(batch_id)
+        for old in sorted(v for v in written if v <= batch_id - keep):
+            _remove_version(spark, table_path, old)
+            written.discard(old)
 
     writer = updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run(with_trigger(writer, trigger).start(), timeout_seconds)
