@@ -1,11 +1,13 @@
 """Hotspots: where vehicles gather, found with k-means over reported positions.
 
 Positions are clustered in raw degrees with Euclidean distance, and every report weighs one: a
-parked car counts once per report. Fits use MLlib's distributed k-means (k-means|| initialisation,
-seed 42, at most 20 Lloyd iterations, tolerance 1e-4). A fit's centres are a handful of numbers, so
-everything derived from them -- nearest centre, cluster sizes, cost and the silhouette -- is computed
-by Spark expressions with the centres as literals, in two passes over the points for a whole sweep
-of k.
+parked car counts once per report. Reports at one position become one point weighted by their count,
+which changes no result and shrinks the input. Fits use MLlib's distributed k-means (k-means||
+initialisation, seed 42, at most 20 Lloyd iterations, tolerance 1e-4, weighted). A fit's centres are
+a handful of numbers, so everything derived from them -- cluster sizes, cost and the silhouette -- is
+computed in two passes over the points for a whole sweep of k, each partition reducing its points to
+per-centre partial sums that Spark adds up; assigning rows to centres is a column expression with the
+centres as literals.
 
 Centres are ranked 1.. by (latitude, longitude); a point belongs to its nearest centre, ties going to
 the lower rank. The silhouette uses squared Euclidean distance like MLlib's evaluator, in closed
