@@ -1,8 +1,10 @@
 """Named batch jobs over a data folder holding `vehicle_envelopes`, `telemetry_archive` and
 `location_lines` as parquet.
 
-Every job is `job(spark, data_dir) -> DataFrame`: it declares a plan over the whole tables and
-returns it unexecuted, so callers decide whether to collect, write or explain it.
+Every job is `job(spark, data_dir) -> DataFrame` over the whole tables. Most return their plan
+unexecuted, so callers decide whether to collect, write or explain it; jobs that fit models, write
+their own tables or checkpoint intermediate results run those steps when called and return the
+written or fitted result.
 """
 
 from __future__ import annotations
