@@ -53,14 +53,19 @@ def decode_envelopes(envelopes: DataFrame, keep_raw: bool = False, dedupe: bool
     Payloads are parsed before copies are removed: the de-duplicating aggregate then stands between
     the parse and any later filter on decoded fields, so the optimizer cannot move such a filter
     under the parse and repeat the parse for every field the filter reads. The shuffle by message id
-    comes first, so parsing runs with the full parallelism of the session.
+    comes first in both cases, so parsing runs with the full parallelism of the session rather than
+    that of the source (a topic has only as many partitions as it was created with).
     """
-    source = _by_message(envelopes) if dedupe else envelopes
+    source = _by_message(envelopes)
     text = utf8_text("value")
     parsed = source.select(
         "topic", "partition", F.col("offset").alias("seq"), F.col("timestamp").alias("ingest_ts"),
         utf8_text("key").alias("key_vin"), text.alias("raw_value"),
         is_json_object(text).alias("is_object"), parse_record(text).alias("_r"))
+    if not dedupe:
+        # Without the de-duplicating aggregate, a one-element explode keeps later filters on decoded
+        # fields above the parse: filters on a generator's output are not pushed below it.
+        parsed = parsed.withColumn("_r", F.explode(F.array("_r")))
     fields = record_fields("_r")
     extra = ["raw_value", "is_object"] if keep_raw else []
     out = parsed.select("topic", "partition", "seq", "ingest_ts", fields[0], "key_vin", *fields[1:], *extra)

@@ -35,3 +35,11 @@ def test_validation_does_not_repeat_the_parse(spark, data_root):
     d = f"{data_root}/sf0.001"
     plan = jobs.landed_telemetry(spark, d)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_stream_side_decode_parses_once(spark, data_root):
+    from fleetlens.streaming.latest_state import state_updates
+
+    env = spark.read.parquet(f"{data_root}/sf0.001/vehicle_envelopes.parquet")
+    plan = state_updates(env)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
