@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every fleetlens job relies on: UTC for calendar functions, adaptive execution for
 #: partition coalescing and skew splitting, Arrow for the few pandas-backed steps.
@@ -17,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpoints go as soon as no plan refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
@@ -37,15 +38,14 @@ def build_session(app_name: str = "fleetlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    On a cluster this must be a folder every executor can reach (HDFS, object store). Only when the
-    session names none, as in local tests, a private temporary folder is set up and registered.
+    Where the session names none, a folder under `spark.sql.warehouse.dir` is registered: like the
+    warehouse's tables, it lies where every executor can reach it.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+            or sc.getCheckpointDir())
     if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="fleetlens-checkpoints-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_fleetlens_work"
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -57,7 +57,39 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/fleetlens/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
+class Scratch:
+    """Intermediate tables of one run, written as Parquet below the shared checkpoint folder.
+
+    A written table cuts the lineage, survives lost executors, keeps its columns prunable and has a
+    known size, so Spark broadcasts it only when it is small enough. Tables that the returned plan
+    still reads stay until the application ends; `drop` removes one earlier.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = new_workspace(spark, job)
+        self._path(self.root)[0].deleteOnExit(self._path(self.root)[1])
+        self._written: set[str] = set()
+
+    def _path(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write `df` under `name` and read it back."""
+        df.write.parquet(f"{self.root}/{name}")
+        self._written.add(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
+
+    def drop(self, name: str) -> None:
+        """Remove a table this object wrote; nothing may read it any more."""
+        if name in self._written:
+            fs, path = self._path(f"{self.root}/{name}")
+            fs.delete(path, True)
+            self._written.discard(name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the checkpoint folder and continue from the written copy.
 
     Used where a plan would otherwise read the same intermediate result several times (nested
@@ -65,9 +97,4 @@ def materialize(df):
     of the copy rather than a recomputation from the source tables.
     """
     checkpoint_root(df.sparkSession)
-    # Without the cache the checkpoint write would compute the plan a second time.
-    df = df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    return df.checkpoint(eager=True)
