@@ -68,7 +68,6 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = new_workspace(spark, job)
-        self._path(self.root)[0].deleteOnExit(self._path(self.root)[1])
         self._written: set[str] = set()
 
     def _path(self, name: str):
@@ -78,6 +77,8 @@ class Scratch:
     def table(self, df: DataFrame, name: str) -> DataFrame:
         """Write `df` under `name` and read it back."""
         df.write.parquet(f"{self.root}/{name}")
+        fs, root = self._path(self.root)
+        fs.deleteOnExit(root)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
 
