@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 #: A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -32,3 +33,8 @@ def unused(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def with_field(df: DataFrame, name: str, kind: str) -> StructType:
+    """The schema of `df` with one more column."""
+    return StructType([*df.schema.fields, StructField(name, DataType.fromDDL(kind))])
