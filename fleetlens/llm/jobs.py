@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_workspace
-from . import compression, contamination, mixing, preference, sharding, tokens
+from . import compression, contamination, mixing, near_duplicates, pages, preference, sharding, templates, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,19 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_path() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles, linked in chains."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), width=4, percent=80)
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page and its length in code points."""
+    return pages.extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without lines that follow a template of many documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return templates.drop_templates(docs)
