@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import io
 import json
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,69 +25,116 @@ from .wavelet import WaveletMatrix
 END_ID = 0
 
 
+#: Kinds of bytes: letters and digits (with all of non-ASCII), full stop and comma, white space, the rest.
+_KINDS = bytes(
+    ord("a" if chr(b).isalnum() or b >= 128 else "." if b in b".," else "n" if b == 10 else " " if b == 32 else
+        "t" if chr(b).isspace() else "p") for b in range(256))
+
+
+class _Numbers(dict):
+    """Numbers pieces in order of appearance and lists the new ones. None is the end of a document."""
+
+    def __init__(self, known: dict[str | None, int]):
+        super().__init__(known)
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        number = self[piece] = len(self)
+        self.new.append(piece)
+        return number
+
+
 class Encoder:
     """Token ids of many texts, encoding every distinct piece of text once.
 
-    Byte-level BPE vocabularies never join a space with what stands before it. Such a text can be cut
-    before every space that has a word behind it, and its tokens are those of its pieces. Other
-    tokenizers, and texts with runs of white space around a space, are encoded whole.
+    Byte-level BPE vocabularies split a text before they look up tokens: before a space with a word behind
+    it, around a line break, and between a letter or digit and a full stop or comma. A text cut at such
+    places has the tokens of its pieces. Other tokenizers, and texts with longer runs of white space,
+    whose parting depends on what follows, are encoded whole.
     """
 
-    def __init__(self, path: str, max_pieces: int = 400_000):
+    def __init__(self, path: str, max_pieces: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        vocabulary = self.tokenizer.get_vocab()
+        self.bits = max(1, max(vocabulary.values()).bit_length())
         self.max_pieces = max_pieces
-        self.odd_space = re.compile(r" (?:\s|$)|^\s")
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
         split = config.get("pre_tokenizer") or {}
         self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
                          and not config.get("normalizer") and all(t["special"] for t in config.get("added_tokens", [])))
+        # A byte-level vocabulary writes every byte as one character.
+        self.widths = np.zeros(1 << self.bits, np.int64)
+        for token, i in vocabulary.items():
+            self.widths[i] = len(token)
         self._forget()
 
     def _forget(self) -> None:
-        self.pieces: dict[str, int] = {}
-        self.tokens = [np.array([END_ID], np.uint32)]
-        self.sizes = [np.array([1], np.int64)]
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces and remember their tokens."""
-        known = sum(map(len, self.sizes))
-        encodings = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        self.pieces.update(zip(pieces, range(known, known + len(pieces))))
-        self.sizes.append(np.fromiter(map(len, encodings), np.int64, len(pieces)))
-        self.tokens.append(np.fromiter((i for ids in encodings for i in ids), np.uint32, int(self.sizes[-1].sum())))
+        self.pieces = _Numbers({"": 0, None: 1})
+        self.tokens = np.array([END_ID], np.uint32)
+        self.starts = np.zeros(2, np.int64)
+        self.sizes = np.array([0, 1], np.int64)
+
+    def _learn(self) -> None:
+        """Encode the new pieces and remember their tokens.
+
+        Pieces that start with a space can stand in one string, whose tokens are told apart by their
+        bytes; that saves most of the time for short pieces.
+        """
+        new, self.pieces.new = self.pieces.new, []
+        joins = np.array([self.by_piece and p[0] == " " and not p[-1].isspace() for p in new], bool)
+        joined = [new[i] for i in np.flatnonzero(joins)]
+        runs = [joined[i:i + 500] for i in range(0, len(joined), 500)]
+        texts = ["".join(run) for run in runs] + [new[i] for i in np.flatnonzero(~joins)]
+        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counts = [np.zeros(0, np.int64)]
+        for run, tokens in zip(runs, ids):
+            ends = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in run])
+            counts.append(np.diff(np.searchsorted(np.cumsum(self.widths[tokens]), ends, side="right"), prepend=0))
+        counts = np.concatenate([*counts, np.array([len(tokens) for tokens in ids[len(runs):]], np.int64)])
+        order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
+        sizes, starts = np.empty(len(new), np.int64), np.empty(len(new), np.int64)
+        sizes[order] = counts
+        starts[order] = len(self.tokens) + np.cumsum(counts) - counts
+        self.sizes, self.starts = np.concatenate([self.sizes, sizes]), np.concatenate([self.starts, starts])
+        self.tokens = np.concatenate([self.tokens, *ids])
+
+    def _cut(self, text: str) -> list[str]:
+        """The text in pieces whose tokens do not depend on each other."""
+        if not self.by_piece or "\0" in text:
+            return [text]
+        kinds = text.encode("utf-8", "replace").translate(_KINDS)
+        if b"  " in kinds or b" n" in kinds or b" t" in kinds or b"nnn" in kinds or b"t" in kinds or kinds[-1:] in b" n":
+            return [text]
+        others = set() if text.isascii() else {c for c in set(text) if c > "\x7f"}
+        if any(map(str.isspace, others)):
+            return [text]
+        text = text.replace("\n", "\0\n\0").replace(" ", "\0 ")
+        if all(map(str.isalpha, others)) and not (b"p." in kinds or b".." in kinds or b" ." in kinds):
+            text = text.replace(",", "\0,").replace(".", "\0.")
+        return text.split("\0")
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, each followed by the end id, and the number of ids of each text."""
         if len(self.pieces) > self.max_pieces:
             self._forget()
-        cut = [[text] if not self.by_piece or self.odd_space.search(text) else self._cut(text) for text in texts]
-        new = list({piece for pieces in cut for piece in pieces if piece not in self.pieces})
-        if new:
-            self._learn(new)
-        self.tokens, self.sizes = [np.concatenate(self.tokens)], [np.concatenate(self.sizes)]
-        tokens, sizes = self.tokens[0], self.sizes[0]
-        starts = np.cumsum(sizes) - sizes
-        index = np.fromiter((i for pieces in cut for i in (*map(self.pieces.__getitem__, pieces), 0)), np.int64,
-                            sum(map(len, cut)) + len(cut))
-        taken = sizes[index]
+        parts = []
+        for text in texts:  # one by one, while the pieces are in the processor's cache
+            pieces = self._cut(text)
+            pieces.append(None)
+            parts.append(np.fromiter(map(self.pieces.__getitem__, pieces), np.int64, len(pieces)))
+        index = np.concatenate(parts) if parts else np.zeros(0, np.int64)
+        ends = np.cumsum([len(part) for part in parts], dtype=np.int64) - 1
+        if self.pieces.new:
+            self._learn()
+        taken = self.sizes[index]
         after = np.cumsum(taken)
-        ids = tokens[np.repeat(starts[index] - (after - taken), taken) + np.arange(after[-1] if len(after) else 0)]
-        ends = np.cumsum([len(pieces) + 1 for pieces in cut]) - 1
+        ids = self.tokens[np.repeat(self.starts[index] - (after - taken), taken) + np.arange(after[-1] if len(after) else 0)]
         return ids, np.diff(after[ends], prepend=0)
 
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        """The text cut before every space."""
-        if not text:
-            return []
-        first, *rest = text.split(" ")
-        return [first, *[" " + piece for piece in rest]]
-
 
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path in it for a URI or a local path."""
@@ -97,7 +143,7 @@ def _store(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _save(folder: str, name: str, doc_ids: list, sizes: np.ndarray, ids: np.ndarray, bits: int) -> str:
     """Write one token file and return its path."""
-    matrix, buffer = WaveletMatrix.build(ids, bits), io.BytesIO()
+    matrix, buffer = WaveletMatrix.build(ids.astype(np.uint16) if bits <= 16 else ids, bits), io.BytesIO()
     np.savez(buffer, doc_ids=np.array([0 if i is None else i for i in doc_ids], np.int64),
              known=np.array([i is not None for i in doc_ids], bool), starts=np.cumsum(sizes) - sizes, length=len(ids),
              zeros=matrix.zeros, planes=matrix.planes, ones=matrix.ones)

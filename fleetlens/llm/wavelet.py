@@ -95,11 +95,12 @@ class WaveletMatrix:
 
     def to_array(self) -> np.ndarray:
         """All ids in order, undoing the planes from the last to the first."""
-        ids = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        ids = np.zeros(self.length, kind)
         for step, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
             one = np.unpackbits(plane, bitorder="little", count=self.length).astype(bool)
             above = np.empty_like(ids)
             above[~one] = ids[:zeros]
-            above[one] = ids[zeros:] | np.uint32(1 << step)
+            above[one] = ids[zeros:] | kind(1 << step)
             ids = above
         return ids
