@@ -16,23 +16,22 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str = "compon
     component. Passes grow with the logarithm of a component's width; no task holds a component, as
     only minima are gathered per node.
     """
-    pairs = scratch.table(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                          f"{name}-0")
-    state, turn = _digest(pairs), 0
+    pairs = scratch.table(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), f"{name}-0")
+    state, turn = None, 0
     while True:
-        ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        ways = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = ways.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        hung = ways.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        hung = ways.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = hung.groupBy("a").agg(F.min("b").alias("m"))
         hung = (hung.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                .unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+                .unionAll(least.select("a", F.col("m").alias("b"))).distinct())
         turn += 1
         after = scratch.table(hung, f"{name}-{turn}")
         scratch.drop(f"{name}-{turn - 1}")
         pairs, before, state = after, state, _digest(after)
-        if state == before:
+        if state == before or not state[0]:
             roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)
 
 
 def _digest(pairs: DataFrame) -> tuple:

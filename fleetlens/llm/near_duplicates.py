@@ -7,10 +7,9 @@ buckets; documents that share a bucket may be near duplicates.
 
 Within a bucket, every document is compared with a centre only, so the pairs grow with the number of
 documents and not with its square. The signatures sort out unlikely pairs, and the full shingle sets
-decide about the rest. As two documents may be similar to each other and not to their centre, further
-rounds compare what is still apart in a bucket with other centres, preferring documents with many links,
-until a round finds nothing new. What is still apart then is compared block by block within tasks, which
-return only links that join groups, so no link is lost and no list of all pairs is made.
+decide about the rest. As two documents may be similar to each other and not to their centre, what is
+still apart in a bucket is then compared block by block within tasks, which return only links that join
+groups, so no link is lost and no list of all pairs is made.
 """
 
 from __future__ import annotations
@@ -183,8 +182,10 @@ def _compare_blocks(percent: int):
 
         other = [r for r in rows if r["side"]] or rows
         faces = np.frombuffer(b"".join(r["face"] for r in other), np.uint8).reshape(len(other), -1)
+        groups = np.array([r["component"] for r in other])
         for k, row in enumerate(r for r in rows if not r["side"]):
-            near = np.flatnonzero((faces == np.frombuffer(row["face"], np.uint8)).mean(1) >= LIKELY)
+            alike = (faces == np.frombuffer(row["face"], np.uint8)).sum(1) >= LIKELY * faces.shape[1]
+            near = np.flatnonzero(alike & (groups != row["component"]))
             for j in near[near > k] if other is rows else near:
                 a, b = root(row["component"]), root(other[j]["component"])
                 if a != b and _linked(row["shingles"], other[j]["shingles"], percent):
@@ -249,36 +250,19 @@ def _find_links(prints: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     faces = lambda side: cards.select(F.col("node").alias(side), F.col("face").alias(f"f{side}"))
     sets = lambda side: cards.select(F.col("node").alias(side), F.col("shingles").alias(f"s{side}"))
 
-    def place(groups: DataFrame) -> DataFrame:
-        return members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-    links = scratch.table(members.sparkSession.createDataFrame([], "a long, b long"), "links-0")
-    groups = links.toDF("node", "component")
-    turn = 0
-    while True:
-        turn += 1
-        degree = (links.select(F.col("a").alias("node")).unionAll(links.select(F.col("b").alias("node")))
-                  .groupBy("node").agg(F.count("*").alias("degree")))
-        placed = place(groups).join(degree, "node", "left")
-        luck = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.lit(1 << 20)) + 1
-        rank = F.struct((F.coalesce("degree", F.lit(0)) + 1) * luck, "node")
-        centres = (placed.groupBy("bucket").agg(
-            F.max_by(F.struct("node", "component"), rank).alias("centre"),
-            F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high").select("bucket", "centre.node", "centre.component").toDF("bucket", "centre", "home"))
-        pairs = (placed.join(centres, "bucket").where("component <> home")
-                 .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
-        likely = pairs.join(faces("a"), "a").join(faces("b"), "b").select("a", "b", "fa", "fb").mapInArrow(_likely, "a long, b long")
-        close = likely.join(sets("a"), "a").join(sets("b"), "b").select("a", "b", "sa", "sb").mapInArrow(_similar(percent), "a long, b long")
-        new = scratch.table(close, f"links-{turn}")
-        found = not new.isEmpty()
-        if not found:
-            new = scratch.table(_rest(place(groups), cards, percent), "links-rest")
-        if not new.isEmpty():
-            links = links.unionAll(new)
-            groups = connected_components(links, scratch, f"groups-{turn}")
-        if not found:
-            break
+    luck = F.xxhash64("node", "bucket")
+    centres = members.groupBy("bucket").agg(F.array_distinct(F.array(
+        F.max_by("node", luck), F.min_by("node", luck))).alias("centres"))
+    pairs = (members.join(centres, "bucket").withColumn("centre", F.explode("centres")).where("node <> centre")
+             .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
+    likely = pairs.join(faces("a"), "a").join(faces("b"), "b").select("a", "b", "fa", "fb").mapInArrow(_likely, "a long, b long")
+    close = likely.join(sets("a"), "a").join(sets("b"), "b").select("a", "b", "sa", "sb").mapInArrow(_similar(percent), "a long, b long")
+    links = scratch.table(close, "links")
+    groups = connected_components(links, scratch, "groups")
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    missed = scratch.table(_rest(placed, cards, percent), "missed-links")
+    if not missed.isEmpty():
+        groups = connected_components(links.unionAll(missed), scratch, "all-groups")
     scratch.drop("buckets")
     scratch.drop("cards")
     return groups
