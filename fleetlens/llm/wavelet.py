@@ -23,11 +23,11 @@ class WaveletMatrix:
         """Wavelet matrix of unsigned ids below 2 ** bits."""
         n, rows, zeros = len(ids), [], []
         for level in reversed(range(bits)):
-            one = (ids >> level & 1).astype(bool)
+            one = ids & ids.dtype.type(1 << level) != 0
             rows.append(np.packbits(one, bitorder="little"))
-            front = ids[~one]
+            front = np.compress(~one, ids)
             zeros.append(len(front))
-            ids = np.concatenate([front, ids[one]])
+            ids = np.concatenate([front, np.compress(one, ids)])
         width = -(-n // BLOCK) * BLOCK // 8
         planes = np.zeros((bits, width), np.uint8)
         for plane, row in zip(planes, rows):
@@ -98,9 +98,9 @@ class WaveletMatrix:
         kind = np.uint16 if len(self.planes) <= 16 else np.uint32
         ids = np.zeros(self.length, kind)
         for step, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
-            one = np.unpackbits(plane, bitorder="little", count=self.length).astype(bool)
+            one = np.unpackbits(plane, bitorder="little", count=self.length).view(bool)
             above = np.empty_like(ids)
-            above[~one] = ids[:zeros]
-            above[one] = ids[zeros:] | kind(1 << step)
+            above[np.flatnonzero(~one)] = ids[:zeros]
+            above[np.flatnonzero(one)] = ids[zeros:] | kind(1 << step)
             ids = above
         return ids
