@@ -44,7 +44,7 @@ class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         from xxhash import xxh3_64_intdigest
 
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxh3_64_intdigest(word)
         return value
@@ -130,6 +130,7 @@ def _prints(docs: DataFrame, width: int, layout: Signatures) -> DataFrame:
                     [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                      pa.array(buckets, pa.list_(pa.int64())), pa.array(faces, pa.binary()), pa.array(sets, pa.binary())],
                     names=["doc_id", "n_shingles", "node", "buckets", "face", "shingles"])
+        _hashes.clear()
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, buckets array<long>, face binary, shingles binary")
