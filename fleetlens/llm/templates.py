@@ -72,7 +72,8 @@ def drop_templates(docs: DataFrame, min_texts: int = 10, leading: int = 2, least
     drops = scratch.table(reached.join(recurring, "leaf").groupBy(F.col("key").alias(key))
                           .agg(F.collect_set(F.col("line").cast("int")).alias(gone)), "drops")
     scratch.drop("leaves")
-    marked = docs.withColumn(key, F.xxhash64(text)).join(drops, key, "left").withColumn(lines, F.split(text, "\n", -1))
+    # The drops grow with the documents: both sides are always dealt out by text.
+    marked = docs.withColumn(key, F.xxhash64(text)).join(drops.hint("merge"), key, "left").withColumn(lines, F.split(text, "\n", -1))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
     cleaned = F.when(F.col(gone).isNull(), F.col(text)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(F.col(lines), i)), "\n"))
