@@ -23,11 +23,12 @@ def utf8_text(c: str | Column) -> Column:
 def is_json_object(text: str | Column) -> Column:
     """True when the text is exactly one JSON object (surrounding white space allowed).
 
-    `json_object_keys` is null for malformed text, arrays and scalars; the closing-brace test rejects
-    text trailing after a complete object.
+    The JSON reader stops after the first complete value. Put between two fields of a larger object, the
+    text must therefore leave exactly those fields, whatever follows its first value.
     """
     text = col_(text)
-    return F.coalesce(F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$"), F.lit(False))
+    keys = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))
+    return F.coalesce((keys == F.array(F.lit("a"), F.lit("b"))) & text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def parse_record(text: str | Column) -> Column:

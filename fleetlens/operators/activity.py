@@ -156,7 +156,7 @@ def _steps(located: DataFrame, block_seconds: int) -> DataFrame:
 def vehicle_moves(archive: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Reports whose position differs from the vehicle's previous positioned report, with the step's
     distance in whole metres and the elapsed device time in milliseconds."""
-    s = _steps(positioned(archive), block_seconds)
+    s = _steps(positioned(archive.select("vin", "seq", "device_ts", "latitude", "longitude")), block_seconds)
     moved = F.col("prev").isNotNull() & ((F.col("prev.latitude") != F.col("latitude"))
                                          | (F.col("prev.longitude") != F.col("longitude")))
     return s.where(moved).select(
@@ -167,7 +167,7 @@ def vehicle_moves(archive: DataFrame, block_seconds: int = BLOCK_SECONDS) -> Dat
 
 def vehicle_daily_distance(archive: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Per (vin, UTC day): positioned reports and the sum of rounded steps ending that day."""
-    s = _steps(positioned(archive), block_seconds)
+    s = _steps(positioned(archive.select("vin", "seq", "device_ts", "latitude", "longitude")), block_seconds)
     step = F.when(F.col("prev").isNotNull(),
                   rounded_metres(haversine_m("prev.latitude", "prev.longitude", "latitude", "longitude")))
     return (s.groupBy("vin", utc_date("device_ts").alias("day"))
@@ -184,7 +184,7 @@ def connection_outages(archive: DataFrame, max_gap_seconds: float = 90.0, as_of=
     """Silences longer than `max_gap_seconds` between consecutive reports of a vehicle (vin,
     last_seen, resumed_at), plus a trailing silence with null resumed_at when the vehicle's last
     report is more than the gap before `as_of` (default: the latest device time)."""
-    rows = _blocked(_timed(archive).select("vin", "seq", "device_ts"), block_seconds=block_seconds)
+    rows = _blocked(_timed(archive.select("vin", "seq", "device_ts")), block_seconds=block_seconds)
     nxt = with_neighbour(rows, "vin", ORDER, ["device_ts"], "_blk", "next", "next")
     gap_us = int(round(max_gap_seconds * MICROS_PER_SECOND))
     closed = (nxt.where(F.col("next").isNotNull()
@@ -204,7 +204,7 @@ def vehicle_sessions(archive: DataFrame, max_gap_seconds: float = 90.0,
                      block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Connected sessions per vehicle: a new session starts at the first report and after every gap
     longer than `max_gap_seconds`. (vin, session_start, session_end, records)."""
-    rows = _blocked(_timed(archive).select("vin", "seq", "device_ts"), block_seconds=block_seconds)
+    rows = _blocked(_timed(archive.select("vin", "seq", "device_ts")), block_seconds=block_seconds)
     prev = materialize(with_neighbour(materialize(rows), "vin", ORDER, ["device_ts"], "_blk", "prev", "prev"))
     gap_us = int(round(max_gap_seconds * MICROS_PER_SECOND))
     starts = F.when(F.col("prev").isNull()

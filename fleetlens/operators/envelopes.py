@@ -118,8 +118,7 @@ def late_envelopes(envelopes: DataFrame, delay_seconds: float = 2.0, offsets_per
     The running maximum is computed per (topic, partition, offset block), so one partition is spread
     over many tasks.
     """
-    msgs = (distinct_messages(envelopes)
-            .select("topic", "partition", "offset", "timestamp")
+    msgs = (distinct_messages(envelopes.select("topic", "partition", "offset", "timestamp"))
             .withColumn("_blk", F.floor(F.col("offset") / F.lit(offsets_per_block)).cast("long")))
     ranked = with_running_max_before(msgs, ["topic", "partition"], ["offset"], "timestamp", "_blk", "prior_max")
     delay_us = int(round(delay_seconds * 1_000_000))
@@ -145,7 +144,7 @@ def records_per_window_partition(envelopes: DataFrame, size_seconds: int = 10) -
 def most_active_vehicles(envelopes: DataFrame, top: int = 10) -> DataFrame:
     """The `top` message keys that sent the most distinct messages, with their share of all keyed
     messages; spots faulty units flooding the topic."""
-    counts = (distinct_messages(envelopes.where(F.col("key").isNotNull()))
+    counts = (distinct_messages(envelopes.where(F.col("key").isNotNull()).select(*MESSAGE_ID, "key"))
               .groupBy(utf8_text("key").alias("vin"))
               .agg(F.count(F.lit(1)).alias("messages")))
     total = counts.agg(F.sum("messages")).scalar()
@@ -186,4 +185,4 @@ def vehicle_clock_skew(envelopes: DataFrame, skew_ms: int = 60_000, accuracy: in
         F.count(F.lit(1)).alias("messages"), F.count("offset_ms").alias("timed"),
         F.coalesce(F.sum("secs"), F.lit(0)).cast("long").alias("seconds_clock"),
         F.percentile_approx("offset_ms", 0.5, accuracy).alias("median_offset_ms"))
-    return agg.withColumn("suspect", (F.abs(F.col("median_offset_ms")) > skew_ms) | (F.col("seconds_clock") > 0))
+    return agg.withColumn("suspect", F.coalesce(F.abs("median_offset_ms") > skew_ms, F.lit(False)) | (F.col("seconds_clock") > 0))

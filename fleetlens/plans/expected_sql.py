@@ -58,7 +58,7 @@ LOST_VEHICLES_2M = """
 WITH hb AS (
   SELECT decode(key) AS vin, epoch_us("timestamp") AS us FROM vehicle_envelopes WHERE key IS NOT NULL
 ),
-cutoff AS (SELECT max(us) AS a FROM hb),
+cutoff AS (SELECT max(epoch_us("timestamp")) AS a FROM vehicle_envelopes),
 present AS (SELECT DISTINCT us // 120000000 AS w, vin FROM hb, cutoff WHERE us < a)
 SELECT make_timestamp((p.w + 1) * 120000000) AS window_start, p.vin
 FROM present p, cutoff

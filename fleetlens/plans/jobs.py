@@ -424,9 +424,8 @@ def hotspots_per_interval(spark: SparkSession, data_dir: str, output_path: str |
     """Best-silhouette hotspots of every 20-second broker-time interval, written to a report table and
     read back.
 
-    The table is partitioned by the hour of the interval (`interval_hour`): one folder per 20-second
-    interval would mean 4,320 folders a day. A rerun replaces the hours it covers, so it never
-    duplicates an interval; intervals without two distinct points have no rows.
+    The table is partitioned by hour (`interval_hour`) and, below it, by interval. A rerun replaces the
+    intervals it covers and no others; intervals without two distinct points have no rows.
     """
     from ..functions.timecols import floor_to
     from ..operators.hotspot_groups import best_hotspots_per_group
@@ -437,7 +436,7 @@ def hotspots_per_interval(spark: SparkSession, data_dir: str, output_path: str |
     report = best_hotspots_per_group(points, "interval_start").withColumn(
         "interval_hour", floor_to("interval_start", 3600))
     path = output_path or new_workspace(spark, "hotspots_per_interval") + "/report"
-    write_table(report, path, partition_by=["interval_hour"])
+    write_table(report, path, partition_by=["interval_hour", "interval_start"])
     return spark.read.schema(report.schema).parquet(path).select(
         "interval_start", "k", "silhouette", "centre_rank", "latitude", "longitude", "points")
 

@@ -30,9 +30,8 @@ def write_keyed_messages(messages: DataFrame, target: str, fmt: str = "parquet",
             writer = writer.option(key, value)
         writer.save()
     else:
-        # Like a keyed topic: all messages of one key land in the same file partition.
-        slots = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        messages.repartition(slots, "key").write.mode("overwrite").parquet(target)
+        # The key stands in every row, so a key with very many messages may spread over files.
+        messages.write.mode("overwrite").parquet(target)
 
 
 def show_report(df: DataFrame, rows: int = 1000) -> None:
@@ -46,7 +45,5 @@ def log_hotspots(summary_rows: list) -> None:
         log.info("No hotspots: fewer than two distinct positions")
         return
     first = summary_rows[0]
-    log.info("Silhouette with squared euclidean distance = %s", first["silhouette"])
-    log.info("Cluster centres (k = %s):", first["k"])
-    for r in summary_rows:
-        log.info("  %s: [%s, %s] (%s reports)", r["centre_rank"], r["latitude"], r["longitude"], r["points"])
+    places = "; ".join(f"{r['latitude']}, {r['longitude']} ({r['points']} reports)" for r in summary_rows)
+    log.info("%s hotspots, score %.4f: %s", first["k"], first["silhouette"], places)

@@ -16,9 +16,13 @@ from .runner import DEFAULT_TIMEOUT_SECONDS, run, with_trigger
 
 
 def lost_alerts(envelope_stream: DataFrame, timeout_seconds: int = 90, delay_seconds: int = 2) -> DataFrame:
-    """Streaming (vin, last_seen, lost_at) of closed sessions."""
-    hb = (heartbeats(envelope_stream).where(F.col("vin").isNotNull())
-          .withWatermark("ingest_ts", f"{delay_seconds} seconds"))
+    """Streaming (vin, last_seen, lost_at) of closed sessions.
+
+    Messages without a key belong to no vehicle but still show how far the topic has come. The filter
+    names the time as well, which keeps the optimizer from moving it below the watermark.
+    """
+    hb = (heartbeats(envelope_stream).withWatermark("ingest_ts", f"{delay_seconds} seconds")
+          .where(F.col("vin").isNotNull() | F.col("ingest_ts").isNull()))
     sessions = hb.groupBy("vin", F.session_window("ingest_ts", f"{timeout_seconds} seconds")).agg(
         F.max("ingest_ts").alias("last_seen"))
     return sessions.select("vin", "last_seen", F.col("session_window.end").alias("lost_at"))

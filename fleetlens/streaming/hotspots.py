@@ -8,6 +8,7 @@ centre as a plain expression, appending to a parquet file sink.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,16 @@ def start_hotspots(envelope_stream: DataFrame, report_path: str, checkpoint: str
     return run(with_trigger(writer, trigger).start(), timeout_seconds)
 
 
+def read_reports(spark, path: str) -> DataFrame:
+    """The reports that `start_hotspots` wrote; no rows if no batch had two distinct positions."""
+    schema = "k int, silhouette double, centre_rank int, latitude double, longitude double, points long, batch_id int"
+    try:
+        reports = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        reports = spark.createDataFrame([], schema)
+    return reports.select("batch_id", *REPORT_COLUMNS)
+
+
 #: A micro-batch with at most this many distinct positions is fitted inside one task.
 POSITIONS_PER_TASK = 50_000
 

@@ -98,3 +98,11 @@ def test_encode_job_round_trips_archive(spark, data_root):
         | ~F.timestamp_millis(F.unix_millis("a.device_ts")).eqNullSafe(F.col("b.device_ts")))
     assert joined.count() == archive.count()
     assert bad.count() == 0
+
+
+def test_only_one_complete_object_is_decoded(spark):
+    # Deliberately broken payloads, made up for the test.
+    cases = {'{"vin":"A"}': True, ' {"vin":"A"}\n': True, '{}': True, '{"vin":"A"} }': False, '{"vin":"A"}{"vin":"B"}': False,
+             '{"vin":"A"},"c":{"d":1}': False, '{"vin":"A"': False, '[1]': False, '1': False, '': False, '{"vin":"A"} x': False}
+    df = spark.createDataFrame([(text,) for text in cases], "text string")
+    assert {r[0]: r[1] for r in df.select("text", is_json_object("text")).collect()} == cases
