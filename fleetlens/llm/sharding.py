@@ -70,8 +70,9 @@ def cut_groups(groups: DataFrame, shards: int) -> tuple[dict[int, int], list[int
     leave to the shards that remain.
     """
     ranked = Window.orderBy(F.col("bytes").desc(), "group_no")
-    sized = groups.withColumns({"_place": F.row_number().over(ranked), "_rest": F.sum("bytes").over(
-        ranked.rowsBetween(0, Window.unboundedFollowing))}).where(F.col("_place") < shards)
+    smallest_first = Window.orderBy("bytes", F.desc("group_no")).rowsBetween(Window.unboundedPreceding, 0)
+    sized = groups.withColumns({"_place": F.row_number().over(ranked), "_rest": F.sum("bytes").over(smallest_first)}
+                               ).where(F.col("_place") < shards)
     fits = F.col("bytes") * (shards - F.col("_place") + 1) < F.col("_rest")
     first_shared = sized.where(fits).agg(F.min("_place")).first()[0] or shards
     alone = {r["group_no"]: r["_place"] - 1 for r in sized.where(F.col("_place") < first_shared).collect()}
