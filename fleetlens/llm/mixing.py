@@ -47,7 +47,8 @@ def source_targets(sizes: DataFrame, max_repeats: float) -> DataFrame:
     everything = Window.partitionBy()
     order = Window.orderBy("_full_at", F.col("source").asc_nulls_last())
     before = F.coalesce(F.sum("_limit").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    left = F.sum("_weight").over(order.rowsBetween(0, Window.unboundedFollowing))
+    last_first = Window.orderBy(F.desc("_full_at"), F.col("source").desc_nulls_first())
+    left = F.sum("_weight").over(last_first.rowsBetween(Window.unboundedPreceding, 0))
     rows = rows.withColumn("_level", F.when(left > 0, (F.sum("source_size").over(everything) - before) / left))
     open_level = F.when(F.col("_level") < F.col("_full_at"), F.col("_level"))
     level = F.max(open_level).over(everything)
