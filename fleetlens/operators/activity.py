@@ -9,17 +9,17 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import finite_position, haversine_m, rounded_metres
-from ..functions.timecols import MICROS_PER_SECOND, bucket, millis_between, seconds_between, utc_date
+from ..functions.timecols import MICROS_PER_DAY, MICROS_PER_SECOND, bucket, millis_between, seconds_between, utc_date
 from ..session import materialize
+from .runs import BLOCK_SECONDS, runs
 from .sequence import with_carried, with_neighbour, with_running_sum
 
-#: Default block width for per-vehicle ordered steps, in seconds of device time.
-BLOCK_SECONDS = 3600
-
 ORDER = ["device_ts", "seq"]
 
 
@@ -36,10 +36,13 @@ def once_per_seq(archive: DataFrame) -> DataFrame:
     return archive.distinct()
 
 
-def reports(archive: DataFrame) -> DataFrame:
-    """Rows fit for state logic: once per seq, with vin, device_ts and state present."""
-    return once_per_seq(archive.where(
-        F.col("vin").isNotNull() & F.col("device_ts").isNotNull() & F.col("state").isNotNull()))
+def reports(archive: DataFrame, columns: Sequence[str] = ("fleet", "latitude", "longitude")) -> DataFrame:
+    """Rows fit for state logic: once per seq, with vin, device_ts and state present.
+
+    `columns` names what is needed besides vin, seq, device_ts and state.
+    """
+    usable = F.col("vin").isNotNull() & F.col("device_ts").isNotNull() & F.col("state").isNotNull()
+    return once_per_seq(archive.where(usable).select("vin", "seq", "device_ts", "state", *columns))
 
 
 def _blocked(df: DataFrame, ts: str = "device_ts", block_seconds: int = BLOCK_SECONDS) -> DataFrame:
@@ -90,56 +93,19 @@ def state_transitions(rows: DataFrame, block_seconds: int = BLOCK_SECONDS) -> Da
                     F.col("state").alias("to_state")))
 
 
-def label_runs(rows: DataFrame, order: list[str], block_seconds: int = BLOCK_SECONDS) -> DataFrame:
-    """Label each report with the run it belongs to: a run is a maximal sequence of consecutive
-    reports of one vehicle with the same state. Adds `run_no`, the 1-based run number within the
-    vehicle (a running count of state changes); silences do not split runs."""
-    prev = _with_previous_state(rows, order, block_seconds)
-    starts = (F.col("prev").isNull() | (F.col("prev.state") != F.col("state"))).cast("long")
-    marked = prev.withColumn("_starts", starts).drop("prev")
-    return with_running_sum(marked, "vin", order, "_starts", "_blk", "run_no").drop("_starts")
-
-
-def runs(rows: DataFrame, order: list[str] | None = None, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
-    """One row per run: vin, run (struct of its first report's order columns), state, start_ts, end_ts,
-    end_run (the next run's start struct: the report that ends this run), records, distance_m.
-
-    distance_m sums the rounded haversine steps between consecutive reports of the run that carry a
-    finite position; end_ts is the device time of the first report of the vehicle's next run (null
-    while the run is open), found by joining each run to run number + 1 of the same vehicle.
-    """
-    order = order or ORDER
-    labelled = materialize(label_runs(materialize(rows), order, block_seconds))
-    located = labelled.where(finite_position()).select("vin", *order, "_blk", "run_no", "latitude", "longitude")
-    stepped = with_neighbour(located, "vin", order, ["latitude", "longitude", "run_no"], "_blk", "prev", "prev")
-    step = rounded_metres(haversine_m("prev.latitude", "prev.longitude", "latitude", "longitude"))
-    steps = (stepped.where(F.col("prev").isNotNull() & (F.col("prev.run_no") == F.col("run_no")))
-             .groupBy("vin", "run_no").agg(F.sum(step).alias("distance_m")))
-    per_run = labelled.groupBy("vin", "run_no").agg(
-        F.min(F.struct(*[F.col(c) for c in order])).alias("run"),
-        F.first("state").alias("state"), F.count(F.lit(1)).alias("records"))
-    following = per_run.select("vin", (F.col("run_no") - 1).alias("run_no"), F.col("run").alias("end_run"))
-    return (per_run.join(steps, ["vin", "run_no"], "left")
-            .join(following, ["vin", "run_no"], "left")
-            .select("vin", "run", "state", F.col("run.device_ts").alias("start_ts"),
-                    F.col("end_run.device_ts").alias("end_ts"), "end_run", "records",
-                    F.coalesce("distance_m", F.lit(0).cast("long")).alias("distance_m")))
-
-
-def trips(rows: DataFrame, order: list[str] | None = None, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
-    """Runs of `booked` reports: vin, start_seq, start_ts, end_ts, records, distance_m, end_seq (seq
-    of the report that ends the trip)."""
-    r = runs(rows, order, block_seconds)
-    return (r.where(F.col("state") == "booked")
+def trips(rows: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """Runs of `booked` reports: vin, start_seq, start_ts, end_ts, records, distance_m, origin (the
+    first report) and destination (the report that ends the trip, null while it is open)."""
+    return (runs(rows, ORDER, block_seconds).where(F.col("state") == "booked")
             .select("vin", F.col("run.seq").alias("start_seq"), "start_ts", "end_ts", "records", "distance_m",
-                    F.col("end_run.seq").alias("end_seq")))
+                    F.col("run").alias("origin"), F.col("end_run").alias("destination")))
 
 
 def idle_periods(rows: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
-    """Runs of `available` reports: vin, start_seq, start_ts, end_ts, records."""
-    r = runs(rows, ORDER, block_seconds)
-    return (r.where(F.col("state") == "available")
-            .select("vin", F.col("run.seq").alias("start_seq"), "start_ts", "end_ts", "records"))
+    """Runs of `available` reports: vin, start_seq, start_ts, end_ts, records, origin (the first report)."""
+    return (runs(rows, ORDER, block_seconds).where(F.col("state") == "available")
+            .select("vin", F.col("run.seq").alias("start_seq"), "start_ts", "end_ts", "records",
+                    F.col("run").alias("origin")))
 
 
 def positioned(archive: DataFrame) -> DataFrame:
@@ -180,23 +146,25 @@ def _timed(archive: DataFrame) -> DataFrame:
 
 
 def connection_outages(archive: DataFrame, max_gap_seconds: float = 90.0, as_of=None,
-                       block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+                       block_seconds: int = BLOCK_SECONDS, *, carry: tuple[str, ...] = ()) -> DataFrame:
     """Silences longer than `max_gap_seconds` between consecutive reports of a vehicle (vin,
     last_seen, resumed_at), plus a trailing silence with null resumed_at when the vehicle's last
-    report is more than the gap before `as_of` (default: the latest device time)."""
-    rows = _blocked(_timed(archive.select("vin", "seq", "device_ts")), block_seconds=block_seconds)
+    report is more than the gap before `as_of` (default: the latest device time). `carry` names columns
+    of the last report before the silence to return as well."""
+    rows = _blocked(_timed(archive.select("vin", "seq", "device_ts", *carry)), block_seconds=block_seconds)
     nxt = with_neighbour(rows, "vin", ORDER, ["device_ts"], "_blk", "next", "next")
     gap_us = int(round(max_gap_seconds * MICROS_PER_SECOND))
     closed = (nxt.where(F.col("next").isNotNull()
                         & (F.unix_micros("next.device_ts") - F.unix_micros("device_ts") > F.lit(gap_us)))
-              .select("vin", F.col("device_ts").alias("last_seen"), F.col("next.device_ts").alias("resumed_at")))
+              .select("vin", F.col("device_ts").alias("last_seen"), F.col("next.device_ts").alias("resumed_at"), *carry))
     if as_of is None:
         as_of_us = rows.agg(F.max(F.unix_micros("device_ts"))).scalar()
     else:
         as_of_us = F.unix_micros(F.lit(as_of).cast("timestamp"))
-    last = rows.groupBy("vin").agg(F.max("device_ts").alias("last_seen"))
-    trailing = (last.where(as_of_us - F.unix_micros("last_seen") > F.lit(gap_us))
-                .select("vin", "last_seen", F.lit(None).cast("timestamp").alias("resumed_at")))
+    last = rows.groupBy("vin").agg(F.max(F.struct(*ORDER, *carry)).alias("r"))
+    trailing = (last.where(as_of_us - F.unix_micros("r.device_ts") > F.lit(gap_us))
+                .select("vin", F.col("r.device_ts").alias("last_seen"), F.lit(None).cast("timestamp").alias("resumed_at"),
+                        *[f"r.{c}" for c in carry]))
     return closed.unionByName(trailing)
 
 
@@ -259,13 +227,11 @@ def vehicle_utilization_daily(rows: DataFrame) -> DataFrame:
     return agg.withColumn("booked_share", F.col("booked_records") / F.col("records"))
 
 
-def trip_stats_per_fleet_day(trip_rows: DataFrame, archive: DataFrame) -> DataFrame:
+def trip_stats_per_fleet_day(trip_rows: DataFrame) -> DataFrame:
     """Per (fleet of the trip's first report, UTC day of start): trips, open trips, distance and the
     mean duration of closed trips in minutes."""
-    fleets = once_per_seq(archive.select("seq", "fleet")).select(F.col("seq").alias("start_seq"), "fleet")
-    t = trip_rows.join(fleets, "start_seq", "left")
     minutes = F.when(F.col("end_ts").isNotNull(), seconds_between("end_ts", "start_ts") / 60.0)
-    return t.groupBy("fleet", utc_date("start_ts").alias("day")).agg(
+    return trip_rows.groupBy(F.col("origin.fleet").alias("fleet"), utc_date("start_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(F.col("end_ts").isNull().cast("long")).alias("open_trips"),
         F.sum("distance_m").cast("long").alias("distance_m"),
@@ -281,3 +247,30 @@ def outage_summary_daily(outages: DataFrame) -> DataFrame:
         F.countDistinct("vin").alias("vehicles"),
         F.avg(silence).alias("mean_silence_s"))
 
+
+
+def peak_cars_in_use(trip_rows: DataFrame, latest: Column, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """Per (fleet, UTC day): the most trips under way at one moment and the earliest such moment.
+
+    A trip is under way from its start until just before its end; an open one up to and including
+    `latest`. Every trip adds one at its start (or at midnight, on later days) and takes one away at its
+    end; the running sum of these changes, per fleet, day and block of time, is the number under way.
+    """
+    start = F.unix_micros("start_ts")
+    end = F.coalesce(F.unix_micros("end_ts"), F.unix_micros(latest) + 1)
+    day = F.lit(MICROS_PER_DAY)
+    # A null fleet is a group of its own, so the key marks names and leaves null empty.
+    per_day = (trip_rows.select(F.coalesce(F.concat(F.lit("="), "origin.fleet"), F.lit("")).alias("_f"),
+                                start.alias("_s"), end.alias("_e")).where(F.col("_s") < F.col("_e"))
+               .withColumn("_d", F.explode(F.sequence(F.floor(F.col("_s") / day), F.floor((F.col("_e") - 1) / day)))))
+    changes = per_day.select("_f", "_d", F.explode(F.array(
+        F.struct(F.greatest(F.col("_s"), F.col("_d") * day).alias("t"), F.lit(1).alias("n")),
+        F.struct(F.col("_e").alias("t"), F.lit(-1).alias("n")))).alias("c"))
+    per_moment = (changes.where(F.col("c.t") < (F.col("_d") + 1) * day)
+                  .groupBy("_f", "_d", F.col("c.t").alias("_t")).agg(F.sum("c.n").alias("_n"))
+                  .withColumn("_blk", F.floor(F.col("_t") / F.lit(block_seconds * MICROS_PER_SECOND))))
+    under_way = with_running_sum(per_moment, ["_f", "_d"], ["_t"], "_n", "_blk", "cars")
+    peak = under_way.groupBy("_f", "_d").agg(F.max(F.struct("cars", (-F.col("_t")).alias("t"))).alias("p"))
+    return peak.select(F.when(F.col("_f") != "", F.substring("_f", 2, 2**31 - 1)).alias("fleet"),
+                       F.date_from_unix_date(F.col("_d").cast("int")).alias("day"), F.col("p.cars").alias("peak_cars"),
+                       F.timestamp_micros(-F.col("p.t")).alias("peak_ts"))

@@ -7,15 +7,15 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.geo import EARTH_RADIUS_M, finite_position, grid_cell
-from ..functions.timecols import seconds_between
+from ..functions.timecols import MICROS_PER_SECOND, bucket, seconds_between
 from ..sources.locations import usable_locations
 from . import hotspots
-from .activity import once_per_seq
+from .activity import connection_outages, once_per_seq
 
 # Ship this module's task-side helpers by value, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -138,38 +138,81 @@ def location_visits(snaps: DataFrame, archive: DataFrame, scanned_locations: Dat
                     F.coalesce("vehicles", F.lit(0).cast("long")).alias("vehicles")))
 
 
-def _positions_by_seq(archive: DataFrame, prefix: str) -> DataFrame:
-    return once_per_seq(archive.where(finite_position()).select("seq", "latitude", "longitude")).select(
-        F.col("seq").alias(f"{prefix}_seq"), F.col("latitude").alias(f"{prefix}_lat"),
-        F.col("longitude").alias(f"{prefix}_lon"))
+def _cells(prefix: str, report: str) -> list[Column]:
+    return [grid_cell(f"{report}.latitude").alias(f"{prefix}_lat"), grid_cell(f"{report}.longitude").alias(f"{prefix}_lon")]
 
 
-def trip_start_positions(trip_rows: DataFrame, archive: DataFrame) -> DataFrame:
+def _located(report: str) -> Column:
+    return finite_position(f"{report}.latitude", f"{report}.longitude")
+
+
+def trip_start_positions(trip_rows: DataFrame) -> DataFrame:
     """(latitude, longitude) of each trip's first report, when finite."""
-    starts = trip_rows.select(F.col("start_seq").alias("o_seq")).join(_positions_by_seq(archive, "o"), "o_seq")
-    return starts.select(F.col("o_lat").alias("latitude"), F.col("o_lon").alias("longitude"))
+    return trip_rows.where(_located("origin")).select("origin.latitude", "origin.longitude")
 
 
-def trip_od_matrix(trip_rows: DataFrame, archive: DataFrame) -> DataFrame:
+def trip_od_matrix(trip_rows: DataFrame) -> DataFrame:
     """Closed trips counted per (origin cell, destination cell); origin is the trip's first report,
     destination the report that ends it."""
-    closed = trip_rows.where(F.col("end_ts").isNotNull()).select(
-        F.col("start_seq").alias("o_seq"), F.col("end_seq").alias("d_seq"))
-    od = closed.join(_positions_by_seq(archive, "o"), "o_seq").join(_positions_by_seq(archive, "d"), "d_seq")
-    return (od.groupBy(grid_cell("o_lat").alias("from_lat"), grid_cell("o_lon").alias("from_lon"),
-                       grid_cell("d_lat").alias("to_lat"), grid_cell("d_lon").alias("to_lon"))
-            .agg(F.count(F.lit(1)).alias("trips")))
+    return (trip_rows.where(_located("origin") & _located("destination"))
+            .groupBy(*_cells("from", "origin"), *_cells("to", "destination")).agg(F.count(F.lit(1)).alias("trips")))
 
 
-def idle_time_per_cell(idle_rows: DataFrame, archive: DataFrame) -> DataFrame:
+def idle_time_per_cell(idle_rows: DataFrame) -> DataFrame:
     """Closed idle periods and total idle seconds per cell of the period's first report."""
-    closed = idle_rows.where(F.col("end_ts").isNotNull()).select(
-        F.col("start_seq").alias("o_seq"), "start_ts", "end_ts")
-    placed = closed.join(_positions_by_seq(archive, "o"), "o_seq")
-    return (placed.groupBy(grid_cell("o_lat").alias("cell_lat"), grid_cell("o_lon").alias("cell_lon"))
+    return (idle_rows.where(F.col("end_ts").isNotNull() & _located("origin")).groupBy(*_cells("cell", "origin"))
             .agg(F.count(F.lit(1)).alias("periods"), F.sum(seconds_between("end_ts", "start_ts")).alias("idle_seconds")))
 
 
+def supply_demand_hourly(run_rows: DataFrame, latest: Column) -> DataFrame:
+    """Per (cell, UTC hour): cars standing free at the hour's first instant, trips started, trips ended.
+
+    A trip starts where its first report lies and ends where the report that ends it lies; a free car
+    stands where its idle period began. An open idle period lasts up to and including `latest`.
+    """
+    hour_us = 3600 * MICROS_PER_SECOND
+    last = F.coalesce(F.unix_micros("end_ts") - 1, F.unix_micros(latest))
+    first_hour = F.ceil(F.unix_micros("start_ts") / F.lit(hour_us))
+    last_hour = F.floor(last / F.lit(hour_us))
+
+    # A trip has two hours, its start and its end; an idle period has every hour that begins within it.
+    booked = F.col("state") == "booked"
+    hours = F.when(booked, F.array(bucket("start_ts", 3600), bucket("end_ts", 3600))).when(
+        (F.col("state") == "available") & (first_hour <= last_hour), F.sequence(first_hour, last_hour))
+    ends = booked & (F.col("at") == 1)
+    events = run_rows.select("state", "run", "end_run", F.posexplode(hours).alias("at", "h")).select(
+        F.when(ends, F.col("end_run.latitude")).otherwise(F.col("run.latitude")).alias("latitude"),
+        F.when(ends, F.col("end_run.longitude")).otherwise(F.col("run.longitude")).alias("longitude"), "h",
+        (~booked).cast("int").alias("free"), (booked & ~ends).cast("int").alias("started"), ends.cast("int").alias("ended"))
+    return (events.where(F.col("h").isNotNull() & finite_position())
+            .groupBy(grid_cell("latitude").alias("cell_lat"), grid_cell("longitude").alias("cell_lon"), "h")
+            .agg(F.sum("free").alias("free_cars"), F.sum("started").alias("trips_started"),
+                 F.sum("ended").alias("trips_ended"))
+            .select("cell_lat", "cell_lon", F.timestamp_micros(F.col("h") * F.lit(hour_us)).alias("hour"), "free_cars",
+                    "trips_started", "trips_ended"))
+
+
+def connection_dead_zones(archive: DataFrame) -> DataFrame:
+    """Per cell: reports, outages that began there, vehicles affected, outages per report and silent seconds.
+
+    An outage lies where the vehicle was last heard; one whose last report has no finite position is left
+    out. Open outages count, but add no silent seconds.
+    """
+    cell = [grid_cell("latitude").alias("cell_lat"), grid_cell("longitude").alias("cell_lon")]
+    located = archive.where(F.col("vin").isNotNull() & F.col("device_ts").isNotNull() & finite_position())
+    reports = once_per_seq(located.select("seq", "latitude", "longitude")).groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("reports"))
+    outages = connection_outages(archive, carry=("latitude", "longitude")).where(finite_position()).groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("outages"), F.countDistinct("vin").alias("vehicles"),
+        F.sum(seconds_between("resumed_at", "last_seen")).alias("silent_s"))
+    none = F.lit(0).cast("long")
+    return (reports.join(outages, ["cell_lat", "cell_lon"], "left")
+            .select("cell_lat", "cell_lon", "reports", F.coalesce("outages", none).alias("outages"),
+                    F.coalesce("vehicles", none).alias("vehicles"),
+                    (F.coalesce("outages", none) / F.col("reports")).alias("outage_share"),
+                    F.coalesce("silent_s", F.lit(0.0)).alias("silent_s")))
+
+
 def vehicles_per_centre(points: DataFrame, summary: DataFrame) -> DataFrame:
     """Reports and distinct key vins per centre of a hotspot model summary."""
     centres = hotspots.centres_of(summary)
@@ -190,8 +233,6 @@ def vehicles_per_centre(points: DataFrame, summary: DataFrame) -> DataFrame:
 def zone_occupancy_hourly(snaps: DataFrame, archive: DataFrame, zones: DataFrame, radius_m: float = 25.0) -> DataFrame:
     """Per zone label and device-time hour: reports snapped within `radius_m` of a known location of
     the zone, and the distinct vehicles among them. Shows how busy each zone is through the day."""
-    from ..functions.timecols import MICROS_PER_SECOND, bucket
-
     reports = once_per_seq(archive.where(F.col("device_ts").isNotNull()).select("seq", "vin", "device_ts"))
     near = (snaps.where(F.col("distance_m") <= radius_m).join(reports, "seq")
             .join(zones.where(F.col("zone").isNotNull()), "line_no"))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecols import millis_between, seconds_between
-from .activity import once_per_seq
 
 ACCURACY = 10_000
 
@@ -35,11 +34,10 @@ def position_quantiles_per_fleet(landed: DataFrame) -> DataFrame:
                       F.col("lon")[0].alias("lon_p05"), F.col("lon")[1].alias("lon_p50"), F.col("lon")[2].alias("lon_p95"))
 
 
-def trip_duration_quantiles(trip_rows: DataFrame, archive: DataFrame) -> DataFrame:
+def trip_duration_quantiles(trip_rows: DataFrame) -> DataFrame:
     """Per fleet of the trip's first report: closed trips and approximate p50/p90 duration (s)."""
-    fleets = once_per_seq(archive.select("seq", "fleet")).select(F.col("seq").alias("start_seq"), "fleet")
-    closed = trip_rows.where(F.col("end_ts").isNotNull()).join(fleets, "start_seq", "left")
+    closed = trip_rows.where(F.col("end_ts").isNotNull())
     dur = seconds_between("end_ts", "start_ts")
-    agg = closed.groupBy("fleet").agg(F.count(F.lit(1)).alias("closed_trips"),
-                                      F.percentile_approx(dur, [0.5, 0.9], ACCURACY).alias("q"))
+    agg = closed.groupBy(F.col("origin.fleet").alias("fleet")).agg(
+        F.count(F.lit(1)).alias("closed_trips"), F.percentile_approx(dur, [0.5, 0.9], ACCURACY).alias("q"))
     return agg.select("fleet", "closed_trips", F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p90_s"))

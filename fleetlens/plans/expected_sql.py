@@ -350,6 +350,81 @@ WHERE s.distance_m <= 25 AND z.zone IS NOT NULL
 GROUP BY ALL
 """
 
+_LATEST = "(SELECT epoch_us(max(device_ts)) FROM telemetry_archive WHERE vin IS NOT NULL AND state IS NOT NULL)"
+
+PEAK_CARS_IN_USE = _RUNS + f""",
+archive AS (SELECT DISTINCT seq, fleet FROM telemetry_archive),
+t AS (
+  SELECT a.fleet, epoch_us(start_ts) AS s, coalesce(epoch_us(end_ts), {_LATEST} + 1) AS e
+  FROM ends JOIN archive a ON a.seq = start_seq WHERE state = 'booked'
+),
+moments AS (
+  SELECT DISTINCT fleet, s AS m FROM t WHERE s < e
+  UNION
+  SELECT fleet, unnest(range((s // 86400000000 + 1) * 86400000000, e, 86400000000)) FROM t
+),
+counts AS (
+  SELECT m.fleet, m.m, count(*) AS n FROM moments m JOIN t ON t.fleet IS NOT DISTINCT FROM m.fleet AND t.s <= m.m AND m.m < t.e
+  GROUP BY ALL
+)
+SELECT fleet, CAST(make_timestamp(m) AS DATE) AS day, max(n) AS peak_cars,
+       make_timestamp(arg_min(m, (-n, m))) AS peak_ts
+FROM counts GROUP BY ALL
+"""
+
+SUPPLY_DEMAND_HOURLY = _RUNS + f""",
+pos AS (SELECT DISTINCT seq, latitude, longitude FROM telemetry_archive WHERE isfinite(latitude) AND isfinite(longitude)),
+h AS (SELECT unnest(range(0, 48)) * 3600000000 + (SELECT min(epoch_us(device_ts)) FROM reports) // 86400000000 * 86400000000 AS h),
+events AS (
+  SELECT start_seq AS seq, epoch_us(start_ts) // 3600000000 * 3600000000 AS h, 0 AS f, 1 AS s, 0 AS e FROM ends WHERE state = 'booked'
+  UNION ALL
+  SELECT end_seq, epoch_us(end_ts) // 3600000000 * 3600000000, 0, 0, 1 FROM ends WHERE state = 'booked' AND end_ts IS NOT NULL
+  UNION ALL
+  SELECT start_seq, h, 1, 0, 0 FROM ends JOIN h ON epoch_us(start_ts) <= h AND h < coalesce(epoch_us(end_ts), {_LATEST} + 1)
+  WHERE state = 'available'
+)
+SELECT CAST(floor(latitude * 100) AS BIGINT) AS cell_lat, CAST(floor(longitude * 100) AS BIGINT) AS cell_lon,
+       make_timestamp(h) AS hour, CAST(sum(f) AS BIGINT) AS free_cars, CAST(sum(s) AS BIGINT) AS trips_started,
+       CAST(sum(e) AS BIGINT) AS trips_ended
+FROM events JOIN pos USING (seq) GROUP BY ALL
+"""
+
+TRIP_SPEED_OUTLIERS_200 = _RUNS + f""",
+located AS (
+  SELECT vin, run, seq, device_ts, latitude, longitude, lag(seq) OVER w AS from_seq, lag(device_ts) OVER w AS pts,
+         lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon
+  FROM g WHERE state = 'booked' AND isfinite(latitude) AND isfinite(longitude)
+  WINDOW w AS (PARTITION BY vin, run ORDER BY device_ts, seq)
+),
+d AS (
+  SELECT *, CAST(floor({_haversine('plat', 'plon', 'latitude', 'longitude')} + 0.5) AS BIGINT) AS distance_m,
+         epoch_ms(device_ts) - epoch_ms(pts) AS elapsed_ms
+  FROM located WHERE from_seq IS NOT NULL
+)
+SELECT d.vin, r.start_seq, from_seq, seq, device_ts AT TIME ZONE 'UTC' AS device_ts, distance_m, elapsed_ms,
+       CASE WHEN elapsed_ms <> 0 THEN distance_m * 3600.0::DOUBLE / elapsed_ms END AS speed_kmh
+FROM d JOIN runs r USING (vin, run) WHERE distance_m * 3600 > 200 * elapsed_ms
+"""
+
+CONNECTION_DEAD_ZONES_90S = """
+WITH rows AS (
+  SELECT DISTINCT seq, vin, device_ts, latitude, longitude, isfinite(latitude) AND isfinite(longitude) AS placed,
+         CAST(floor(CASE WHEN isfinite(latitude) THEN latitude END * 100) AS BIGINT) AS cell_lat,
+         CAST(floor(CASE WHEN isfinite(longitude) THEN longitude END * 100) AS BIGINT) AS cell_lon
+  FROM telemetry_archive WHERE vin IS NOT NULL AND device_ts IS NOT NULL
+),
+l AS (
+  SELECT *, epoch_us(lead(device_ts) OVER (PARTITION BY vin ORDER BY device_ts, seq)) - epoch_us(device_ts) AS gap,
+         (SELECT epoch_us(max(device_ts)) FROM rows) - epoch_us(device_ts) AS open_gap
+  FROM rows
+)
+SELECT cell_lat, cell_lon, count(*) AS reports, count(*) FILTER (WHERE coalesce(gap, open_gap) > 90000000) AS outages,
+       count(DISTINCT vin) FILTER (WHERE coalesce(gap, open_gap) > 90000000) AS vehicles,
+       count(*) FILTER (WHERE coalesce(gap, open_gap) > 90000000) / count(*) AS outage_share,
+       coalesce(sum(gap) FILTER (WHERE gap > 90000000), 0) / 1e6 AS silent_s
+FROM l WHERE placed GROUP BY ALL
+"""
+
 #: Job name -> SQL stating its result.
 BY_JOB = {
     "heartbeats": HEARTBEATS,
@@ -384,6 +459,10 @@ BY_JOB = {
     "nearest_location_snap": NEAREST_LOCATION_SNAP,
     "location_visit_counts": LOCATION_VISITS_25M,
     "zone_occupancy_hourly": ZONE_OCCUPANCY_HOURLY,
+    "peak_cars_in_use": PEAK_CARS_IN_USE,
+    "supply_demand_hourly": SUPPLY_DEMAND_HOURLY,
+    "trip_speed_outliers": TRIP_SPEED_OUTLIERS_200,
+    "connection_dead_zones": CONNECTION_DEAD_ZONES_90S,
 }
 
 

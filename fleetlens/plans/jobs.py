@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import finite_position
 from ..functions.wire import encode_record
 from ..operators import activity, envelopes, hotspots, liveness, spatial, stats, validation
+from ..operators.runs import speed_outliers
 from ..sources.locations import scan_locations
 from ..sources.tables import (ARCHIVE, ENVELOPES, LOCATION_LINES, read_archive, read_envelopes,
                               read_location_lines, table_path)
@@ -210,7 +211,8 @@ def top_cells_by_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips recovered from landed live telemetry, ordered by (device_ts, partition, seq)."""
     rows = _landed(spark, data_dir).select("vin", "device_ts", "partition", "seq", "state", "latitude", "longitude")
-    t = activity.runs(rows, ["device_ts", "partition", "seq"])
+    # Short blocks: one faulty unit may send a tenth of all messages.
+    t = activity.runs(rows, ["device_ts", "partition", "seq"], block_seconds=300)
     return (t.where(F.col("state") == "booked")
             .select("vin", F.col("run.partition").alias("start_partition"), F.col("run.seq").alias("start_seq"),
                     "start_ts", "end_ts", "records", "distance_m"))
@@ -218,8 +220,18 @@ def live_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- archive: state and activity --------------------------------------------------------------------
 
-def _reports(spark, data_dir):
-    return activity.reports(_archive(spark, data_dir))
+def _reports(spark, data_dir, columns=("fleet", "latitude", "longitude")):
+    return activity.reports(_archive(spark, data_dir), columns)
+
+
+def _trips(spark, data_dir):
+    return activity.trips(_reports(spark, data_dir))
+
+
+def _latest_report(spark, data_dir):
+    """The latest device time of any report with a vehicle and a state."""
+    rows = _archive(spark, data_dir).where(F.col("vin").isNotNull() & F.col("state").isNotNull())
+    return rows.agg(F.max("device_ts")).scalar()
 
 
 def vehicle_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,17 +252,17 @@ def fleet_positions_as_of(spark: SparkSession, data_dir: str,
 
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a vehicle's reported state."""
-    return activity.state_transitions(_reports(spark, data_dir))
+    return activity.state_transitions(_reports(spark, data_dir, ()))
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of booked reports with start, end, records and distance driven."""
-    return activity.trips(_reports(spark, data_dir)).drop("end_seq")
+    return _trips(spark, data_dir).drop("origin", "destination")
 
 
 def idle_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of available reports with start, end and records."""
-    return activity.idle_periods(_reports(spark, data_dir))
+    return activity.idle_periods(_reports(spark, data_dir)).drop("origin")
 
 
 def vehicle_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +287,7 @@ def outage_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_timeline_minutely(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute state timeline per vehicle, carried through silences."""
-    return activity.vehicle_timeline_minutely(_reports(spark, data_dir))
+    return activity.vehicle_timeline_minutely(_reports(spark, data_dir, ()))
 
 
 def vehicle_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,24 +297,32 @@ def vehicle_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_utilization_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of booked reports per vehicle and day."""
-    return activity.vehicle_utilization_daily(_reports(spark, data_dir))
+    return activity.vehicle_utilization_daily(_reports(spark, data_dir, ()))
 
 
 def fleet_utilization_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles reporting and vehicles booked per fleet and hour."""
-    return activity.fleet_utilization_hourly(_reports(spark, data_dir))
+    return activity.fleet_utilization_hourly(_reports(spark, data_dir, ("fleet",)))
 
 
 def trip_stats_per_fleet_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, open trips, distance and mean closed duration per fleet and day."""
-    archive = _archive(spark, data_dir)
-    return activity.trip_stats_per_fleet_day(activity.trips(activity.reports(archive)), archive)
+    return activity.trip_stats_per_fleet_day(_trips(spark, data_dir))
 
 
 def trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of closed trip duration per fleet."""
-    archive = _archive(spark, data_dir)
-    return stats.trip_duration_quantiles(activity.trips(activity.reports(archive)), archive)
+    return stats.trip_duration_quantiles(_trips(spark, data_dir))
+
+
+def peak_cars_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most cars of each fleet on trips at one moment of each day, and when that was."""
+    return activity.peak_cars_in_use(_trips(spark, data_dir), _latest_report(spark, data_dir))
+
+
+def trip_speed_outliers(spark: SparkSession, data_dir: str, max_kmh: float = 200.0) -> DataFrame:
+    """Steps of trips faster than `max_kmh`: GPS noise rather than driving."""
+    return speed_outliers(_reports(spark, data_dir, ("latitude", "longitude")), max_kmh)
 
 
 def archive_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -348,14 +368,22 @@ def zone_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed trips counted between origin and destination 0.01-degree cells."""
-    archive = _archive(spark, data_dir)
-    return spatial.trip_od_matrix(activity.trips(activity.reports(archive)), archive)
+    return spatial.trip_od_matrix(_trips(spark, data_dir))
 
 
 def idle_time_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed idle periods and their total seconds per 0.01-degree cell."""
-    archive = _archive(spark, data_dir)
-    return spatial.idle_time_per_cell(activity.idle_periods(activity.reports(archive)), archive)
+    return spatial.idle_time_per_cell(activity.idle_periods(_reports(spark, data_dir)))
+
+
+def supply_demand_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars standing free, trips started and trips ended per 0.01-degree cell and hour."""
+    return spatial.supply_demand_hourly(activity.runs(_reports(spark, data_dir)), _latest_report(spark, data_dir))
+
+
+def connection_dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reports followed by a connection outage per 0.01-degree cell."""
+    return spatial.connection_dead_zones(_archive(spark, data_dir))
 
 
 # --- hotspots ---------------------------------------------------------------------------------------
@@ -406,8 +434,7 @@ def hotspots_best(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-silhouette hotspots of trip start positions."""
-    archive = _archive(spark, data_dir)
-    starts = spatial.trip_start_positions(activity.trips(activity.reports(archive)), archive)
+    starts = spatial.trip_start_positions(_trips(spark, data_dir))
     return hotspots.best_fit(starts).select("k", "silhouette", "centre_rank", "latitude", "longitude", "points")
 
 

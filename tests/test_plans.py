@@ -31,6 +31,12 @@ def test_ordered_jobs_read_each_input_once_per_stage(spark, data_root):
         assert plan.count("Exchange") <= 16, job.__name__
 
 
+def test_trips_read_the_archive_without_a_checkpoint(spark, data_root):
+    for job in (jobs.trips, jobs.trip_od_matrix, jobs.trip_stats_per_fleet_day):
+        plan = _plan(job(spark, f"{data_root}/sf0.001"))
+        assert "Scan ExistingRDD" not in plan and "telemetry_archive" in plan, job.__name__
+
+
 def test_validation_does_not_repeat_the_parse(spark, data_root):
     d = f"{data_root}/sf0.001"
     plan = jobs.landed_telemetry(spark, d)._jdf.queryExecution().optimizedPlan().toString()
