@@ -15,6 +15,16 @@ from ..schema import RECORD_SCHEMA
 from .timecols import col_, millis_to_timestamp, timestamp_to_millis
 
 
+#: A plain decimal number: optional sign, digits, optional fraction, optional exponent.
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def plain_decimal(text: str | Column) -> Column:
+    """The number that a text holds, outer white space aside; null when it is no plain decimal number."""
+    text = F.regexp_replace(col_(text), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+
+
 def utf8_text(c: str | Column) -> Column:
     """Binary column decoded as UTF-8 text (null stays null)."""
     return col_(c).cast("string")

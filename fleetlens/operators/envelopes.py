@@ -111,20 +111,27 @@ def envelope_compaction(envelopes: DataFrame) -> DataFrame:
             .select("topic", "partition", "key", "m.offset", "m.timestamp", "m.value"))
 
 
-def late_envelopes(envelopes: DataFrame, delay_seconds: float = 2.0, offsets_per_block: int = 100_000) -> DataFrame:
-    """Messages that arrived behind a watermark of `delay_seconds`: their timestamp is older than the
-    greatest timestamp their partition delivered at smaller offsets, minus the delay.
+def with_lateness(messages: DataFrame, offset: str = "offset", timestamp: str = "timestamp",
+                  delay_seconds: float = 2.0, offsets_per_block: int = 100_000) -> DataFrame:
+    """Add `prior_max`, the greatest timestamp the partition delivered at smaller offsets, and `late`,
+    whether the message is more than the delay behind it.
 
     The running maximum is computed per (topic, partition, offset block), so one partition is spread
     over many tasks.
     """
-    msgs = (distinct_messages(envelopes.select("topic", "partition", "offset", "timestamp"))
-            .withColumn("_blk", F.floor(F.col("offset") / F.lit(offsets_per_block)).cast("long")))
-    ranked = with_running_max_before(msgs, ["topic", "partition"], ["offset"], "timestamp", "_blk", "prior_max")
-    delay_us = int(round(delay_seconds * 1_000_000))
-    late = ranked.where(F.unix_micros("timestamp") < F.unix_micros("prior_max") - F.lit(delay_us))
-    return late.select("topic", "partition", "offset", "timestamp",
-                       (F.unix_millis("prior_max") - F.unix_millis("timestamp")).alias("behind_ms"))
+    blocked = messages.withColumn("_blk", F.floor(F.col(offset) / F.lit(offsets_per_block)).cast("long"))
+    ranked = with_running_max_before(blocked, ["topic", "partition"], [offset], timestamp, "_blk", "prior_max")
+    behind = F.unix_micros("prior_max") - F.unix_micros(timestamp)
+    return ranked.drop("_blk").withColumn("late", F.coalesce(behind > int(round(delay_seconds * 1_000_000)), F.lit(False)))
+
+
+def late_envelopes(envelopes: DataFrame, delay_seconds: float = 2.0) -> DataFrame:
+    """Messages that arrived behind a watermark of `delay_seconds`: their timestamp is older than the
+    greatest timestamp their partition delivered at smaller offsets, minus the delay."""
+    msgs = distinct_messages(envelopes.select("topic", "partition", "offset", "timestamp"))
+    return with_lateness(msgs, delay_seconds=delay_seconds).where("late").select(
+        "topic", "partition", "offset", "timestamp",
+        (F.unix_millis("prior_max") - F.unix_millis("timestamp")).alias("behind_ms"))
 
 
 def records_per_window_partition(envelopes: DataFrame, size_seconds: int = 10) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import finite_position
 from ..functions.wire import encode_record
-from ..operators import activity, envelopes, hotspots, liveness, spatial, stats, validation
+from ..operators import activity, envelopes, hotspots, liveness, repair, spatial, stats, unit_health, validation
 from ..operators.runs import speed_outliers
+from ..session import materialize, new_workspace
 from ..sources.locations import scan_locations
+from ..sources.sinks import append_new, write_table
 from ..sources.tables import (ARCHIVE, ENVELOPES, LOCATION_LINES, read_archive, read_envelopes,
                               read_location_lines, table_path)
 
@@ -151,15 +153,35 @@ def vehicle_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Messages failing validation with their first failing reason and raw payload, written to a
     quarantine table and read back."""
-    from ..session import new_workspace
-    from ..sources.sinks import write_table
-
     failing = validation.envelope_quarantine(validation.classify_envelopes(_decoded(spark, data_dir, keep_raw=True)))
     path = output_path or new_workspace(spark, "telemetry_quarantine") + "/quarantine"
     write_table(failing, path)
     return spark.read.parquet(path)
 
 
+def telemetry_repair(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                     quarantine_path: str | None = None) -> DataFrame:
+    """Quarantined messages that pass every check once known sender faults are mended.
+
+    They are appended to the table at `table_path`, which is returned, and the others with their reason to
+    the one at `quarantine_path`. A rerun adds no message twice.
+    """
+    folder = new_workspace(spark, "telemetry_repair")
+    failing = validation.envelope_quarantine(validation.classify_envelopes(_decoded(spark, data_dir, keep_raw=True)))
+    tried = materialize(repair.mend_messages(failing))
+    message = ["topic", "partition", "seq"]
+    append_new(tried.where(F.col("remaining").isNotNull()).select(*message, "ingest_ts", "raw_value", "reason"),
+               quarantine_path or f"{folder}/quarantine", message)
+    mended = tried.where(F.col("remaining").isNull()).select(
+        *message, "ingest_ts", "device_ts", "vin", "fleet", "latitude", "longitude", "state", "reason")
+    return append_new(mended, table_path or f"{folder}/telemetry", message)
+
+
+def unit_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: messages sent, rejected, late and re-sent, lost connections and the longest silence."""
+    return unit_health.unit_health_report(validation.classify_envelopes(_decoded(spark, data_dir, keep_raw=True)))
+
+
 def landed_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages as flat telemetry (what the ingest stream lands), computed as one batch."""
     return _landed(spark, data_dir)
@@ -176,7 +198,6 @@ def telemetry_encode(spark: SparkSession, data_dir: str, target: str | None = No
                      options: dict[str, str] | None = None) -> DataFrame:
     """Encode the archive as keyed JSON messages and write them, keyed by vin, to a folder (or a
     topic with `fmt="kafka"`); returns the encoded (seq, key, value) rows."""
-    from ..session import new_workspace
     from ..sources.sinks import write_keyed_messages
 
     encoded = encode_archive(spark, data_dir)
@@ -328,9 +349,6 @@ def trip_speed_outliers(spark: SparkSession, data_dir: str, max_kmh: float = 200
 def archive_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Archived rows failing validation with their first failing reason, written to a quarantine
     table and read back."""
-    from ..session import new_workspace
-    from ..sources.sinks import write_table
-
     failing = validation.archive_quarantine(_archive(spark, data_dir))
     path = output_path or new_workspace(spark, "archive_quarantine") + "/quarantine"
     write_table(failing, path)
@@ -456,9 +474,6 @@ def hotspots_per_interval(spark: SparkSession, data_dir: str, output_path: str |
     """
     from ..functions.timecols import floor_to
     from ..operators.hotspot_groups import best_hotspots_per_group
-    from ..session import new_workspace
-    from ..sources.sinks import write_table
-
     points = _positions(spark, data_dir).withColumn("interval_start", floor_to("ingest_ts", 20))
     report = best_hotspots_per_group(points, "interval_start").withColumn(
         "interval_hour", floor_to("interval_start", 3600))
@@ -531,7 +546,6 @@ def archive_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_model_train(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the best-silhouette hotspot model on the archived day and save it; returns the saved model."""
-    from ..session import new_workspace
     from ..streaming.hotspots import save_model, save_pipeline
 
     path = model_path or new_workspace(spark, "hotspot_model") + "/model"
@@ -554,7 +568,6 @@ def telemetry_backfill_merge(spark: SparkSession, data_dir: str, table_path: str
     again reproduces the same rows.
     """
     from ..operators.merge import backfill_merge
-    from ..session import new_workspace
     from ..sources.tables import latest_version
 
     path = table_path or new_workspace(spark, "telemetry_merge") + "/telemetry"

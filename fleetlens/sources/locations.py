@@ -9,19 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.wire import plain_decimal
+
 #: Latitude, zone label and longitude positions among the comma-separated fields.
 LATITUDE_FIELD = 1
 ZONE_FIELD = 2
 LONGITUDE_FIELD = 3
 
-#: A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-
 
 def _field_as_double(line: Column, index: int) -> Column:
-    raw = F.get(F.split(line, ",", -1), index)
-    text = F.regexp_replace(raw, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    return plain_decimal(F.get(F.split(line, ",", -1), index))
 
 
 def scan_locations(lines: DataFrame) -> DataFrame:

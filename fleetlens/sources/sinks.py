@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("fleetlens")
@@ -19,6 +20,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def append_new(df: DataFrame, path: str, ids: list[str]) -> DataFrame:
+    """Append the rows whose `ids` the table at `path` does not hold yet, and return the table."""
+    spark = df.sparkSession
+    try:
+        known = spark.read.schema(df.schema).parquet(path).select(*ids)
+        df.join(known, ids, "left_anti").select(*df.columns).write.mode("append").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_keyed_messages(messages: DataFrame, target: str, fmt: str = "parquet",
                          options: dict[str, str] | None = None) -> None:
     """Write (key, value) message rows to a folder (`fmt="parquet"`, extra columns kept) or a Kafka
