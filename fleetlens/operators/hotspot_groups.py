@@ -1,30 +1,34 @@
-"""Hotspots for many small groups at once: one k-means sweep per time interval.
-
-A 20-second (or hourly) slice of telemetry holds a bounded number of reports -- at most the fleet's
-reporting rate times the slice length -- so each slice is clustered inside one task with numpy,
-and Spark spreads the slices over the cluster (`applyInPandas`). Fits follow the same rules as the
-distributed fits: k-means++ initialisation seeded with 42, at most 20 Lloyd iterations, tolerance
-1e-4 on centre movement, k capped at the distinct points, centres ranked by (latitude, longitude),
-points to the nearest centre with ties to the lower rank, and the squared-distance silhouette in
-closed form. Groups without a time bound (a whole fleet) use the distributed fits instead.
+"""Hotspots of many groups at once: one k-means sweep per interval, hour, fleet or micro-batch.
+
+Every group is fitted in the same way, whatever its size. A sample of its positions only chooses the
+starting centres. In each round all positions of all unfinished fits find their nearest centre; blocks of
+a group are summed in separate tasks and Spark adds the sums up, so one large group spreads over the
+cluster and thousands of small ones share it. k is capped at the distinct positions, centres are ranked by
+(latitude, longitude), and the silhouette uses squared distances in closed form.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ..session import materialize
 from .hotspots import K_RANGE, MAX_ITER, SEED, TOLERANCE
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Positions of a group that choose its starting centres.
+START_SAMPLE = 1000
+
+#: Positions of one group that a task takes at a time.
+BLOCK_POSITIONS = 20_000
+
 
 def _kmeans(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.RandomState, max_iter: int,
             tol: float) -> np.ndarray:
@@ -57,87 +61,125 @@ def _kmeans(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.RandomState, ma
     return c
 
 
-def score_fit(x: np.ndarray, w: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float]:
-    """Ranked centres, reports per centre, mean silhouette and cost of a fit over weighted positions."""
-    order = np.lexsort((centres[:, 1], centres[:, 0]))
-    c = centres[order]
-    d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-    labels = d.argmin(axis=1)
-    cost = float((w * d[np.arange(len(x)), labels]).sum())
-    m = len(c)
-    counts = np.bincount(labels, weights=w, minlength=m)
-    safe = np.maximum(counts, 1)[:, None]
-    means = np.stack([np.bincount(labels, weights=w * x[:, 0], minlength=m),
-                      np.bincount(labels, weights=w * x[:, 1], minlength=m)], axis=1) / safe
-    var = np.bincount(labels, weights=w * ((x - means[labels]) ** 2).sum(axis=1), minlength=m) / safe[:, 0]
-    spread = ((x[:, None, :] - means[None, :, :]) ** 2).sum(axis=2) + var[None, :]
-    spread[:, counts == 0] = np.inf
-    own = spread[np.arange(len(x)), labels]
-    n_own = counts[labels]
-    a = np.where(n_own > 1, own * n_own / np.maximum(n_own - 1, 1), 0.0)
-    others = spread.copy()
-    others[np.arange(len(x)), labels] = np.inf
-    b = others.min(axis=1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        s = np.where(a < b, 1 - a / b, np.where(a > b, b / a - 1, 0.0))
-    s = np.where((n_own <= 1) | ~np.isfinite(b), 0.0, s)
-    return c, np.rint(counts).astype("int64"), float((w * s).sum() / w.sum()), cost
-
-
-def best_fit_np(x: np.ndarray, w: np.ndarray | None = None, ks: Sequence[int] = K_RANGE, seed: int = SEED,
-                max_iter: int = MAX_ITER, tol: float = TOLERANCE):
-    """(k, silhouette, ranked centres, reports per centre) of the best-silhouette fit over positions
-    `x` with report counts `w` (ones by default), or None below two distinct positions."""
-    w = np.ones(len(x)) if w is None else np.asarray(w, dtype="float64")
-    distinct = len(np.unique(x, axis=0))
-    if distinct < 2:
-        return None
-    best = None
-    for k in ks:
-        if k > distinct:
-            break
-        centres = _kmeans(x, w, k, np.random.RandomState(seed), max_iter, tol)
-        c, counts, sil, _ = score_fit(x, w, centres)
-        if best is None or sil > best[1]:
-            best = (k, sil, c, counts)
-    return best
+def _partial_sums(x: np.ndarray, w: np.ndarray, fit: pd.DataFrame) -> dict[str, np.ndarray]:
+    """Per centre of one fit: reports, and sums and squared sums of the offsets of its positions."""
+    c = fit[["latitude", "longitude"]].to_numpy()
+    label = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    off = x - c[label]
 
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(label, weights=w * values, minlength=len(c))
 
-def best_hotspots_per_group(points: DataFrame, group: str, ks: Sequence[int] = K_RANGE,
-                            weight: str | None = None) -> DataFrame:
-    """Best-silhouette hotspots of each value of `group` (a bounded slice such as a time interval):
-    (group, k, silhouette, centre_rank, latitude, longitude, points), points counting reports. With
-    `weight`, each input row stands for that many reports."""
-    group_type = points.schema[group].dataType
-    schema = T.StructType([
-        T.StructField(group, group_type), T.StructField("k", T.IntegerType()),
-        T.StructField("silhouette", T.DoubleType()), T.StructField("centre_rank", T.IntegerType()),
-        T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
-        T.StructField("points", T.LongType())])
-    ks = list(ks)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[["latitude", "longitude"]].to_numpy(dtype="float64")
-        best = best_fit_np(x, pdf["w"].to_numpy(dtype="float64"), ks)
-        if best is None:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
-        k, sil, c, counts = best
-        return pd.DataFrame({
-            group: [pdf[group].iloc[0]] * len(c), "k": [k] * len(c), "silhouette": [sil] * len(c),
-            "centre_rank": np.arange(1, len(c) + 1, dtype="int32"),
-            "latitude": c[:, 0], "longitude": c[:, 1], "points": counts.astype("int64")})
-
-    # The shuffled points are small but the fits are CPU-bound: an explicit repartition on the group key
-    # keeps adaptive execution from coalescing all groups into one Python task, and the grouping
-    # reuses this partitioning without a second shuffle.
+    return {"n": total(np.ones(len(x))), "d_lat": total(off[:, 0]), "d_lon": total(off[:, 1]),
+            "q": total((off ** 2).sum(axis=1))}
+
+
+def _silhouette_sums(x: np.ndarray, w: np.ndarray, fit: pd.DataFrame) -> dict[str, np.ndarray]:
+    """Per centre of one measured fit: the sum of its reports' silhouettes.
+
+    The mean squared distance from a point to a cluster is its squared distance to the cluster's mean plus
+    the cluster's variance; within the own cluster the point itself does not count.
+    """
+    c, n = fit[["latitude", "longitude"]].to_numpy(), fit["n"].to_numpy()
+    label = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    rows = np.arange(len(x))
+    spread = ((x[:, None, :] - fit[["m_lat", "m_lon"]].to_numpy()[None, :, :]) ** 2).sum(axis=2) + fit["var"].to_numpy()
+    spread[:, n == 0] = np.inf
+    own = spread[rows, label] * n[label] / np.maximum(n[label] - 1, 1)
+    spread[rows, label] = np.inf
+    other = spread.min(axis=1)
+    top = np.maximum(own, other)
+    score = np.where((n[label] > 1) & np.isfinite(other) & (top > 0), (other - own) / np.where(top > 0, top, 1), 0.0)
+    return {"s": np.bincount(label, weights=w * score, minlength=len(c))}
+
+
+def _over_blocks(blocks: DataFrame, fits: DataFrame, group: str, sums: Callable, names: Sequence[str]) -> DataFrame:
+    """Add the columns `names`, which `sums` computes per block of positions and centre, to `fits`."""
+    columns = [c for c in fits.columns if c != "_blocks"]
+    keys = [*columns, "_blocks"]
+    schema = ", ".join([*(f"`{c}` {fits.schema[c].dataType.simpleString()}" for c in keys), *(f"{n} double" for n in names)])
+
+    def measure(positions: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+        if positions.empty or centres.empty:
+            return pd.DataFrame(columns=[*keys, *names])
+        x, w = positions[["latitude", "longitude"]].to_numpy(), positions["w"].to_numpy(dtype="float64")
+        centres = centres.sort_values(["k", "centre_rank"])
+        parts = [sums(x, w, fit) for _, fit in centres.groupby("k")]
+        return centres.assign(**{n: np.concatenate([p[n] for p in parts]) for n in names})[[*keys, *names]]
+
+    spread = fits.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    partial = blocks.groupBy(group, "_block").cogroup(spread.groupBy(group, "_block")).applyInPandas(measure, schema)
+    return partial.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
+
+
+def _in_blocks(points: DataFrame, group: str, weight: str | None) -> DataFrame:
+    """Distinct positions per group with `w`, their reports, spread over blocks of a bounded size."""
+    mass = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    positions = points.groupBy(group, "latitude", "longitude").agg(mass.alias("w"))
+    sizes = positions.groupBy(F.col(group).alias("_g")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_POSITIONS)).cast("int").alias("_blocks"))
     spark = points.sparkSession
+    # Few bytes but much work per row: a fixed count keeps the fits from being gathered in one task.
     slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    # Reports at the same position within a group collapse into one weighted point before the
-    # shuffle, so a unit repeating itself does not grow its group.
-    mass = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
-    weighted = points.groupBy(group, "latitude", "longitude").agg(mass.alias("w"))
-    spread = weighted.repartition(slots, group)
-    return spread.groupBy(group).applyInPandas(fit, schema)
+    return (positions.join(sizes, F.col(group).eqNullSafe(F.col("_g"))).drop("_g")
+            .withColumn("_block", F.pmod(F.xxhash64("latitude", "longitude"), F.col("_blocks")).cast("int"))
+            .repartition(slots, group, "_block"))
+
+
+def _starting_centres(blocks: DataFrame, group: str, ks: Sequence[int]) -> DataFrame:
+    """Centres of every k per group, fitted to a sample of its positions that their hashes choose."""
+    kind = blocks.schema[group].dataType.simpleString()
+    by_hash = Window.partitionBy(group).orderBy(F.xxhash64("latitude", "longitude"), "latitude", "longitude")
+    sample = blocks.withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= START_SAMPLE)
+
+    def start(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, w = pdf[["latitude", "longitude"]].to_numpy(), pdf["w"].to_numpy(dtype="float64")
+        fits = [(k, _kmeans(x, w, k, np.random.RandomState(SEED), MAX_ITER, TOLERANCE)) for k in ks if k <= len(x)]
+        rows = [(pdf[group].iloc[0], pdf["_blocks"].iloc[0], k, i, *c) for k, centres in fits for i, c in enumerate(centres, 1)]
+        return pd.DataFrame(rows, columns=[group, "_blocks", "k", "centre_rank", "latitude", "longitude"])
+
+    return sample.groupBy(group).applyInPandas(
+        start, f"`{group}` {kind}, _blocks int, k int, centre_rank int, latitude double, longitude double")
+
+
+def best_hotspots_per_group(points: DataFrame, group: str, ks: Sequence[int] = K_RANGE,
+                            weight: str | None = None) -> DataFrame:
+    """Best-silhouette hotspots of each value of `group` (null is one of them): (group, k, silhouette,
+    centre_rank, latitude, longitude, points), points counting reports. With `weight`, each input row stands
+    for that many reports. Groups with fewer than two distinct positions have no rows.
+    """
+    sums = ["n", "d_lat", "d_lon", "q"]
+    shift = [F.when(F.col("n") > 0, F.col(d) / F.col("n")).otherwise(F.lit(0.0)) for d in ("d_lat", "d_lon")]
+    centre = [group, "_blocks", "k", "centre_rank", "latitude", "longitude"]
+    fit = Window.partitionBy(group, "k")
+    blocks = _in_blocks(points, group, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        moving, finished = materialize(_starting_centres(blocks, group, ks)), None
+        for _ in range(MAX_ITER):
+            moved = _over_blocks(blocks, moving, group, _partial_sums, sums).select(
+                group, "_blocks", "k", "centre_rank", (F.col("latitude") + shift[0]).alias("latitude"),
+                (F.col("longitude") + shift[1]).alias("longitude"),
+                F.max(F.hypot(*shift)).over(fit).alias("_shift"))
+            moved = materialize(moved)
+            settled = moved.where(F.col("_shift") <= TOLERANCE).select(*centre)
+            finished = settled if finished is None else finished.unionByName(settled)
+            moving = moved.where(F.col("_shift") > TOLERANCE).select(*centre)
+            if moving.isEmpty():
+                break
+        rank = F.row_number().over(fit.orderBy("latitude", "longitude"))
+        fits = finished.unionByName(moving).withColumn("centre_rank", rank)
+        # The variance around the mean is the mean squared offset from the centre less the mean's own.
+        measured = _over_blocks(blocks, fits, group, _partial_sums, sums).select(
+            *centre, "n", (F.col("latitude") + shift[0]).alias("m_lat"), (F.col("longitude") + shift[1]).alias("m_lon"),
+            F.when(F.col("n") > 0, F.greatest(F.col("q") / F.col("n") - F.pow(shift[0], 2) - F.pow(shift[1], 2), F.lit(0.0)))
+            .otherwise(F.lit(0.0)).alias("var"))
+        scored = materialize(_over_blocks(blocks, materialize(measured), group, _silhouette_sums, ["s"]))
+    finally:
+        blocks.unpersist()
+    scored = scored.withColumn("silhouette", F.sum("s").over(fit) / F.sum("n").over(fit))
+    best = F.max(F.struct("silhouette", -F.col("k"))).over(Window.partitionBy(group))
+    return scored.withColumn("_best", -best["col2"]).where(F.col("k") == F.col("_best")).select(
+        group, "k", "silhouette", "centre_rank", "latitude", "longitude", F.round("n").cast("long").alias("points"))
 
 
 def hotspot_drift(hourly: DataFrame, hour_col: str = "hour") -> DataFrame:

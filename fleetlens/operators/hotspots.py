@@ -83,11 +83,10 @@ def weighted_positions(points: DataFrame) -> DataFrame:
 def prepare(points: DataFrame) -> tuple[DataFrame, int]:
     """Persisted weighted (latitude, longitude, w, features) copy of the points, sized for iterative
     fitting, and the number of distinct positions. The caller unpersists it."""
-    spark = points.sparkSession
     pts = weighted_positions(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = pts.count()
-        parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n // POINTS_PER_PARTITION)))
+        parts = max(1, -(-n // POINTS_PER_PARTITION))
         prepared = (VectorAssembler(inputCols=[LAT, LON], outputCol="features")
                     .transform(pts.repartition(parts)).persist(StorageLevel.MEMORY_AND_DISK))
         prepared.count()

@@ -493,50 +493,11 @@ def hotspot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift(best_hotspots_per_group(points, "hour"), "hour")
 
 
-#: Fleets with at most this many distinct positions are fitted inside one task each.
-FLEET_POSITIONS_PER_TASK = 50_000
-
-
-def hotspots_per_fleet(spark: SparkSession, data_dir: str, parallel_fleets: int = 3) -> DataFrame:
-    """Best-silhouette hotspots of each fleet's landed positions (null fleet is its own group).
-
-    Positions are weighted by their report count first. Fleets with at most
-    `FLEET_POSITIONS_PER_TASK` distinct positions are fitted together in one grouped job, one fleet per
-    task; larger fleets -- at most (positions / that bound) of them -- each get distributed fits,
-    several fleets at a time.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
+def hotspots_per_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-silhouette hotspots of each fleet's landed positions (null fleet is its own group)."""
     from ..operators.hotspot_groups import best_hotspots_per_group
-    from ..operators.hotspots import WEIGHT
-    from ..session import materialize
-
-    weighted = (_landed(spark, data_dir).groupBy("fleet", "latitude", "longitude")
-                .agg(F.count(F.lit(1)).alias(WEIGHT))
-                .persist())
-    try:
-        sizes = weighted.groupBy("fleet").agg(F.count(F.lit(1)).alias("_positions"))
-        small = sizes.where(F.col("_positions") <= FLEET_POSITIONS_PER_TASK).select(F.col("fleet").alias("_f"))
-        small_points = weighted.join(small, weighted["fleet"].eqNullSafe(small["_f"]), "left_semi")
-        # Computed while the weighted positions are cached; the written copy outlives the cache.
-        grouped = materialize(best_hotspots_per_group(small_points, "fleet", weight=WEIGHT))
-        big = [r["fleet"] for r in sizes.where(F.col("_positions") > FLEET_POSITIONS_PER_TASK).collect()]
-
-        def one(fleet):
-            pts = weighted.where(F.col("fleet").isNull() if fleet is None else F.col("fleet") == fleet)
-            scored = hotspots.sweep_and_score(pts)
-            k = hotspots.best_k(scored)
-            return [dict(r, fleet=fleet) for r in scored if r["k"] == k]
-
-        with ThreadPoolExecutor(max_workers=max(1, parallel_fleets)) as pool:
-            big_rows = [r for part in pool.map(one, big) for r in part]
-    finally:
-        weighted.unpersist()
-    cols = ["fleet", "k", "silhouette", "centre_rank", "latitude", "longitude", "points"]
-    schema = ("fleet STRING, k INT, silhouette DOUBLE, centre_rank INT, latitude DOUBLE, longitude DOUBLE, "
-              "points BIGINT")
-    large = spark.createDataFrame([tuple(r[c] for c in cols) for r in big_rows], schema)
-    return grouped.select(*cols).unionByName(large)
+
+    return best_hotspots_per_group(_landed(spark, data_dir).select("fleet", "latitude", "longitude"), "fleet")
 
 
 def archive_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import hotspots
 from ..operators.envelopes import decode_envelopes, valid_positions
+from ..operators.hotspot_groups import best_hotspots_per_group
 from ..sources.sinks import log_hotspots
 from .runner import DEFAULT_TIMEOUT_SECONDS, run, with_trigger
 
@@ -24,11 +25,11 @@ def start_hotspots(envelope_stream: DataFrame, report_path: str, checkpoint: str
     positions = valid_positions(decode_envelopes(envelope_stream, dedupe=False))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        best = best_hotspots_per_group(batch.withColumn("batch_id", F.lit(batch_id)), "batch_id")
+        if best.isEmpty():
             return
-        best = best_of_batch(batch)
         log_hotspots(best.collect())
-        (best.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        (best.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(report_path))
 
     writer = positions.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -45,34 +46,9 @@ def read_reports(spark, path: str) -> DataFrame:
     return reports.select("batch_id", *REPORT_COLUMNS)
 
 
-#: A micro-batch with at most this many distinct positions is fitted inside one task.
-POSITIONS_PER_TASK = 50_000
-
 REPORT_COLUMNS = ["k", "silhouette", "centre_rank", "latitude", "longitude", "points"]
 
 
-def best_of_batch(positions: DataFrame) -> DataFrame:
-    """Best-silhouette fit over k = 2..10 of one micro-batch of positions.
-
-    Positions are weighted by report count; a batch of at most `POSITIONS_PER_TASK` distinct positions
-    is fitted in one task (a trigger's worth of reports is usually small, and one task answers well
-    within the trigger), a larger one with distributed fits.
-    """
-    from ..operators.hotspot_groups import best_hotspots_per_group
-
-    weighted = hotspots.weighted_positions(positions).persist()
-    try:
-        n = weighted.count()
-        if n <= POSITIONS_PER_TASK:
-            one_group = weighted.withColumn("_batch", F.lit(0))
-            best = best_hotspots_per_group(one_group, "_batch", weight=hotspots.WEIGHT).select(*REPORT_COLUMNS)
-        else:
-            best = hotspots.best_fit(weighted).select(*REPORT_COLUMNS)
-        return positions.sparkSession.createDataFrame(best.collect(), best.schema)
-    finally:
-        weighted.unpersist()
-
-
 def save_model(summary: DataFrame, model_path: str) -> None:
     """Save a fitted hotspot model (its ranked centres with k and silhouette) for later jobs."""
     summary.coalesce(1).write.mode("overwrite").parquet(model_path)

@@ -137,11 +137,11 @@ def test_hourly_drift_matches_previous_hour(spark, data_root):
             assert math.isclose(r["moved_deg"], math.sqrt(d2), rel_tol=1e-9, abs_tol=1e-12)
 
 
-@pytest.mark.parametrize("bound", [50_000, 40])
-def test_per_fleet_laws_for_both_fit_paths(spark, data_root, monkeypatch, bound):
-    from fleetlens.operators import hotspots
+@pytest.mark.parametrize("block", [20_000, 40])
+def test_per_fleet_laws_with_whole_and_split_fleets(spark, data_root, monkeypatch, block):
+    from fleetlens.operators import hotspot_groups, hotspots
 
-    monkeypatch.setattr(jobs, "FLEET_POSITIONS_PER_TASK", bound)
+    monkeypatch.setattr(hotspot_groups, "BLOCK_POSITIONS", block)
     d = f"{data_root}/sf0.001"
     rows = jobs.hotspots_per_fleet(spark, d).collect()
     landed = jobs.landed_telemetry(spark, d).select("fleet", "latitude", "longitude").collect()

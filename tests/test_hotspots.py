@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -5,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from fleetlens.operators import hotspots
-from fleetlens.operators.hotspot_groups import best_fit_np
+from fleetlens.operators import hotspot_groups
 from fleetlens.plans import jobs
 
 # Small made-up point sets with known clustering outcomes.
@@ -65,11 +66,21 @@ def test_sweep_laws(spark, data_root):
     assert best[0]["k"] == top
 
 
-def test_grouped_fit_agrees_with_distributed_laws(spark):
-    import numpy as np
+def test_groups_find_their_clusters_whatever_their_blocks_and_samples(spark, monkeypatch):
     rng = np.random.RandomState(0)
     x = np.vstack([rng.normal(c, 0.01, size=(50, 2)) for c in [(52.5, 13.4), (52.4, 13.3), (52.6, 13.5)]])
-    k, sil, centres, counts = best_fit_np(x)
-    assert k == 3 and counts.sum() == len(x)
-    ours = hotspots.score(_points(spark, [tuple(p) for p in x]), {3: [tuple(c) for c in centres]})
-    assert abs(ours[0]["silhouette"] - sil) < 1e-6
+    rows = [("three", *map(float, p)) for p in x] + [(None, 0.0, 0.0), (None, 0.0, 1.0), (None, 9.0, 9.0), ("one", 1.0, 1.0)]
+    points = spark.createDataFrame(rows, "g string, latitude double, longitude double")
+    for block, sample in ((20_000, 1000), (7, 60)):
+        monkeypatch.setattr(hotspot_groups, "BLOCK_POSITIONS", block)
+        monkeypatch.setattr(hotspot_groups, "START_SAMPLE", sample)
+        got = {}
+        for r in hotspot_groups.best_hotspots_per_group(points, "g").orderBy("centre_rank").collect():
+            got.setdefault(r["g"], []).append(r)
+        assert set(got) == {"three", None}
+        assert [r["points"] for r in got["three"]] == [50, 50, 50]
+        centres = [(r["latitude"], r["longitude"]) for r in got["three"]]
+        assert np.allclose(centres, [x[50:100].mean(axis=0), x[:50].mean(axis=0), x[100:].mean(axis=0)])
+        ours = hotspots.score(_points(spark, x), {3: centres})
+        assert abs(ours[0]["silhouette"] - got["three"][0]["silhouette"]) < 1e-6
+        assert [(r["k"], r["points"]) for r in got[None]] == [(2, 2), (2, 1)]
