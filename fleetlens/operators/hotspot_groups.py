@@ -61,9 +61,9 @@ def _kmeans(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.RandomState, ma
     return c
 
 
-def _partial_sums(x: np.ndarray, w: np.ndarray, fit: pd.DataFrame) -> dict[str, np.ndarray]:
+def _partial_sums(x: np.ndarray, w: np.ndarray, fit: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Per centre of one fit: reports, and sums and squared sums of the offsets of its positions."""
-    c = fit[["latitude", "longitude"]].to_numpy()
+    c = np.column_stack([fit["latitude"], fit["longitude"]])
     label = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
     off = x - c[label]
 
@@ -74,16 +74,17 @@ def _partial_sums(x: np.ndarray, w: np.ndarray, fit: pd.DataFrame) -> dict[str,
             "q": total((off ** 2).sum(axis=1))}
 
 
-def _silhouette_sums(x: np.ndarray, w: np.ndarray, fit: pd.DataFrame) -> dict[str, np.ndarray]:
+def _silhouette_sums(x: np.ndarray, w: np.ndarray, fit: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Per centre of one measured fit: the sum of its reports' silhouettes.
 
     The mean squared distance from a point to a cluster is its squared distance to the cluster's mean plus
     the cluster's variance; within the own cluster the point itself does not count.
     """
-    c, n = fit[["latitude", "longitude"]].to_numpy(), fit["n"].to_numpy()
+    c, n = np.column_stack([fit["latitude"], fit["longitude"]]), fit["n"]
+    means = np.column_stack([fit["m_lat"], fit["m_lon"]])
     label = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
     rows = np.arange(len(x))
-    spread = ((x[:, None, :] - fit[["m_lat", "m_lon"]].to_numpy()[None, :, :]) ** 2).sum(axis=2) + fit["var"].to_numpy()
+    spread = ((x[:, None, :] - means[None, :, :]) ** 2).sum(axis=2) + fit["var"]
     spread[:, n == 0] = np.inf
     own = spread[rows, label] * n[label] / np.maximum(n[label] - 1, 1)
     spread[rows, label] = np.inf
@@ -97,6 +98,7 @@ def _over_blocks(blocks: DataFrame, fits: DataFrame, group: str, sums: Callable,
     """Add the columns `names`, which `sums` computes per block of positions and centre, to `fits`."""
     columns = [c for c in fits.columns if c != "_blocks"]
     keys = [*columns, "_blocks"]
+    numbers = [c for c in columns if c != group]
     schema = ", ".join([*(f"`{c}` {fits.schema[c].dataType.simpleString()}" for c in keys), *(f"{n} double" for n in names)])
 
     def measure(positions: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
@@ -104,7 +106,9 @@ def _over_blocks(blocks: DataFrame, fits: DataFrame, group: str, sums: Callable,
             return pd.DataFrame(columns=[*keys, *names])
         x, w = positions[["latitude", "longitude"]].to_numpy(), positions["w"].to_numpy(dtype="float64")
         centres = centres.sort_values(["k", "centre_rank"])
-        parts = [sums(x, w, fit) for _, fit in centres.groupby("k")]
+        values = {c: centres[c].to_numpy() for c in numbers}
+        cuts = [*np.flatnonzero(np.diff(values["k"], prepend=-1)), len(centres)]
+        parts = [sums(x, w, {c: v[a:b] for c, v in values.items()}) for a, b in zip(cuts, cuts[1:])]
         return centres.assign(**{n: np.concatenate([p[n] for p in parts]) for n in names})[[*keys, *names]]
 
     spread = fits.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
@@ -112,18 +116,21 @@ def _over_blocks(blocks: DataFrame, fits: DataFrame, group: str, sums: Callable,
     return partial.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
 
 
+def _slots(df: DataFrame) -> int:
+    """Partitions for steps with few bytes but much work per row, which would else be gathered in one task."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _in_blocks(points: DataFrame, group: str, weight: str | None) -> DataFrame:
     """Distinct positions per group with `w`, their reports, spread over blocks of a bounded size."""
     mass = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
-    positions = points.groupBy(group, "latitude", "longitude").agg(mass.alias("w"))
+    positions = materialize(points.groupBy(group, "latitude", "longitude").agg(mass.alias("w")))
     sizes = positions.groupBy(F.col(group).alias("_g")).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_POSITIONS)).cast("int").alias("_blocks"))
-    spark = points.sparkSession
-    # Few bytes but much work per row: a fixed count keeps the fits from being gathered in one task.
-    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return (positions.join(sizes, F.col(group).eqNullSafe(F.col("_g"))).drop("_g")
             .withColumn("_block", F.pmod(F.xxhash64("latitude", "longitude"), F.col("_blocks")).cast("int"))
-            .repartition(slots, group, "_block"))
+            .repartition(_slots(points), group, "_block"))
 
 
 def _starting_centres(blocks: DataFrame, group: str, ks: Sequence[int]) -> DataFrame:
@@ -138,7 +145,7 @@ def _starting_centres(blocks: DataFrame, group: str, ks: Sequence[int]) -> DataF
         rows = [(pdf[group].iloc[0], pdf["_blocks"].iloc[0], k, i, *c) for k, centres in fits for i, c in enumerate(centres, 1)]
         return pd.DataFrame(rows, columns=[group, "_blocks", "k", "centre_rank", "latitude", "longitude"])
 
-    return sample.groupBy(group).applyInPandas(
+    return sample.repartition(_slots(blocks), group).groupBy(group).applyInPandas(
         start, f"`{group}` {kind}, _blocks int, k int, centre_rank int, latitude double, longitude double")
 
 
