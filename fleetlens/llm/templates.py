@@ -5,6 +5,10 @@ leading words, then by the words that do not vary. Words with digits are variabl
 Other fields are found by leaving out every third word, in three ways: lines that differ only in words
 left out meet in the same leaf. A leaf that lines of many different texts reach is a recurring template.
 
+The longer a line, the less likely it recurs by chance, so long lines need fewer texts: two are enough for
+a passage of over 50 words. What only a few texts share, and any such passage, is content that was copied
+and not a template of a site, so one occurrence stays.
+
 Leaves are counted with partial sums, so a line that a third of all documents share costs no task more
 than its part.
 """
@@ -15,7 +19,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import Scratch
@@ -23,6 +27,15 @@ from .text import encoded, unused
 
 _DIGIT = re.compile(rb"[0-9]")
 FIELD = b"<*>"
+#: Lines up to the first number of words need `min_texts` texts; lines over the second are passages and need two.
+SHORT, PASSAGE = 10, 50
+
+
+def texts_needed(words: Column, min_texts: int) -> Column:
+    """In how many different texts a line of so many words has to occur to count as recurring."""
+    least = min(2, min_texts)
+    share = F.least(F.lit(1.0), F.greatest(F.lit(0.0), (PASSAGE + 1 - words) / (PASSAGE + 1 - SHORT)))
+    return F.ceil(least + (min_texts - least) * share)
 
 
 def leaves(line: bytes, leading: int, least_words: int) -> list[int]:
@@ -44,10 +57,12 @@ def leaves(line: bytes, leading: int, least_words: int) -> list[int]:
 
 
 def drop_templates(docs: DataFrame, min_texts: int = 10, leading: int = 2, least_words: int = 6, text: str = "text") -> DataFrame:
-    """`docs` without the lines whose template occurs in at least `min_texts` different texts.
+    """`docs` without the lines whose template occurs in at least `min_texts` different texts, or fewer for
+    lines of over 10 words, down to two for lines of over 50.
 
     All columns stay; `text` loses the lines, and two columns say what happened: n_lines, and n_dropped.
-    Copies of one text count once, so a text that occurs often keeps its own lines. Lines under
+    One occurrence stays of lines of over 50 words and of lines in fewer than `min_texts` texts, that in the
+    text with the smallest hash. Copies of one text count once, so a text that occurs often keeps its own lines. Lines under
     `least_words` words are too common to be templates and stay. Null texts stay null, with no lines.
     Columns of `docs` named n_lines or n_dropped are replaced.
     """
@@ -60,16 +75,21 @@ def drop_templates(docs: DataFrame, min_texts: int = 10, leading: int = 2, least
                 batch, rows = whole.slice(at, 500), []
                 for key, body in zip(batch.column("key").to_pylist(), batch.column("body")):
                     for number, line in enumerate(encoded(body.as_py()).split(b"\n")):
-                        rows += [(leaf, key, number) for leaf in leaves(line, leading, least_words)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ((), (), ()))],
-                                                 names=["leaf", "key", "line"])
+                        if found := leaves(line, leading, least_words):
+                            words = len(line.split())
+                            rows += [(leaf, key, number, words) for leaf in found]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 4)],
+                                                 names=["leaf", "key", "line", "words"])
 
     body = docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("body")).where("body IS NOT NULL")
-    reached = scratch.table(body.mapInArrow(read, "leaf long, key long, line long"), "leaves")
-    recurring = (reached.select("leaf", "key").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
-                 .where(F.col("n") >= min_texts).select("leaf"))
+    reached = scratch.table(body.mapInArrow(read, "leaf long, key long, line long, words long"), "leaves")
+    recurring = (reached.groupBy("leaf", "key").agg(F.min("line").alias("line"), F.first("words").alias("words"))
+                 .groupBy("leaf").agg(F.count("*").alias("n"), F.first("words").alias("words"), F.min(F.struct("key", "line")).alias("first"))
+                 .where(F.col("n") >= texts_needed(F.col("words"), min_texts))
+                 .select("leaf", F.when((F.col("words") > PASSAGE) | (F.col("n") < min_texts), F.col("first")).alias("stays")))
     key, lines, gone = (unused(docs, name) for name in ("text_key", "lines", "gone"))
-    drops = scratch.table(reached.join(recurring, "leaf").groupBy(F.col("key").alias(key))
+    drops = scratch.table(reached.join(recurring, "leaf")
+                          .where(~F.struct("key", "line").eqNullSafe(F.col("stays"))).groupBy(F.col("key").alias(key))
                           .agg(F.collect_set(F.col("line").cast("int")).alias(gone)), "drops")
     scratch.drop("leaves")
     # The drops grow with the documents: both sides are always dealt out by text.

@@ -130,3 +130,11 @@ def test_recurring_templates_are_dropped(spark):
     found = {r.doc_id: r for r in templates.drop_templates(docs, min_texts=10).collect()}
     assert all(found[i].text == f"{words(i, 12)}\nshort line" and found[i].n_dropped == 1 for i in range(12))
     assert found[50].text == words(99, 12) and found[90].text is None and found[91].text == ""
+
+
+def test_one_occurrence_of_copied_passages_stays(spark):
+    passage, sentence = words(1000, 60), words(1001, 12)
+    rows = [(i, f"{words(i, 12)}\n{passage}\n{sentence}", "s", "x") for i in range(3)]
+    found = templates.drop_templates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sum(passage in r.text for r in found) == 1 and all(sentence in r.text for r in found)
+    assert sorted(r.n_dropped for r in found) == [0, 1, 1]
