@@ -39,14 +39,21 @@ def texts_needed(words: Column, min_texts: int) -> Column:
 
 
 def leaves(line: bytes, leading: int, least_words: int) -> list[int]:
-    """The leaves of the template tree that a line reaches; none for short lines."""
+    """The leaves of the template tree that a line reaches; none for empty lines.
+
+    Lines under `least_words` words have one leaf, that of their exact words with numbers as fields. Numbers
+    alone are no template and stay as they are.
+    """
     from xxhash import xxh3_64_intdigest
 
     words = line.split()
-    if len(words) < least_words:
+    if not words:
         return []
     if _DIGIT.search(line):
-        words = [FIELD if _DIGIT.search(word) else word for word in words]
+        general = [FIELD if _DIGIT.search(word) else word for word in words]
+        words = general if len(words) >= least_words or any(word != FIELD for word in general) else words
+    if len(words) < least_words:
+        return [xxh3_64_intdigest(b"%d " % len(words) + b" ".join(words)) - (1 << 63)]
     head, rest = words[:leading], words[leading:]
     found = []
     for left_out in range(3):
@@ -63,7 +70,7 @@ def drop_templates(docs: DataFrame, min_texts: int = 10, leading: int = 2, least
     All columns stay; `text` loses the lines, and two columns say what happened: n_lines, and n_dropped.
     One occurrence stays of lines of over 50 words and of lines in fewer than `min_texts` texts, that in the
     text with the smallest hash. Copies of one text count once, so a text that occurs often keeps its own lines. Lines under
-    `least_words` words are too common to be templates and stay. Null texts stay null, with no lines.
+    `least_words` words have no fields but numbers. Null texts stay null, with no lines.
     Columns of `docs` named n_lines or n_dropped are replaced.
     """
     scratch = Scratch(docs.sparkSession, "templates")

@@ -128,7 +128,7 @@ def test_recurring_templates_are_dropped(spark):
     rows += [(50 + i, words(99, 12), "s", "x") for i in range(20)] + [(90, None, None, None), (91, "", None, None)]
     docs = spark.createDataFrame(rows, DOCS).withColumnRenamed("size", "n_lines")
     found = {r.doc_id: r for r in templates.drop_templates(docs, min_texts=10).collect()}
-    assert all(found[i].text == f"{words(i, 12)}\nshort line" and found[i].n_dropped == 1 for i in range(12))
+    assert all(found[i].text == words(i, 12) and found[i].n_dropped == 2 for i in range(12))
     assert found[50].text == words(99, 12) and found[90].text is None and found[91].text == ""
 
 
@@ -138,3 +138,9 @@ def test_one_occurrence_of_copied_passages_stays(spark):
     found = templates.drop_templates(spark.createDataFrame(rows, DOCS)).collect()
     assert sum(passage in r.text for r in found) == 1 and all(sentence in r.text for r in found)
     assert sorted(r.n_dropped for r in found) == [0, 1, 1]
+
+
+def test_short_lines_are_counted_by_their_words(spark):
+    rows = [(i, f"{words(i, 12)}\nLicensed under CC {i}.0\n{100 + i}\nAll {words(i, 1)} reserved.", "s", "x") for i in range(12)]
+    found = templates.drop_templates(spark.createDataFrame(rows, DOCS)).collect()
+    assert all(r.text.split("\n")[1:] == [str(100 + r.doc_id), f"All {words(r.doc_id, 1)} reserved."] for r in found)
