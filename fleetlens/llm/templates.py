@@ -5,6 +5,10 @@ leading words, then by the words that do not vary. Words with digits are variabl
 Other fields are found by leaving out every third word, in three ways: lines that differ only in words
 left out meet in the same leaf. A leaf that lines of many different texts reach is a recurring template.
 
+Fields at any other places, side by side or in front, are found by counts. Lines of equal length that share
+a stretch of words with many texts stand in one node. A word that far fewer lines of the node have at its
+place than the line's other words is a field; the other words name the leaf.
+
 The longer a line, the less likely it recurs by chance, so long lines need fewer texts: two are enough for
 a passage of over 50 words. What only a few texts share, and any such passage, is content that was copied
 and not a template of a site, so one occurrence stays.
@@ -63,6 +67,52 @@ def leaves(line: bytes, leading: int, least_words: int) -> list[int]:
     return found
 
 
+def stretches(words: list[bytes]) -> list[int]:
+    """Hashes of up to five stretches of two words or more that make up a line, with places and line length."""
+    from xxhash import xxh3_64_intdigest
+
+    n, parts = len(words), min(5, len(words) // 2)
+    cuts = [n * k // parts for k in range(parts + 1)]
+    return [xxh3_64_intdigest(b"%d %d " % (n, a) + b" ".join(words[a:b])) - (1 << 63) for a, b in zip(cuts, cuts[1:])]
+
+
+def counted_leaves(body: DataFrame, min_texts: int, least_words: int, scratch: Scratch) -> DataFrame:
+    """Leaves (leaf, key, line, words) of the lines in `body` (key, body) whose fields are found by counts."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh32_intdigest
+
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch, rows = whole.slice(at, 500), []
+                for key, text in zip(batch.column("key").to_pylist(), batch.column("body")):
+                    for number, line in enumerate(encoded(text.as_py()).split(b"\n")):
+                        words = line.split()
+                        if max(4, least_words) <= len(words) <= PASSAGE:
+                            if _DIGIT.search(line):
+                                words = [FIELD if _DIGIT.search(word) else word for word in words]
+                            rows.append((key, number, stretches(words), [xxh32_intdigest(w) - (1 << 31) for w in words]))
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 4, kinds)],
+                                                 names=["key", "line", "parts", "ids"])
+
+    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+    lines = scratch.table(body.mapInArrow(read, "key long, line long, parts array<long>, ids array<int>")
+                          .groupBy("key", "line").agg(F.first("parts").alias("parts"), F.first("ids").alias("ids")), "lines")
+    parts = lines.select("key", "line", F.explode("parts").alias("part"))
+    common = parts.groupBy("part").agg(F.count("*").alias("n")).where(F.col("n") >= min_texts)
+    nodes = parts.join(common, "part").groupBy("key", "line").agg(F.max(F.struct("n", "part")).alias("node"))
+    placed = scratch.table(lines.join(nodes, ["key", "line"]).select(
+        "key", "line", F.col("node.part").alias("node"), F.posexplode("ids").alias("at", "id")), "placed-words")
+    counts = placed.groupBy("node", "at", "id").agg(F.count("*").alias("n"))
+    rows = placed.join(counts, ["node", "at", "id"]).groupBy("key", "line").agg(
+        F.array_sort(F.collect_list(F.struct("at", "id", "n"))).alias("row"))
+    usual = F.get(F.array_sort("row.n"), F.floor(F.size("row") / 2).cast("int"))
+    fixed = F.filter("row", lambda word: 2 * word["n"] > F.col("usual"))
+    return rows.withColumn("usual", usual).select(
+        F.xxhash64(F.size("row"), F.transform(fixed, lambda word: F.struct(word["at"], word["id"]))).alias("leaf"), "key", "line",
+        F.size("row").cast("long").alias("words"))
+
+
 def drop_templates(docs: DataFrame, min_texts: int = 10, leading: int = 2, least_words: int = 6, text: str = "text") -> DataFrame:
     """`docs` without the lines whose template occurs in at least `min_texts` different texts, or fewer for
     lines of over 10 words, down to two for lines of over 50.
@@ -89,7 +139,10 @@ def drop_templates(docs: DataFrame, min_texts: int = 10, leading: int = 2, least
                                                  names=["leaf", "key", "line", "words"])
 
     body = docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("body")).where("body IS NOT NULL")
-    reached = scratch.table(body.mapInArrow(read, "leaf long, key long, line long, words long"), "leaves")
+    counted = counted_leaves(body, min_texts, least_words, scratch)
+    reached = scratch.table(body.mapInArrow(read, "leaf long, key long, line long, words long").unionAll(counted), "leaves")
+    for name in ("lines", "placed-words"):
+        scratch.drop(name)
     recurring = (reached.groupBy("leaf", "key").agg(F.min("line").alias("line"), F.first("words").alias("words"))
                  .groupBy("leaf").agg(F.count("*").alias("n"), F.first("words").alias("words"), F.min(F.struct("key", "line")).alias("first"))
                  .where(F.col("n") >= texts_needed(F.col("words"), min_texts))

@@ -144,3 +144,11 @@ def test_short_lines_are_counted_by_their_words(spark):
     rows = [(i, f"{words(i, 12)}\nLicensed under CC {i}.0\n{100 + i}\nAll {words(i, 1)} reserved.", "s", "x") for i in range(12)]
     found = templates.drop_templates(spark.createDataFrame(rows, DOCS)).collect()
     assert all(r.text.split("\n")[1:] == [str(100 + r.doc_id), f"All {words(r.doc_id, 1)} reserved."] for r in found)
+
+
+def test_fields_without_digits_are_found_anywhere(spark):
+    # Names made up for the test: two side by side, and one in front.
+    rows = [(i, f"{words(i, 12)}\nThis story was written by {words(i % 7, 1)} {words(50 + i % 5, 1)} for our readers\n"
+                f"{words(i, 1)} {words(90 + i, 1)} has sent this report to the editors", "s", "x") for i in range(30)]
+    found = templates.drop_templates(spark.createDataFrame(rows, DOCS)).collect()
+    assert all(r.text == words(r.doc_id, 12) and r.n_dropped == 2 for r in found)
