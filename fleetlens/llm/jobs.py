@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_workspace
-from . import compression, contamination, mixing, near_duplicates, pages, preference, sharding, templates, tokens
+from . import (compression, contamination, impact_search, mixing, near_duplicates, pages, preference, sharding, templates,
+               tokens)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +82,8 @@ def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without lines that follow a template of many documents."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return templates.drop_templates(docs)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors, by inner product in whole numbers, of every fiftieth embedding."""
+    return impact_search.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
