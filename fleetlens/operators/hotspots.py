@@ -128,17 +128,21 @@ def squared_distance(centre: tuple[float, float], lat: Column | None = None, lon
 
 
 def nearest(centres: Centres, lat: Column | None = None, lon: Column | None = None) -> Column:
-    """Struct (d2, rank) of the nearest centre: squared distance and 1-based rank, ties to the lower rank."""
+    """Struct (d2, rank) of the nearest centre: squared distance and 1-based rank, ties to the lower rank;
+    null without centres."""
     options = [F.struct(squared_distance(c, lat, lon).alias("d2"), F.lit(i).alias("rank"))
                for i, c in enumerate(centres, start=1)]
+    if not options:
+        return F.lit(None).cast("struct<d2: double, rank: int>")
     return options[0] if len(options) == 1 else F.least(*options)
 
 
 def assign(points: DataFrame, centres: Centres) -> DataFrame:
-    """Points with centre_rank, centre_latitude, centre_longitude and distance_deg of the nearest centre."""
+    """Points with centre_rank, centre_latitude, centre_longitude and distance_deg of the nearest centre (null
+    without centres)."""
     near = nearest(centres)
-    lat_of = F.element_at(F.array(*[F.lit(c[0]) for c in centres]), near["rank"])
-    lon_of = F.element_at(F.array(*[F.lit(c[1]) for c in centres]), near["rank"])
+    lat_of = F.element_at(F.array(*[F.lit(c[0]) for c in centres]).cast("array<double>"), near["rank"])
+    lon_of = F.element_at(F.array(*[F.lit(c[1]) for c in centres]).cast("array<double>"), near["rank"])
     return points.select("*", near["rank"].alias("centre_rank"), lat_of.alias("centre_latitude"),
                          lon_of.alias("centre_longitude"), F.sqrt(near["d2"]).alias("distance_deg"))
 

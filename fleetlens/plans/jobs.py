@@ -22,7 +22,7 @@ from ..session import materialize, new_workspace
 from ..sources.locations import scan_locations
 from ..sources.sinks import append_new, write_table
 from ..sources.tables import (ARCHIVE, ENVELOPES, LOCATION_LINES, read_archive, read_envelopes,
-                              read_location_lines, table_path)
+                              read_location_lines, read_or_empty, table_path)
 
 
 def _env(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -534,6 +534,6 @@ def telemetry_backfill_merge(spark: SparkSession, data_dir: str, table_path: str
     path = table_path or new_workspace(spark, "telemetry_merge") + "/telemetry"
     existing, version = latest_version(spark, path)
     merged = backfill_merge(_landed(spark, data_dir), _archive(spark, data_dir), existing)
-    merged.withColumn("version", F.lit(version + 1)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path)
-    return spark.read.parquet(path).where(F.col("version") == version + 1).drop("version")
+    merged = merged.withColumn("version", F.lit(version + 1))
+    write_table(merged, path, ["version"])
+    return read_or_empty(spark, path, merged.schema).where(F.col("version") == version + 1).drop("version")

@@ -45,6 +45,10 @@ ARCHIVE_SCHEMA = T.StructType([
     T.StructField("state", T.StringType()),
 ])
 
+#: A decoded envelope, as the ingest stream lands it.
+TELEMETRY_SCHEMA = ("topic string, partition int, seq long, ingest_ts timestamp, device_ts timestamp, key_vin string, "
+                    "vin string, fleet string, latitude double, longitude double, state string")
+
 #: Columns of a decoded envelope (one row per message).
 DECODED_COLUMNS = ["topic", "partition", "seq", "ingest_ts", "device_ts", "key_vin", "vin", "fleet",
                    "latitude", "longitude", "state"]

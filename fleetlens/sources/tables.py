@@ -6,7 +6,9 @@ parquet scan prunes columns and receives pushed-down filters.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..schema import ARCHIVE_SCHEMA, ENVELOPE_SCHEMA
 
@@ -35,7 +37,6 @@ def read_location_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line_no BIGINT, line STRING").parquet(path)
 
 
-
 def read_location_file(spark: SparkSession, path: str) -> DataFrame:
     """A raw comma-separated location text file as (line_no, line) rows with 1-based line numbers.
 
@@ -47,10 +48,20 @@ def read_location_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(numbered, "line_no BIGINT, line STRING")
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The parquet table at `path`, or no rows of that schema while nothing has been written there."""
+    nothing = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(path).select(*nothing.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return nothing
+
+
 def latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     """The newest version of a table kept as `version=<n>` partitions, and its number (-1, None when
     the table does not exist yet)."""
-    from pyspark.errors import AnalysisException
     from pyspark.sql import functions as F
 
     try:

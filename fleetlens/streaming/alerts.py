@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.envelopes import heartbeats
-from .runner import DEFAULT_TIMEOUT_SECONDS, run, with_trigger
+from .runner import DEFAULT_TIMEOUT_SECONDS, run
 
 
 def lost_alerts(envelope_stream: DataFrame, timeout_seconds: int = 90, delay_seconds: int = 2) -> DataFrame:
@@ -34,4 +34,4 @@ def start_alerts(envelope_stream: DataFrame, output_path: str, checkpoint: str,
     """Append each alert once, when its session closes, to a parquet file sink."""
     writer = (lost_alerts(envelope_stream, timeout_seconds, delay_seconds).writeStream.format("parquet")
               .outputMode("append").option("path", output_path).option("checkpointLocation", checkpoint))
-    return run(with_trigger(writer, trigger).start(), run_seconds)
+    return run(writer, trigger, run_seconds)

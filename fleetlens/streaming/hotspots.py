@@ -8,15 +8,15 @@ centre as a plain expression, appending to a parquet file sink.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import hotspots
 from ..operators.envelopes import decode_envelopes, valid_positions
 from ..operators.hotspot_groups import best_hotspots_per_group
-from ..sources.sinks import log_hotspots
-from .runner import DEFAULT_TIMEOUT_SECONDS, run, with_trigger
+from ..sources.sinks import log_hotspots, write_table
+from ..sources.tables import read_or_empty
+from .runner import DEFAULT_TIMEOUT_SECONDS, batch_key, run
 
 
 def start_hotspots(envelope_stream: DataFrame, report_path: str, checkpoint: str,
@@ -25,25 +25,20 @@ def start_hotspots(envelope_stream: DataFrame, report_path: str, checkpoint: str
     positions = valid_positions(decode_envelopes(envelope_stream, dedupe=False))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        best = best_hotspots_per_group(batch.withColumn("batch_id", F.lit(batch_id)), "batch_id")
+        best = best_hotspots_per_group(batch.withColumn("batch_id", F.lit(batch_key(batch, batch_id))), "batch_id")
         if best.isEmpty():
             return
         log_hotspots(best.collect())
-        (best.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(report_path))
+        write_table(best, report_path, ["batch_id"])
 
     writer = positions.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return run(with_trigger(writer, trigger).start(), timeout_seconds)
+    return run(writer, trigger, timeout_seconds)
 
 
 def read_reports(spark, path: str) -> DataFrame:
     """The reports that `start_hotspots` wrote; no rows if no batch had two distinct positions."""
-    schema = "k int, silhouette double, centre_rank int, latitude double, longitude double, points long, batch_id int"
-    try:
-        reports = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        reports = spark.createDataFrame([], schema)
-    return reports.select("batch_id", *REPORT_COLUMNS)
+    schema = "k int, silhouette double, centre_rank int, latitude double, longitude double, points long, batch_id string"
+    return read_or_empty(spark, path, schema).select("batch_id", *REPORT_COLUMNS)
 
 
 REPORT_COLUMNS = ["k", "silhouette", "centre_rank", "latitude", "longitude", "points"]
@@ -87,4 +82,4 @@ def start_scoring(envelope_stream: DataFrame, model_path: str, output_path: str,
     centres = load_model(envelope_stream.sparkSession, model_path)
     writer = (scored_positions(envelope_stream, centres).writeStream.format("parquet").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint))
-    return run(with_trigger(writer, trigger).start(), timeout_seconds)
+    return run(writer, trigger, timeout_seconds)

@@ -3,21 +3,24 @@
 Every micro-batch is reduced to one row per vehicle (the greatest by device_ts, seq, partition) and
 merged into the latest-state table: the new version is the greater row per vehicle of the previous
 version and the batch, so an older report arriving late never overwrites a newer one. Versions are
-written under their batch id; a batch replayed after a restart rebuilds its own version from the
-version before it, so replays change nothing.
+numbered on from the newest one and remember the micro-batch they were made for. A batch replayed after
+a restart rebuilds its own version from the one before it, so replays change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.activity import latest_state
 from ..operators.envelopes import decode_envelopes
-from .runner import DEFAULT_TIMEOUT_SECONDS, run, with_trigger
+from ..sources.sinks import write_table
+from ..sources.tables import read_or_empty
+from .runner import DEFAULT_TIMEOUT_SECONDS, batch_key, run
 
 STATE_COLUMNS = ["vin", "fleet", "device_ts", "seq", "partition", "state", "latitude", "longitude"]
+STATE_SCHEMA = ("vin string, fleet string, device_ts timestamp, seq long, partition int, state string, latitude double, "
+                "longitude double")
 ORDER = ["device_ts", "seq", "partition"]
 
 
@@ -32,22 +35,14 @@ def state_updates(envelope_stream: DataFrame) -> DataFrame:
             .select(*STATE_COLUMNS))
 
 
-def merge_latest(previous: DataFrame | None, updates: DataFrame) -> DataFrame:
+def merge_latest(previous: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per vin: the greater of its previous row and its updates by (device_ts, seq, partition)."""
-    rows = updates if previous is None else previous.select(*STATE_COLUMNS).unionByName(updates)
+    rows = previous.select(*STATE_COLUMNS).unionByName(updates)
     return latest_state(rows, ORDER).select(*STATE_COLUMNS)
 
 
-def _previous_version(spark, table_path: str, batch_id: int) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(table_path)
-    except AnalysisException:
-        return None
-    older = versions.where(F.col("version") < batch_id)
-    last = older.agg(F.max("version")).first()[0]
-    if last is None:
-        return None
-    return older.where(F.col("version") == last).drop("version")
+def _versions(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_or_empty(spark, table_path, f"{STATE_SCHEMA}, batch string, version int")
 
 
 def _remove_version(spark, table_path: str, version: int) -> None:
@@ -71,21 +66,23 @@ def start_latest_state(envelope_stream: DataFrame, table_path: str, checkpoint:
     keep = max(2, keep_versions)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = merge_latest(_previous_version(spark, table_path, batch_id), batch)
-        (merged.withColumn("version", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(table_path))
-        written.add(batch_id)
-        for old in sorted(v for v in written if v <= batch_id - keep):
+        spark, key = batch.sparkSession, batch_key(batch, batch_id)
+        versions = _versions(spark, table_path)
+        newest = versions.groupBy("version").agg(F.any_value("batch").alias("batch")).orderBy(F.desc("version")).first()
+        last = -1 if newest is None else newest["version"] - (newest["batch"] == key)
+        merged = merge_latest(versions.where(F.col("version") == last), batch)
+        write_table(merged.withColumns({"batch": F.lit(key), "version": F.lit(last + 1)}), table_path, ["version"])
+        written.add(last + 1)
+        for old in sorted(v for v in written if v <= last + 1 - keep):
             _remove_version(spark, table_path, old)
             written.discard(old)
 
     writer = updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return run(with_trigger(writer, trigger).start(), timeout_seconds)
+    return run(writer, trigger, timeout_seconds)
 
 
-def read_latest_state(spark, table_path: str) -> DataFrame:
-    """The current version of the latest-state table."""
-    versions = spark.read.parquet(table_path)
+def read_latest_state(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current version of the latest-state table; no rows if there is none yet."""
+    versions = _versions(spark, table_path)
     newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+    return versions.where(F.col("version") == newest).select(*STATE_COLUMNS)

@@ -106,3 +106,13 @@ def test_only_one_complete_object_is_decoded(spark):
              '{"vin":"A"},"c":{"d":1}': False, '{"vin":"A"': False, '[1]': False, '1': False, '': False, '{"vin":"A"} x': False}
     df = spark.createDataFrame([(text,) for text in cases], "text string")
     assert {r[0]: r[1] for r in df.select("text", is_json_object("text")).collect()} == cases
+
+
+def test_only_strict_json_is_an_object(spark):
+    from fleetlens.functions.wire import is_json_object
+
+    # Made-up payloads: the first five are JSON objects.
+    texts = ['{"vin":"x"}', '{"vin":"it\'s"}', '{\n\t"a": {"b": [1, "c"]}\r\n}\n', "{}", '{"a":"\\t"}',
+             "{'vin':'x'}", '{"vin":\'x\'}', '{"a":"b\tc"}', '{"a":"b\nc"}', '{"a":{"b":"\x01"}}', '{"a":1}{"b":2}', '{"a":1},"c":{"d":2}', "[1]", "{", ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    assert [r.ok for r in df.select("i", is_json_object("text").alias("ok")).orderBy("i").collect()] == [True] * 5 + [False] * 10
