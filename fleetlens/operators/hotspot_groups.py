@@ -1,10 +1,11 @@
 """Hotspots of many groups at once: one k-means sweep per interval, hour, fleet or micro-batch.
 
-Every group is fitted in the same way, whatever its size. A sample of its positions only chooses the
-starting centres. In each round all positions of all unfinished fits find their nearest centre; blocks of
-a group are summed in separate tasks and Spark adds the sums up, so one large group spreads over the
-cluster and thousands of small ones share it. k is capped at the distinct positions, centres are ranked by
-(latitude, longitude), and the silhouette uses squared distances in closed form.
+A sample of each group's positions is fitted first. Where it holds all of them, that fit is the group's. In
+other groups it gives the starting centres, and in each further round all positions of all unfinished fits
+find their nearest centre; blocks of a group are summed in separate tasks and Spark adds the sums up, so one
+large group spreads over the cluster and thousands of small ones share it. k is capped at the distinct
+positions, centres are ranked by (latitude, longitude), and the silhouette uses squared distances in closed
+form.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Positions of a group that choose its starting centres.
 START_SAMPLE = 1000
 
+#: Rounds of k-means on the sample of a group that has more positions; the other rounds use all of them.
+START_ROUNDS = 10
+
 #: Positions of one group that a task takes at a time.
 BLOCK_POSITIONS = 20_000
 
@@ -61,7 +65,8 @@ def _kmeans(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.RandomState, ma
     return c
 
 
-def _partial_sums(x: np.ndarray, w: np.ndarray, fit: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _partial_sums(x: np.ndarray, w: np.ndarray, fit: dict[str, np.ndarray],
+                  spread: np.ndarray | None = None) -> dict[str, np.ndarray]:
     """Per centre of one fit: reports, and sums and squared sums of the offsets of its positions."""
     c = np.column_stack([fit["latitude"], fit["longitude"]])
     label = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
@@ -70,8 +75,10 @@ def _partial_sums(x: np.ndarray, w: np.ndarray, fit: dict[str, np.ndarray]) -> d
     def total(values: np.ndarray) -> np.ndarray:
         return np.bincount(label, weights=w * values, minlength=len(c))
 
-    return {"n": total(np.ones(len(x))), "d_lat": total(off[:, 0]), "d_lon": total(off[:, 1]),
-            "q": total((off ** 2).sum(axis=1))}
+    q = total((off ** 2).sum(axis=1))
+    if spread is not None:
+        q += np.bincount(label, weights=spread, minlength=len(c))
+    return {"n": total(np.ones(len(x))), "d_lat": total(off[:, 0]), "d_lon": total(off[:, 1]), "q": q}
 
 
 def _silhouette_sums(x: np.ndarray, w: np.ndarray, fit: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -94,6 +101,37 @@ def _silhouette_sums(x: np.ndarray, w: np.ndarray, fit: dict[str, np.ndarray]) -
     return {"s": np.bincount(label, weights=w * score, minlength=len(c))}
 
 
+def fit_group(x: np.ndarray, w: np.ndarray, ks: Sequence[int] = K_RANGE, spread: np.ndarray | None = None,
+              draws: int = 1) -> list[tuple[int, float, int, float, float, int]]:
+    """Best-silhouette k-means of one group held in memory: (k, silhouette, centre_rank, latitude, longitude,
+    reports) per centre; nothing for fewer than two positions.
+
+    A position stands for `w` reports, whose squared distances from it add up to `spread`. Of `draws` starts
+    for every k the one with the least sum of squared distances counts.
+    """
+    best = None
+    for k in (k for k in ks if k <= len(x)):
+        random, tried = np.random.RandomState(SEED), []
+        for _ in range(draws):
+            c = _kmeans(x, w, k, random, MAX_ITER, TOLERANCE)
+            c = c[np.lexsort((c[:, 1], c[:, 0]))]
+            fit = {"latitude": c[:, 0], "longitude": c[:, 1]}
+            sums = _partial_sums(x, w, fit, spread)
+            tried.append((sums["q"].sum(), len(tried), fit, sums))
+        _, _, fit, sums = min(tried, key=lambda t: t[:2])
+        some = np.maximum(sums["n"], 1)
+        d_lat, d_lon = sums["d_lat"] / some, sums["d_lon"] / some
+        fit |= {"n": sums["n"], "m_lat": fit["latitude"] + d_lat, "m_lon": fit["longitude"] + d_lon,
+                "var": np.maximum(sums["q"] / some - d_lat ** 2 - d_lon ** 2, 0)}
+        score = _silhouette_sums(x, w, fit)["s"].sum() / w.sum()
+        if best is None or score > best[1]:
+            best = k, score, fit
+    if best is None:
+        return []
+    k, score, fit = best
+    return [(k, score, i, lat, lon, round(n)) for i, (lat, lon, n) in enumerate(zip(fit["latitude"], fit["longitude"], fit["n"]), 1)]
+
+
 def _over_blocks(blocks: DataFrame, fits: DataFrame, group: str, sums: Callable, names: Sequence[str]) -> DataFrame:
     """Add the columns `names`, which `sums` computes per block of positions and centre, to `fits`."""
     columns = [c for c in fits.columns if c != "_blocks"]
@@ -122,31 +160,36 @@ def _slots(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _in_blocks(points: DataFrame, group: str, weight: str | None) -> DataFrame:
+def in_blocks(points: DataFrame, group: str, weight: str | None) -> DataFrame:
     """Distinct positions per group with `w`, their reports, spread over blocks of a bounded size."""
     mass = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
     positions = materialize(points.groupBy(group, "latitude", "longitude").agg(mass.alias("w")))
     sizes = positions.groupBy(F.col(group).alias("_g")).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_POSITIONS)).cast("int").alias("_blocks"))
+        F.count(F.lit(1)).alias("_positions"), F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_POSITIONS)).cast("int").alias("_blocks"))
     return (positions.join(sizes, F.col(group).eqNullSafe(F.col("_g"))).drop("_g")
             .withColumn("_block", F.pmod(F.xxhash64("latitude", "longitude"), F.col("_blocks")).cast("int"))
             .repartition(_slots(points), group, "_block"))
 
 
-def _starting_centres(blocks: DataFrame, group: str, ks: Sequence[int]) -> DataFrame:
-    """Centres of every k per group, fitted to a sample of its positions that their hashes choose."""
+def _sample_fits(blocks: DataFrame, group: str, ks: Sequence[int]) -> DataFrame:
+    """Fits to a sample of each group's positions, chosen by their hashes: the best one, with silhouette and
+    points, where the sample holds the whole group, else starting centres for every k."""
     kind = blocks.schema[group].dataType.simpleString()
     by_hash = Window.partitionBy(group).orderBy(F.xxhash64("latitude", "longitude"), "latitude", "longitude")
     sample = blocks.withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= START_SAMPLE)
+    names = [group, "_blocks", "k", "silhouette", "centre_rank", "latitude", "longitude", "points"]
 
-    def start(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         x, w = pdf[["latitude", "longitude"]].to_numpy(), pdf["w"].to_numpy(dtype="float64")
-        fits = [(k, _kmeans(x, w, k, np.random.RandomState(SEED), MAX_ITER, TOLERANCE)) for k in ks if k <= len(x)]
-        rows = [(pdf[group].iloc[0], pdf["_blocks"].iloc[0], k, i, *c) for k, centres in fits for i, c in enumerate(centres, 1)]
-        return pd.DataFrame(rows, columns=[group, "_blocks", "k", "centre_rank", "latitude", "longitude"])
+        if len(x) == pdf["_positions"].iloc[0]:
+            rows = fit_group(x, w, ks)
+        else:
+            fits = [(k, _kmeans(x, w, k, np.random.RandomState(SEED), START_ROUNDS, TOLERANCE)) for k in ks if k <= len(x)]
+            rows = [(k, None, i, *c, None) for k, centres in fits for i, c in enumerate(centres, 1)]
+        return pd.DataFrame([(pdf[group].iloc[0], pdf["_blocks"].iloc[0], *row) for row in rows], columns=names)
 
     return sample.repartition(_slots(blocks), group).groupBy(group).applyInPandas(
-        start, f"`{group}` {kind}, _blocks int, k int, centre_rank int, latitude double, longitude double")
+        fit, f"`{group}` {kind}, _blocks int, k int, silhouette double, centre_rank int, latitude double, longitude double, points long")
 
 
 def best_hotspots_per_group(points: DataFrame, group: str, ks: Sequence[int] = K_RANGE,
@@ -159,17 +202,22 @@ def best_hotspots_per_group(points: DataFrame, group: str, ks: Sequence[int] = K
     shift = [F.when(F.col("n") > 0, F.col(d) / F.col("n")).otherwise(F.lit(0.0)) for d in ("d_lat", "d_lon")]
     centre = [group, "_blocks", "k", "centre_rank", "latitude", "longitude"]
     fit = Window.partitionBy(group, "k")
-    blocks = _in_blocks(points, group, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = in_blocks(points, group, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    report = [group, "k", "silhouette", "centre_rank", "latitude", "longitude", "points"]
     try:
-        moving, finished = materialize(_starting_centres(blocks, group, ks)), None
-        for _ in range(MAX_ITER):
+        fits = materialize(_sample_fits(blocks, group, ks))
+        whole, moving = fits.where(F.col("silhouette").isNotNull()).select(*report), fits.where(F.col("silhouette").isNull()).select(*centre)
+        if moving.isEmpty():
+            return whole
+        finished = moving.limit(0)
+        for _ in range(MAX_ITER - START_ROUNDS):
             moved = _over_blocks(blocks, moving, group, _partial_sums, sums).select(
                 group, "_blocks", "k", "centre_rank", (F.col("latitude") + shift[0]).alias("latitude"),
                 (F.col("longitude") + shift[1]).alias("longitude"),
                 F.max(F.hypot(*shift)).over(fit).alias("_shift"))
             moved = materialize(moved)
             settled = moved.where(F.col("_shift") <= TOLERANCE).select(*centre)
-            finished = settled if finished is None else finished.unionByName(settled)
+            finished = finished.unionByName(settled)
             moving = moved.where(F.col("_shift") > TOLERANCE).select(*centre)
             if moving.isEmpty():
                 break
@@ -185,8 +233,8 @@ def best_hotspots_per_group(points: DataFrame, group: str, ks: Sequence[int] = K
         blocks.unpersist()
     scored = scored.withColumn("silhouette", F.sum("s").over(fit) / F.sum("n").over(fit))
     best = F.max(F.struct("silhouette", -F.col("k"))).over(Window.partitionBy(group))
-    return scored.withColumn("_best", -best["col2"]).where(F.col("k") == F.col("_best")).select(
-        group, "k", "silhouette", "centre_rank", "latitude", "longitude", F.round("n").cast("long").alias("points"))
+    chosen = scored.withColumn("_best", -best["col2"]).where(F.col("k") == F.col("_best"))
+    return whole.unionByName(chosen.withColumn("points", F.round("n").cast("long")).select(*report))
 
 
 def hotspot_drift(hourly: DataFrame, hour_col: str = "hour") -> DataFrame:

@@ -478,11 +478,29 @@ def hotspots_per_interval(spark: SparkSession, data_dir: str, output_path: str |
     report = best_hotspots_per_group(points, "interval_start").withColumn(
         "interval_hour", floor_to("interval_start", 3600))
     path = output_path or new_workspace(spark, "hotspots_per_interval") + "/report"
-    write_table(report, path, partition_by=["interval_hour", "interval_start"])
+    # One file per interval, and enough tasks to write them side by side.
+    tasks = spark.sparkContext.defaultParallelism
+    write_table(report.repartition(tasks, "interval_start"), path, partition_by=["interval_hour", "interval_start"])
     return spark.read.schema(report.schema).parquet(path).select(
         "interval_start", "k", "silhouette", "centre_rank", "latitude", "longitude", "points")
 
 
+def hotspot_rollup(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
+    """Best-silhouette hotspots of every hour and day, from stored summaries of 20-second intervals.
+
+    The summaries at `summary_path` are kept by hour. A rerun replaces the hours it covers; all stored hours
+    take part in the result.
+    """
+    from ..functions.timecols import floor_to
+    from ..operators.hotspot_summaries import hotspots_of_periods, summarize_intervals
+
+    points = _positions(spark, data_dir).withColumn("interval_start", floor_to("ingest_ts", 20))
+    summaries = summarize_intervals(points, "interval_start").withColumn("interval_hour", floor_to("interval_start", 3600))
+    path = summary_path or new_workspace(spark, "hotspot_rollup") + "/summaries"
+    write_table(summaries.repartition("interval_hour"), path, partition_by=["interval_hour"])
+    return hotspots_of_periods(read_or_empty(spark, path, summaries.schema), "interval_start")
+
+
 def hotspot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly best hotspots and, for each centre, the nearest centre of the hour before."""
     from ..functions.timecols import floor_to
