@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.geo import EARTH_RADIUS_M, finite_position, grid_cell
+from ..functions.geo import finite_position, grid_cell
 from ..functions.timecols import MICROS_PER_SECOND, bucket, seconds_between
 from ..sources.locations import usable_locations
 from . import hotspots
 from .activity import connection_outages, once_per_seq
+from .location_index import LocationIndex
 
 # Ship this module's task-side helpers by value, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,9 +26,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: are reduced per report, which stays exact.
 LOCATION_SLICE = 50_000
 
-#: Reports compared against a slice at once inside a task (bounds the distance matrix in memory).
-_ROWS_PER_STEP = 256
-
 
 def grid_cell_density(rows: DataFrame) -> DataFrame:
     """Reports and distinct vehicles per 0.01-degree cell."""
@@ -46,30 +44,14 @@ def top_cells(density: DataFrame, top: int = 10) -> DataFrame:
                        "cell_lat", "cell_lon", "reports", "vehicles")
 
 
-def _haversine_np(lat1, lon1, lat2, lon2):
-    p1, p2 = np.radians(lat1), np.radians(lat2)
-    dp = p2 - p1
-    dl = np.radians(lon2) - np.radians(lon1)
-    h = np.sin(dp / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dl / 2) ** 2
-    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(h))
-
-
 _SNAP_TYPE = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("distance_m", T.DoubleType())])
 
 
-def _snap_udf(bc):
+def _snap_udf(index: LocationIndex):
     @F.pandas_udf(_SNAP_TYPE)
     def snap(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
-        ids, llat, llon = bc.value
-        la, lo = lat.to_numpy(dtype="float64"), lon.to_numpy(dtype="float64")
-        best_id = np.empty(len(la), dtype="int64")
-        best_d = np.empty(len(la), dtype="float64")
-        for i in range(0, len(la), _ROWS_PER_STEP):
-            d = _haversine_np(la[i:i + _ROWS_PER_STEP, None], lo[i:i + _ROWS_PER_STEP, None], llat[None, :], llon[None, :])
-            j = np.argmin(d, axis=1)
-            best_id[i:i + _ROWS_PER_STEP] = ids[j]
-            best_d[i:i + _ROWS_PER_STEP] = d[np.arange(len(j)), j]
-        return pd.DataFrame({"line_no": best_id, "distance_m": best_d})
+        ids, metres = index.nearest(lat.to_numpy(dtype="float64"), lon.to_numpy(dtype="float64"))
+        return pd.DataFrame({"line_no": ids, "distance_m": metres})
     return snap
 
 
@@ -77,7 +59,7 @@ def snap_to_locations(points: DataFrame, scanned_locations: DataFrame) -> DataFr
     """`points` (with finite latitude/longitude) plus line_no and distance_m of the nearest usable
     location by haversine distance, ties to the smaller line_no.
 
-    The location list is checked for size and shipped to tasks in slices of `LOCATION_SLICE`; with
+    The location list is checked for size and shipped to tasks as grids of at most `LOCATION_SLICE`; with
     several slices each report keeps the best over all of them.
     """
     locs = usable_locations(scanned_locations).select("line_no", "latitude", "longitude")
@@ -85,7 +67,6 @@ def snap_to_locations(points: DataFrame, scanned_locations: DataFrame) -> DataFr
     if total == 0:
         return points.limit(0).select("*", F.lit(None).cast("long").alias("line_no"),
                                       F.lit(None).cast("double").alias("distance_m"))
-    spark = points.sparkSession
     n_slices = -(-total // LOCATION_SLICE)
     if n_slices == 1:
         slices = [locs.orderBy("line_no").collect()]
@@ -97,11 +78,10 @@ def snap_to_locations(points: DataFrame, scanned_locations: DataFrame) -> DataFr
     for rows in slices:
         if not rows:
             continue
-        arrays = (np.array([r["line_no"] for r in rows], dtype="int64"),
-                  np.array([r["latitude"] for r in rows], dtype="float64"),
-                  np.array([r["longitude"] for r in rows], dtype="float64"))
-        bc = spark.sparkContext.broadcast(arrays)
-        results.append(points.withColumn("_snap", _snap_udf(bc)("latitude", "longitude")))
+        index = LocationIndex(np.array([r["line_no"] for r in rows], dtype="int64"),
+                              np.array([r["latitude"] for r in rows], dtype="float64"),
+                              np.array([r["longitude"] for r in rows], dtype="float64"))
+        results.append(points.withColumn("_snap", _snap_udf(index)("latitude", "longitude")))
     if len(results) == 1:
         snapped = results[0]
     else:
