@@ -45,7 +45,7 @@ def _pieces(reports: DataFrame, order: list[str]) -> DataFrame:
     kept = [c for c in ("fleet", "latitude", "longitude") if c in reports.columns]
     pieces = reports.groupBy(*_PIECE).agg(
         F.min(F.struct(*order, *kept)).alias("run"), F.first("state").alias("state"),
-        F.count(F.lit(1)).alias("records"),
+        F.count(F.lit(1)).alias("records"), F.max("device_ts").alias("last_ts"),
         F.coalesce(F.sum(F.when(F.col("_here").isNotNull(), _metres("_before", "_here"))), F.lit(0)).alias("distance_m"),
         F.min("_here").alias("_first"), F.max("_here").alias("_end"))
     return pieces.withColumn("_next", F.lead("run").over(Window.partitionBy("vin", "_blk").orderBy("_piece")))
@@ -69,8 +69,8 @@ def _joined_edges(pieces: DataFrame) -> DataFrame:
 
 
 def runs(rows: DataFrame, order: list[str] | None = None, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
-    """One row per run: vin, run (its first report), state, start_ts, end_ts, end_run (the report that
-    ends it: the first of the next run; null while open), records, distance_m.
+    """One row per run: vin, run (its first report), state, start_ts, last_ts (of its last report), end_ts,
+    end_run (the report that ends it: the first of the next run; null while open), records, distance_m.
 
     `rows` hold vin, state, latitude, longitude and the `order` columns (default device_ts, seq), a total
     order within a vehicle that starts with device_ts; vin, state and device_ts are not null. The report
@@ -79,14 +79,14 @@ def runs(rows: DataFrame, order: list[str] | None = None, block_seconds: int = B
     """
     order = order or ["device_ts", "seq"]
     pieces = _pieces(_reports_in_pieces(rows, order, block_seconds), order)
-    columns = ["vin", "run", "state", F.col("_next").alias("end_run"), "records", "distance_m"]
+    columns = ["vin", "run", "state", "last_ts", F.col("_next").alias("end_run"), "records", "distance_m"]
     across = F.coalesce(_metres("_before", "_first"), F.lit(0))
     joined = _joined_edges(pieces).groupBy("vin", "_run").agg(
         F.min("run").alias("run"), F.first("state").alias("state"),
-        F.max_by("_next", F.struct("_blk", "_piece")).alias("_next"),
+        F.max_by("_next", F.struct("_blk", "_piece")).alias("_next"), F.max("last_ts").alias("last_ts"),
         F.sum("records").alias("records"), F.sum(F.col("distance_m") + across).alias("distance_m"))
     found = pieces.where(_is_inner()).select(*columns).unionByName(joined.select(*columns))
-    return found.select("vin", "run", "state", F.col("run.device_ts").alias("start_ts"),
+    return found.select("vin", "run", "state", F.col("run.device_ts").alias("start_ts"), "last_ts",
                         F.col("end_run.device_ts").alias("end_ts"), "end_run", "records", "distance_m")
 
 

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import finite_position
+from ..functions.timecols import utc_date
 from ..functions.wire import encode_record
-from ..operators import activity, envelopes, hotspots, liveness, repair, spatial, stats, unit_health, validation
+from ..operators import (activity, connection_gaps, envelopes, hotspots, liveness, repair, spatial, stats, unit_health,
+                         validation, vehicle_summaries)
 from ..operators.runs import speed_outliers
 from ..session import materialize, new_workspace
 from ..sources.locations import scan_locations
@@ -346,6 +348,13 @@ def trip_speed_outliers(spark: SparkSession, data_dir: str, max_kmh: float = 200
     return speed_outliers(_reports(spark, data_dir, ("latitude", "longitude")), max_kmh)
 
 
+def trip_connection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip: connection outages within it, their seconds, and the uncertainty of its end."""
+    archive = _archive(spark, data_dir)
+    latest = archive.where(F.col("vin").isNotNull()).agg(F.max("device_ts")).scalar()
+    return connection_gaps.trip_connection_gaps(activity.runs(_reports(spark, data_dir)), activity.connection_outages(archive), latest)
+
+
 def archive_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Archived rows failing validation with their first failing reason, written to a quarantine
     table and read back."""
@@ -538,6 +547,23 @@ def hotspot_model_train(spark: SparkSession, data_dir: str, model_path: str | No
     return summary
 
 
+def active_vehicles_rollup(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
+    """Estimated distinct vehicles per hour, day and month, per fleet and in all, from stored summaries.
+
+    The summaries at `summary_path` are kept by day. New telemetry is merged into them, and telemetry that is
+    read again changes nothing.
+    """
+    path = summary_path or new_workspace(spark, "active_vehicles_rollup") + "/summaries"
+    merged = telemetry_backfill_merge(spark, data_dir)
+    new = vehicle_summaries.summarize_vehicles(merged).withColumn("day", utc_date("hour"))
+    stored = read_or_empty(spark, path, new.schema)
+    days = materialize(new)
+    known = stored.join(days.select("day").distinct(), "day", "left_semi")
+    both = vehicle_summaries.merge_summaries(days.unionByName(known)).withColumn("day", utc_date("hour"))
+    write_table(materialize(both), path, partition_by=["day"])
+    return vehicle_summaries.vehicles_per_period(read_or_empty(spark, path, new.schema))
+
+
 def telemetry_backfill_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert the archive and landed stream telemetry into the telemetry table at `table_path`, one
     row per (vin, device_ts), and return the table's new version.
