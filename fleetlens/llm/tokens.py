@@ -49,25 +49,25 @@ class Encoder:
 
     Byte-level BPE vocabularies split a text before they look up tokens: before a space with a word behind
     it, around a line break, and between a letter or digit and a full stop or comma. A text cut at such
-    places has the tokens of its pieces. Other tokenizers, and texts with longer runs of white space,
-    whose parting depends on what follows, are encoded whole.
+    places has the tokens of its pieces. Other tokenizers, texts that hold a special token's string, which is
+    encoded as that token, and texts with longer runs of white space, whose parting depends on what follows, are
+    encoded whole.
     """
 
     def __init__(self, path: str, max_pieces: int = 700_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         vocabulary = self.tokenizer.get_vocab()
-        self.bits = max(1, max(vocabulary.values()).bit_length())
         self.max_pieces = max_pieces
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
         split = config.get("pre_tokenizer") or {}
         self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
                          and not config.get("normalizer") and all(t["special"] for t in config.get("added_tokens", [])))
+        self.special = [t["content"] for t in config.get("added_tokens", [])]
         # A byte-level vocabulary writes every byte as one character.
-        self.widths = np.zeros(1 << self.bits, np.int64)
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.widths[i] = len(token)
         self._forget()
@@ -104,10 +104,10 @@ class Encoder:
 
     def _cut(self, text: str) -> list[str]:
         """The text in pieces whose tokens do not depend on each other."""
-        if not self.by_piece or "\0" in text:
+        if not self.by_piece or "\0" in text or any(token in text for token in self.special):
             return [text]
         kinds = text.encode("utf-8", "replace").translate(_KINDS)
-        if b"  " in kinds or b" n" in kinds or b" t" in kinds or b"nnn" in kinds or b"t" in kinds or kinds[-1:] in b" n":
+        if b"  " in kinds or b" n" in kinds or b" t" in kinds or b"nnn" in kinds or b"nn " in kinds or b"t" in kinds or kinds[-1:] in b" n":
             return [text]
         others = set() if text.isascii() else {c for c in set(text) if c > "\x7f"}
         if any(map(str.isspace, others)):
@@ -136,17 +136,23 @@ class Encoder:
         return ids, np.diff(after[ends], prepend=0)
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system: a path without one means the same to Arrow as to Spark then."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
-    """File system and path in it for a URI or a local path."""
-    return fs.FileSystem.from_uri(uri) if ":/" in uri else (fs.LocalFileSystem(), uri)
+    """File system and path in it for a qualified path."""
+    return (fs.LocalFileSystem(), "/" + uri[5:].lstrip("/")) if uri.startswith("file:") else fs.FileSystem.from_uri(uri)
 
 
-def _save(folder: str, name: str, doc_ids: list, sizes: np.ndarray, ids: np.ndarray, bits: int) -> str:
+def _save(folder: str, name: str, doc_ids: list, sizes: np.ndarray, ids: np.ndarray) -> str:
     """Write one token file and return its path."""
-    matrix, buffer = WaveletMatrix.build(ids.astype(np.uint16) if bits <= 16 else ids, bits), io.BytesIO()
+    buffer = io.BytesIO()
     np.savez(buffer, doc_ids=np.array([0 if i is None else i for i in doc_ids], np.int64),
-             known=np.array([i is not None for i in doc_ids], bool), starts=np.cumsum(sizes) - sizes, length=len(ids),
-             zeros=matrix.zeros, planes=matrix.planes, ones=matrix.ones)
+             known=np.array([i is not None for i in doc_ids], bool), starts=np.cumsum(sizes) - sizes,
+             **WaveletMatrix.build(ids).arrays())
     store, root = _store(folder)
     store.create_dir(root, recursive=True)
     with store.open_output_stream(f"{root}/{name}") as out:
@@ -164,6 +170,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, file_tokens:
     n_docs, n_tokens, also kept as Parquet under `folder`/files. A task that is repeated writes files of
     new names, and only those of the finished attempt are in the list.
     """
+    folder = _qualified(docs.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, attempt, files = _encoder(tokenizer), TaskContext.get().partitionId(), uuid.uuid4().hex[:8], 0
         doc_ids, sizes, parts, tokens = [], [], [], 0
@@ -171,7 +179,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, file_tokens:
         def close() -> pa.RecordBatch:
             name = f"{part:06d}-{files:05d}-{attempt}.npz"
             counts = np.concatenate(sizes)
-            path = _save(folder, name, doc_ids, counts, np.concatenate(parts), encoder.bits)
+            path = _save(folder, name, doc_ids, counts, np.concatenate(parts))
             return pa.RecordBatch.from_pydict({"part": [part], "file_no": [files], "path": [path], "n_docs": [len(doc_ids)],
                                                "n_tokens": [int(counts.sum())]})
 
@@ -223,7 +231,7 @@ def load_file(path: str) -> tuple[list, np.ndarray, WaveletMatrix]:
     with store.open_input_file(name) as file:
         arrays = np.load(io.BytesIO(file.read()))
     ids = [int(i) if known else None for i, known in zip(arrays["doc_ids"], arrays["known"])]
-    return ids, arrays["starts"], WaveletMatrix(arrays["length"], arrays["zeros"], arrays["planes"], arrays["ones"])
+    return ids, arrays["starts"], WaveletMatrix(*[arrays[name] for name in WaveletMatrix.FIELDS])
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
