@@ -9,8 +9,9 @@ Fields at any other places, side by side or in front, are found by counts. Lines
 a stretch of words with many texts stand in one node. A word that far fewer lines of the node have at its
 place than the line's other words is a field; the other words name the leaf.
 
-The longer a line, the less likely it recurs by chance, so long lines need fewer texts: two are enough for
-a passage of over 50 words. What only a few texts share, and any such passage, is content that was copied
+In a large corpus ordinary sentences recur too, so the number of texts that a template needs grows with the
+corpus. The longer a line, the less likely it recurs by chance, so long lines need fewer texts: two are enough
+for a passage of over 50 words. Lines of code recur as a matter of course and are left alone. What only a few texts share, and any such passage, is content that was copied
 and not a template of a site, so one occurrence stays.
 
 Leaves are counted with partial sums, so a line that a third of all documents share costs no task more
@@ -35,11 +36,23 @@ FIELD = b"<*>"
 SHORT, PASSAGE = 10, 50
 
 
+#: How a line of code begins or ends.
+_CODE = re.compile(rb"[ \t]|.*[:;{}()\[\],=\\][ \t\r]*\Z", re.S)
+
+
+def is_code(line: bytes) -> bool:
+    """Whether a line of at most 50 words looks like code: indented, or ending with a sign that code lines end with."""
+    return _CODE.match(line) is not None and len(line.split()) <= PASSAGE
+
+
 def texts_needed(words: Column, min_texts: int) -> Column:
-    """In how many different texts a line of so many words has to occur to count as recurring."""
+    """In how many different texts a line of so many words has to occur to count as recurring.
+
+    From lines of 10 words to passages the number falls by the same factor with each word.
+    """
     least = min(2, min_texts)
     share = F.least(F.lit(1.0), F.greatest(F.lit(0.0), (PASSAGE + 1 - words) / (PASSAGE + 1 - SHORT)))
-    return F.ceil(least + (min_texts - least) * share)
+    return F.ceil(least * F.pow(F.lit(min_texts / least), share) - 1e-9)
 
 
 def leaves(line: bytes, leading: int, least_words: int) -> list[int]:
@@ -88,7 +101,7 @@ def counted_leaves(body: DataFrame, min_texts: int, least_words: int, scratch: S
                 for key, text in zip(batch.column("key").to_pylist(), batch.column("body")):
                     for number, line in enumerate(encoded(text.as_py()).split(b"\n")):
                         words = line.split()
-                        if max(4, least_words) <= len(words) <= PASSAGE:
+                        if max(4, least_words) <= len(words) <= PASSAGE and not is_code(line):
                             if _DIGIT.search(line):
                                 words = [FIELD if _DIGIT.search(word) else word for word in words]
                             rows.append((key, number, stretches(words), [xxh32_intdigest(w) - (1 << 31) for w in words]))
@@ -113,14 +126,15 @@ def counted_leaves(body: DataFrame, min_texts: int, least_words: int, scratch: S
         F.size("row").cast("long").alias("words"))
 
 
-def drop_templates(docs: DataFrame, min_texts: int = 10, leading: int = 2, least_words: int = 6, text: str = "text") -> DataFrame:
-    """`docs` without the lines whose template occurs in at least `min_texts` different texts, or fewer for
-    lines of over 10 words, down to two for lines of over 50.
+def drop_templates(docs: DataFrame, min_texts: int = 10, leading: int = 2, least_words: int = 6, text: str = "text",
+                   min_share: float = 0.002) -> DataFrame:
+    """`docs` without the lines whose template occurs in at least `min_texts` different texts and in `min_share`
+    of all different texts, or in fewer for lines of over 10 words, down to two for lines of over 50.
 
     All columns stay; `text` loses the lines, and two columns say what happened: n_lines, and n_dropped.
     One occurrence stays of lines of over 50 words and of lines in fewer than `min_texts` texts, that in the
     text with the smallest hash. Copies of one text count once, so a text that occurs often keeps its own lines. Lines under
-    `least_words` words have no fields but numbers. Null texts stay null, with no lines.
+    `least_words` words have no fields but numbers. Lines that look like code stay. Null texts stay null, with no lines.
     Columns of `docs` named n_lines or n_dropped are replaced.
     """
     scratch = Scratch(docs.sparkSession, "templates")
@@ -132,13 +146,15 @@ def drop_templates(docs: DataFrame, min_texts: int = 10, leading: int = 2, least
                 batch, rows = whole.slice(at, 500), []
                 for key, body in zip(batch.column("key").to_pylist(), batch.column("body")):
                     for number, line in enumerate(encoded(body.as_py()).split(b"\n")):
-                        if found := leaves(line, leading, least_words):
+                        if not is_code(line) and (found := leaves(line, leading, least_words)):
                             words = len(line.split())
                             rows += [(leaf, key, number, words) for leaf in found]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 4)],
                                                  names=["leaf", "key", "line", "words"])
 
     body = docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("body")).where("body IS NOT NULL")
+    texts = body.agg(F.approx_count_distinct("key", 0.02)).first()[0]
+    min_texts = max(min_texts, round(min_share * texts))
     counted = counted_leaves(body, min_texts, least_words, scratch)
     reached = scratch.table(body.mapInArrow(read, "leaf long, key long, line long, words long").unionAll(counted), "leaves")
     for name in ("lines", "placed-words"):

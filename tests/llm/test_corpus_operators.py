@@ -152,3 +152,16 @@ def test_fields_without_digits_are_found_anywhere(spark):
                 f"{words(i, 1)} {words(90 + i, 1)} has sent this report to the editors", "s", "x") for i in range(30)]
     found = templates.drop_templates(spark.createDataFrame(rows, DOCS)).collect()
     assert all(r.text == words(r.doc_id, 12) and r.n_dropped == 2 for r in found)
+
+
+@pytest.mark.parametrize("size", [12, 12000])
+def test_code_and_common_sentences_stay(spark, size):
+    # Made up: similar small functions, a sentence that one text in a thousand holds, and a notice in one of fifty.
+    code = lambda i: f"def get_{i}(self):\n    if self.x{i}:\n        return None\n    else:\n        return self.x{i}"
+    rows = [(i, code(i), "s", "x") for i in range(12)]
+    rows += [(100 + i, f"{words(i, 12)}\n" + ("Thank you very much." if i % 1000 == 3 else "") + ("Copyright by Acme Press." if i % 50 == 7 else ""), "s", "x")
+             for i in range(size)]
+    found = {r.doc_id: r.text for r in templates.drop_templates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(found[i] == code(i) for i in range(12))
+    assert all(found[doc_id] == text for doc_id, text, _, _ in rows if "Thank" in text)
+    assert size == 12 or not any("Copyright" in text for text in found.values())
