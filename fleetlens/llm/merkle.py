@@ -173,7 +173,9 @@ def add_witnesses(leaves: DataFrame) -> DataFrame:
     """
     scratch = Scratch(leaves.sparkSession, "merkle")
     named = leaves.withColumnsRenamed({c: f"kept_{c}" for c in leaves.columns if c != "digest"})
-    nodes = _numbered(named.withColumn("tree", F.col("kept_source")), "tree", ["kept_doc_id"], scratch, "leaves")
+    # Written first: sorting reads its input twice, and the digests are made from whole texts.
+    named = scratch.table(named.withColumn("tree", F.col("kept_source")), "digests")
+    nodes = _numbered(named, "tree", ["kept_doc_id"], scratch, "leaves")
     documents = _climb(nodes, scratch, "documents")
     subroots = documents[-1].select(F.lit(0).alias("tree"), F.col("tree").alias("source"), "digest")
     sources = _climb(_numbered(subroots, "tree", ["source"], scratch, "subroots"), scratch, "sources")
