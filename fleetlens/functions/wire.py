@@ -30,19 +30,23 @@ def utf8_text(c: str | Column) -> Column:
     return col_(c).cast("string")
 
 
+#: A JSON string: in double quotes, control characters only as escapes.
+PROPER_STRING = r'''"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"'''
+
+
 def is_json_object(text: str | Column) -> Column:
     """True when the text is exactly one JSON object (surrounding white space allowed).
 
     The JSON reader stops after the first complete value. Put between two fields of a larger object, the
     text must therefore leave exactly those fields, whatever follows its first value. The reader also takes
-    names and strings in single quotes and control characters inside strings, which JSON does not have; texts
-    with such characters are read once more by its strict rules.
+    names and strings in single quotes and control characters inside strings, which JSON does not have. Texts
+    with such characters must have no quotes left once their proper strings are taken out.
     """
     text = col_(text)
-    inside = F.concat(F.lit('{"a":'), text, F.lit(',"b":0}'))
-    strict = F.from_json(inside, "b int, broken string", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"})
-    one = (F.json_object_keys(inside) == F.array(F.lit("a"), F.lit("b"))) & text.rlike(r"^\s*\{")
-    return F.coalesce(one & F.when(text.rlike(r"['\x00-\x1F]"), strict["broken"].isNull()).otherwise(F.lit(True)), F.lit(False))
+    keys = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))
+    one = (keys == F.array(F.lit("a"), F.lit("b"))) & text.rlike(r"^\s*\{")
+    strict = ~F.regexp_replace(text, PROPER_STRING, "").rlike("""['"]""")
+    return F.coalesce(one & F.when(text.rlike(r"['\x00-\x1F]"), strict).otherwise(F.lit(True)), F.lit(False))
 
 
 def parse_record(text: str | Column) -> Column:
