@@ -43,6 +43,6 @@ def rounded_metres(distance: Column) -> Column:
     return F.floor(distance + F.lit(0.5)).cast("long")
 
 
-def grid_cell(c: str | Column) -> Column:
-    """Index of the 0.01-degree cell holding a coordinate: floor(value * 100) in double arithmetic."""
-    return F.floor(col_(c) * F.lit(float(CELLS_PER_DEGREE))).cast("long")
+def grid_cell(c: str | Column, per_degree: int = CELLS_PER_DEGREE) -> Column:
+    """Index of the cell holding a coordinate: floor(value * per_degree) in double arithmetic."""
+    return F.floor(col_(c) * F.lit(float(per_degree))).cast("long")

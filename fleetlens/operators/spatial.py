@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -11,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.geo import finite_position, grid_cell
+from ..functions.geo import CELLS_PER_DEGREE, finite_position, grid_cell
 from ..functions.timecols import MICROS_PER_SECOND, bucket, seconds_between
+from ..session import materialize
 from ..sources.locations import usable_locations
 from . import hotspots
 from .activity import connection_outages, once_per_seq
@@ -118,8 +121,9 @@ def location_visits(snaps: DataFrame, archive: DataFrame, scanned_locations: Dat
                     F.coalesce("vehicles", F.lit(0).cast("long")).alias("vehicles")))
 
 
-def _cells(prefix: str, report: str) -> list[Column]:
-    return [grid_cell(f"{report}.latitude").alias(f"{prefix}_lat"), grid_cell(f"{report}.longitude").alias(f"{prefix}_lon")]
+def _cells(prefix: str, report: str, per_degree: int = CELLS_PER_DEGREE) -> list[Column]:
+    return [grid_cell(f"{report}.latitude", per_degree).alias(f"{prefix}_lat"),
+            grid_cell(f"{report}.longitude", per_degree).alias(f"{prefix}_lon")]
 
 
 def _located(report: str) -> Column:
@@ -138,6 +142,29 @@ def trip_od_matrix(trip_rows: DataFrame) -> DataFrame:
             .groupBy(*_cells("from", "origin"), *_cells("to", "destination")).agg(F.count(F.lit(1)).alias("trips")))
 
 
+def trips_anonymous_export(trip_rows: DataFrame, min_vehicles: int = 5, grids: Sequence[int] = (100, 10, 1)) -> DataFrame:
+    """Closed trips counted per hour, origin cell and destination cell, where no row shows fewer than
+    `min_vehicles` vehicles.
+
+    `grids` gives cells per degree, finest first. A group with enough vehicles is released; the trips of all
+    others are grouped again on the next coarser grid. What no grid releases is withheld.
+    """
+    hour_us = 3600 * MICROS_PER_SECOND
+    left = materialize(trip_rows.where(_located("origin") & _located("destination")).select(
+        F.timestamp_micros(bucket("start_ts", 3600) * F.lit(hour_us)).alias("hour"), "vin", F.struct("origin.latitude", "origin.longitude").alias("origin"),
+        F.struct("destination.latitude", "destination.longitude").alias("destination")))
+    released = []
+    for grid in grids:
+        places = _cells("from", "origin", grid) + _cells("to", "destination", grid)
+        keys = ["hour", "from_lat", "from_lon", "to_lat", "to_lon"]
+        placed = left.select("*", *places)
+        groups = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"), F.countDistinct("vin").alias("vehicles"))
+        groups = materialize(groups.where(F.col("vehicles") >= min_vehicles))
+        released.append(groups.select("hour", F.lit(grid).alias("cells_per_degree"), *keys[1:], "trips", "vehicles"))
+        left = placed.join(groups, keys, "left_anti").select(*left.columns)
+    return reduce(DataFrame.unionAll, released)
+
+
 def idle_time_per_cell(idle_rows: DataFrame) -> DataFrame:
     """Closed idle periods and total idle seconds per cell of the period's first report."""
     return (idle_rows.where(F.col("end_ts").isNotNull() & _located("origin")).groupBy(*_cells("cell", "origin"))

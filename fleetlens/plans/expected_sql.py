@@ -425,6 +425,54 @@ SELECT cell_lat, cell_lon, count(*) AS reports, count(*) FILTER (WHERE coalesce(
 FROM l WHERE placed GROUP BY ALL
 """
 
+SHARED_OUTAGES_500M_60S = f"""
+WITH RECURSIVE seen AS (
+  SELECT DISTINCT seq, vin, device_ts, latitude, longitude FROM telemetry_archive WHERE vin IS NOT NULL AND device_ts IS NOT NULL
+),
+l AS (
+  SELECT *, coalesce(lead(device_ts) OVER (PARTITION BY vin ORDER BY device_ts, seq), (SELECT max(device_ts) FROM seen)) AS nxt
+  FROM seen
+),
+r AS (SELECT row_number() OVER () AS id, vin, epoch_us(device_ts) AS t, epoch_us(nxt) - epoch_us(device_ts) > 90000000 AS lost,
+             device_ts AT TIME ZONE 'UTC' AS began, latitude AS lat, longitude AS lon
+      FROM l WHERE isfinite(latitude) AND isfinite(longitude)),
+near AS MATERIALIZED (
+  SELECT a.id AS a, b.id AS b, b.vin, b.lost FROM (FROM r WHERE lost) a JOIN r b ON b.t BETWEEN a.t - 60000000 AND a.t + 60000000
+  WHERE {_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 500
+),
+core AS MATERIALIZED (
+  SELECT a AS id FROM near GROUP BY a
+  HAVING count(DISTINCT vin) FILTER (WHERE lost) >= 3 AND 2 * count(DISTINCT vin) FILTER (WHERE lost) >= count(DISTINCT vin)
+),
+reach AS (
+  SELECT id, id AS root FROM core
+  UNION SELECT near.b, reach.root FROM reach JOIN near ON near.a = reach.id JOIN core ON core.id = near.b
+),
+groups AS (SELECT id, min(root) AS root FROM reach GROUP BY id),
+members AS (SELECT DISTINCT root, b AS id FROM groups JOIN near ON a = groups.id WHERE near.lost),
+firsts AS (SELECT root, min({{'began': began, 'vin': vin}}) AS f FROM groups JOIN r USING (id) GROUP BY root)
+SELECT f.began, f.vin AS first_vin, count(*) AS outages, count(DISTINCT vin) AS vehicles, avg(lat) AS latitude, avg(lon) AS longitude
+FROM members JOIN r USING (id) JOIN firsts USING (root) GROUP BY root, f
+"""
+
+TRIPS_ANONYMOUS_EXPORT_5 = _RUNS + """,
+pos AS (SELECT DISTINCT seq, latitude, longitude FROM telemetry_archive WHERE isfinite(latitude) AND isfinite(longitude)),
+t AS (
+  SELECT date_trunc('hour', start_ts) AT TIME ZONE 'UTC' AS hour, vin, o.latitude AS a, o.longitude AS b, d.latitude AS c, d.longitude AS d
+  FROM ends JOIN pos o ON o.seq = start_seq JOIN pos d ON d.seq = end_seq WHERE state = 'booked' AND end_ts IS NOT NULL
+),
+cells AS (
+  SELECT hour, vin, [[CAST(floor(v * g) AS BIGINT) FOR v IN [a, b, c, d]] FOR g IN [100, 10, 1]] AS place FROM t
+),
+n AS (SELECT *, len(list_distinct(list(vin) OVER (PARTITION BY hour, place[1]))) >= 5 AS fine FROM cells),
+m AS (SELECT *, NOT fine AND len(list_distinct(list(vin) OVER (PARTITION BY hour, fine, place[2]))) >= 5 AS middle FROM n),
+levels AS (SELECT hour, vin, CASE WHEN fine THEN 100 WHEN middle THEN 10 ELSE 1 END AS grid,
+                  CASE WHEN fine THEN place[1] WHEN middle THEN place[2] ELSE place[3] END AS place FROM m)
+SELECT hour, grid AS cells_per_degree, place[1] AS from_lat, place[2] AS from_lon, place[3] AS to_lat, place[4] AS to_lon,
+       count(*) AS trips, count(DISTINCT vin) AS vehicles
+FROM levels GROUP BY ALL HAVING count(DISTINCT vin) >= 5
+"""
+
 #: Job name -> SQL stating its result.
 BY_JOB = {
     "heartbeats": HEARTBEATS,
@@ -463,6 +511,8 @@ BY_JOB = {
     "supply_demand_hourly": SUPPLY_DEMAND_HOURLY,
     "trip_speed_outliers": TRIP_SPEED_OUTLIERS_200,
     "connection_dead_zones": CONNECTION_DEAD_ZONES_90S,
+    "shared_outages": SHARED_OUTAGES_500M_60S,
+    "trips_anonymous_export": TRIPS_ANONYMOUS_EXPORT_5,
 }
 
 

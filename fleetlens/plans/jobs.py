@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.geo import finite_position
 from ..functions.timecols import utc_date
 from ..functions.wire import encode_record
-from ..operators import (activity, connection_gaps, envelopes, hotspots, liveness, repair, spatial, stats, unit_health,
-                         validation, vehicle_summaries)
+from ..operators import (activity, connection_gaps, envelopes, hotspots, liveness, outage_clusters, repair, spatial, stats,
+                         unit_health, validation, vehicle_summaries)
 from ..operators.runs import speed_outliers
 from ..session import materialize, new_workspace
 from ..sources.locations import scan_locations
@@ -413,6 +413,16 @@ def connection_dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.connection_dead_zones(_archive(spark, data_dir))
 
 
+def shared_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages that at least three nearby vehicles had within a minute, with place, time and vehicles."""
+    return outage_clusters.shared_outages(_archive(spark, data_dir))
+
+
+def trips_anonymous_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per hour, origin and destination, on grids so coarse that every row covers five vehicles."""
+    return spatial.trips_anonymous_export(_trips(spark, data_dir))
+
+
 # --- hotspots ---------------------------------------------------------------------------------------
 
 def _positions(spark, data_dir):
