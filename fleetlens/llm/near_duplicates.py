@@ -136,9 +136,9 @@ def _prints(docs: DataFrame, width: int, layout: Signatures) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, buckets array<long>, face binary, shingles binary")
 
 
-#: Share of bins in which signatures must agree for a full comparison; nearly four standard deviations
+#: Share of bins in which signatures must agree for a full comparison; over seven standard deviations
 #: below 0.8.
-LIKELY = 0.65
+LIKELY = 0.5
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,15 +225,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, layout:
     included, link to nothing. Null ids are ignored in favour of others.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    prints = scratch.table(_prints(docs, width, layout), "prints")
-    links = _find_links(prints, percent, scratch)
-    ids = prints.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"))
-    groups = ids.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    prints = scratch.table(_prints(docs, width, layout).withColumn("row", F.monotonically_increasing_id()), "prints")
+    nodes = prints.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.min("row").alias("row"))
+    nodes = scratch.table(nodes, "nodes")
+    links = _find_links(prints, nodes, percent, scratch)
+    groups = nodes.select("node", "least_id").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = scratch.table(groups, "groups")
     heads = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
     members = scratch.table(groups.join(heads, "component").select("node", "component_id"), "members")
     rows = scratch.table(prints.select("doc_id", "n_shingles", "node"), "rows")
-    for name in ("prints", "groups"):
+    for name in ("prints", "nodes", "groups"):
         scratch.drop(name)
     rows = rows.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
     component = F.coalesce("component_id", "doc_id")
@@ -241,13 +242,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, layout:
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _find_links(prints: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Components (node, component) of the nodes that have links."""
-    buckets = prints.select("node", F.explode("buckets").alias("bucket"))
+def _find_links(prints: DataFrame, nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Components (node, component) of the nodes that have links.
+
+    `nodes` names one row of `prints` for each node, so that copies of a popular text meet in no task.
+    """
+    buckets = prints.join(nodes.select("row"), "row", "left_semi").select("node", F.explode("buckets").alias("bucket"))
+    buckets = scratch.table(buckets, "all-buckets")
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = scratch.table(buckets.join(shared.select("bucket"), "bucket").distinct(), "buckets")
-    cards = scratch.table(prints.select("node", "face", "shingles").join(members.select("node").distinct(), "node", "left_semi")
-                          .groupBy("node").agg(F.first("face").alias("face"), F.first("shingles").alias("shingles")), "cards")
+    members = scratch.table(buckets.join(shared.select("bucket"), "bucket"), "buckets")
+    scratch.drop("all-buckets")
+    rows = nodes.join(members.select("node").distinct(), "node", "left_semi").select("row")
+    cards = scratch.table(prints.join(rows, "row", "left_semi").select("node", "face", "shingles"), "cards")
     faces = lambda side: cards.select(F.col("node").alias(side), F.col("face").alias(f"f{side}"))
     sets = lambda side: cards.select(F.col("node").alias(side), F.col("shingles").alias(f"s{side}"))
 
