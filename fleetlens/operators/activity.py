@@ -191,20 +191,20 @@ def vehicle_timeline_minutely(rows: DataFrame, block_seconds: int = 86_400) -> D
     minute_us = 60 * MICROS_PER_SECOND
     per_minute = (rows.select("vin", bucket("device_ts", 60).alias("_m"), "device_ts", "seq", "state")
                   .groupBy("vin", "_m")
-                  .agg(F.max_by("state", F.struct("device_ts", "seq")).alias("_state"),
+                  .agg(F.max_by("state", F.struct("device_ts", "seq")).alias("state"),
                        F.count(F.lit(1)).alias("records")))
-    span = per_minute.groupBy("vin").agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
-    # Two-level fan-out (days, then minutes) keeps every generated array small for long spans.
-    days = span.select("vin", "_lo", "_hi",
-                       F.explode(F.sequence(F.floor(F.col("_lo") / 1440), F.floor(F.col("_hi") / 1440))).alias("_d"))
-    grid = days.select("vin", F.explode(F.sequence(F.greatest(F.col("_d") * 1440, F.col("_lo")),
-                                                    F.least(F.col("_d") * 1440 + 1439, F.col("_hi")))).alias("_m"))
-    per_minute = materialize(per_minute)
-    filled = grid.join(per_minute, ["vin", "_m"], "left").withColumn(
-        "_blk", F.floor(F.col("_m") * F.lit(60) / F.lit(block_seconds)).cast("long"))
-    carried = with_carried(filled, "vin", ["_m"], "_state", "_blk", "state")
-    return carried.select("vin", F.timestamp_micros(F.col("_m") * F.lit(minute_us)).alias("minute"),
-                          "state", F.coalesce("records", F.lit(0).cast("long")).alias("records"))
+    per_minute = materialize(per_minute.withColumn(
+        "_blk", F.floor(F.col("_m") * F.lit(60) / F.lit(block_seconds)).cast("long")))
+    # Each minute with reports holds until the vehicle's next one. Silent minutes are filled in last: no join
+    # or shuffle ever holds them.
+    held = with_neighbour(per_minute, "vin", ["_m"], ["_m"], "_blk", "next", "_next").withColumn(
+        "_last", F.coalesce(F.col("_next._m") - 1, F.col("_m")))
+    # Two-level fan-out (days, then minutes) keeps every generated array small for long silences.
+    days = held.withColumn("_d", F.explode(F.sequence(F.floor(F.col("_m") / 1440), F.floor(F.col("_last") / 1440))))
+    filled = days.withColumn("_t", F.explode(F.sequence(F.greatest(F.col("_d") * 1440, F.col("_m")),
+                                                        F.least(F.col("_d") * 1440 + 1439, F.col("_last")))))
+    return filled.select("vin", F.timestamp_micros(F.col("_t") * F.lit(minute_us)).alias("minute"), "state",
+                         F.when(F.col("_t") == F.col("_m"), F.col("records")).otherwise(F.lit(0).cast("long")).alias("records"))
 
 
 def fleet_utilization_hourly(rows: DataFrame) -> DataFrame:

@@ -49,3 +49,10 @@ def test_stream_side_decode_parses_once(spark, data_root):
     env = spark.read.parquet(f"{data_root}/sf0.001/vehicle_envelopes.parquet")
     plan = state_updates(env)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_silent_minutes_are_filled_in_after_every_join(spark, data_root):
+    """Joins that hold a row per minute look small to the planner, which then copies them to every task."""
+    plan = jobs.vehicle_timeline_minutely(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 2
+    assert plan.rindex("Generate explode") < plan.index("Join ")
