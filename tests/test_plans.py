@@ -56,3 +56,15 @@ def test_silent_minutes_are_filled_in_after_every_join(spark, data_root):
     plan = jobs.vehicle_timeline_minutely(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Generate explode") == 2
     assert plan.rindex("Generate explode") < plan.index("Join ")
+
+
+def test_sliding_windows_hold_no_row_per_vehicle_and_window(spark, data_root):
+    """Vehicles are told apart before they are spread over the windows that they count in."""
+    plan = jobs.alive_vehicles_sliding(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[:plan.index("Generate explode")]
+    assert above.count("Aggregate [") == 1 and "Aggregate [_s" in above
+
+
+def test_compaction_sorts_no_payloads(spark, data_root):
+    plan = _plan(jobs.envelope_compaction(spark, f"{data_root}/sf0.001"))
+    assert "SortAggregate" not in plan and "Sort [" not in plan
