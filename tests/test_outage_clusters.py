@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import numpy as np
+
+from fleetlens.operators import outage_clusters
 from fleetlens.operators.outage_clusters import shared_outages
 
 START = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
@@ -34,3 +37,23 @@ def test_one_failure_of_many_cars_is_one_row(spark):
 
 def test_no_reports_no_outages(spark):
     assert shared_outages(_archive(spark, [])).collect() == []
+
+
+def test_vehicles_near_a_point_are_counted_as_by_comparing_all_pairs():
+    rng = np.random.default_rng(5)
+    rows = np.column_stack([rng.integers(0, 600, 4000) * 1e6, *rng.uniform(0, 2000, (3, 4000))])
+    vehicle, points = np.sort(rng.integers(0, 700, 4000)), rows[::8]
+    apart = np.abs(points[:, None, :] - rows[None, :, :])
+    near = (apart[..., 0] <= 60e6) & ((apart[..., 1:] ** 2).sum(axis=2) <= 500 ** 2)
+    expected = [len(set(vehicle[row])) for row in near]
+    assert outage_clusters._vehicles_near(points, rows, vehicle, 500.0, 60.0).tolist() == expected
+
+
+def test_pairs_of_outages_and_reports_are_not_moved(spark):
+    """Rows are dealt to their cubes once; what is found there are counts."""
+    reports = _archive(spark, [(f"car{i}", i, 10.0, 5.0) for i in range(5)]).selectExpr("vin", "device_ts AS at", "latitude", "longitude")
+    outages = reports.where("vin < 'car4'").selectExpr("CAST(substring(vin, 4) AS long) AS id", "*")
+    crowds = outage_clusters._crowds(outages, reports, 500.0, 60.0, 3)
+    assert sorted(map(tuple, crowds.collect())) == [(i, 4, 5) for i in range(4)]
+    plan = crowds._jdf.queryExecution().sparkPlan().toString() + crowds._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
