@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import finite_position, haversine_m, rounded_metres
 from ..functions.timecols import bucket, millis_between
+from ..session import Scratch
 
 #: Default block width, in seconds of device time.
 BLOCK_SECONDS = 3600
@@ -68,7 +69,8 @@ def _joined_edges(pieces: DataFrame) -> DataFrame:
             .withColumn("_before", F.last("_end", ignorenulls=True).over(by_run.rowsBetween(Window.unboundedPreceding, -1))))
 
 
-def runs(rows: DataFrame, order: list[str] | None = None, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+def runs(rows: DataFrame, order: list[str] | None = None, block_seconds: int = BLOCK_SECONDS,
+         scratch: Scratch | None = None) -> DataFrame:
     """One row per run: vin, run (its first report), state, start_ts, last_ts (of its last report), end_ts,
     end_run (the report that ends it: the first of the next run; null while open), records, distance_m.
 
@@ -76,9 +78,14 @@ def runs(rows: DataFrame, order: list[str] | None = None, block_seconds: int = B
     order within a vehicle that starts with device_ts; vin, state and device_ts are not null. The report
     structs hold the order columns, position and, where `rows` have it, the fleet. distance_m sums the
     rounded steps between the run's consecutive reports with a finite position.
+
+    The pieces of runs are read twice. With `scratch` they are computed once and kept there, which pays where
+    `rows` are costly, such as decoded messages.
     """
     order = order or ["device_ts", "seq"]
     pieces = _pieces(_reports_in_pieces(rows, order, block_seconds), order)
+    if scratch:
+        pieces = scratch.table(pieces, "pieces")
     columns = ["vin", "run", "state", "last_ts", F.col("_next").alias("end_run"), "records", "distance_m"]
     across = F.coalesce(_metres("_before", "_first"), F.lit(0))
     joined = _joined_edges(pieces).groupBy("vin", "_run").agg(

@@ -20,7 +20,7 @@ from ..functions.wire import encode_record
 from ..operators import (activity, connection_gaps, envelopes, hotspots, liveness, outage_clusters, repair, spatial, stats,
                          unit_health, validation, vehicle_summaries)
 from ..operators.runs import speed_outliers
-from ..session import materialize, new_workspace
+from ..session import Scratch, materialize, new_workspace
 from ..sources.locations import scan_locations
 from ..sources.sinks import append_new, write_table
 from ..sources.tables import (ARCHIVE, ENVELOPES, LOCATION_LINES, read_archive, read_envelopes,
@@ -235,7 +235,7 @@ def live_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips recovered from landed live telemetry, ordered by (device_ts, partition, seq)."""
     rows = _landed(spark, data_dir).select("vin", "device_ts", "partition", "seq", "state", "latitude", "longitude")
     # Short blocks: one faulty unit may send a tenth of all messages.
-    t = activity.runs(rows, ["device_ts", "partition", "seq"], block_seconds=300)
+    t = activity.runs(rows, ["device_ts", "partition", "seq"], block_seconds=300, scratch=Scratch(spark, "live_trips"))
     return (t.where(F.col("state") == "booked")
             .select("vin", F.col("run.partition").alias("start_partition"), F.col("run.seq").alias("start_seq"),
                     "start_ts", "end_ts", "records", "distance_m"))

@@ -82,7 +82,10 @@ def test_live_trips(spark, folder, con):
                  first(seq ORDER BY device_ts, partition, seq) ss, min(device_ts) st, count(*) n FROM g GROUP BY ALL),
     e AS (SELECT r.*, lead(st) OVER (PARTITION BY vin ORDER BY run) et, coalesce(s.d, 0) d FROM r LEFT JOIN s USING (vin, run))
     SELECT vin, sp, ss, st, et, n, d FROM e WHERE state = 'booked'"""
-    check(jobs.live_trips(spark, folder).collect(), con, sql)
+    trips = jobs.live_trips(spark, folder)
+    check(trips.collect(), con, sql)
+    # Messages were decoded once, for the pieces of trips; joining those up does not decode them again.
+    assert trips.inputFiles() and not any("vehicle_envelopes" in f for f in trips.inputFiles())
 
 
 def test_backfill_merge(spark, folder, con):
