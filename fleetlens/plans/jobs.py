@@ -477,7 +477,9 @@ def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicles_per_hotspot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports and distinct vehicles nearest to each best hotspot centre."""
-    points = _positions(spark, data_dir)
+    # Read for the fits and again for the counts, so messages are decoded once.
+    points = Scratch(spark, "vehicles_per_hotspot").table(
+        _positions(spark, data_dir).select("key_vin", "latitude", "longitude"), "positions")
     best = hotspots.best_fit(points)
     return spatial.vehicles_per_centre(points, best)
 

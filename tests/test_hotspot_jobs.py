@@ -57,7 +57,10 @@ def test_model_train_and_stream_scoring(spark, data_root):
 
 def test_vehicles_per_hotspot(spark, data_root):
     d = f"{data_root}/sf0.001"
-    rows = jobs.vehicles_per_hotspot(spark, d).orderBy("centre_rank").collect()
+    found = jobs.vehicles_per_hotspot(spark, d)
+    # Counting reads the positions that the fits read, and does not decode the messages again.
+    assert found.inputFiles() and not any("vehicle_envelopes" in f for f in found.inputFiles())
+    rows = found.orderBy("centre_rank").collect()
     centres = [(r["latitude"], r["longitude"]) for r in rows]
     per = {}
     for p in jobs.valid_positions(spark, d).collect():
