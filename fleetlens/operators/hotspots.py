@@ -52,11 +52,17 @@ def distinct_points_at_least(points: DataFrame, n: int) -> int:
 
 def fit_kmeans(features: DataFrame, k: int, seed: int = SEED, max_iter: int = MAX_ITER,
                tol: float = TOLERANCE):
-    """MLlib k-means model fitted on an assembled `features` DataFrame (weighted when it has `w`)."""
+    """MLlib k-means model fitted on an assembled `features` DataFrame (weighted when it has `w`).
+
+    MLlib keeps its own copy of the points as vectors only when the frame it gets is not persisted itself.
+    Selecting from a persisted frame gives one that is not, so the rows are turned into vectors once and not
+    again in every iteration.
+    """
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features")
-    if WEIGHT in features.columns:
+    weight = [WEIGHT] if WEIGHT in features.columns else []
+    if weight:
         km = km.setWeightCol(WEIGHT)
-    return km.fit(features)
+    return km.fit(features.select("features", *weight))
 
 
 def ranked(centres: Iterable) -> Centres:
@@ -67,6 +73,9 @@ def ranked(centres: Iterable) -> Centres:
 #: jobs, so small inputs run on few partitions and large ones on many.
 POINTS_PER_PARTITION = 100_000
 
+#: Points that fits running side by side may hold in all, as each keeps a copy; about 2 GB.
+POINTS_AT_ONCE = 20_000_000
+
 
 def weighted_positions(points: DataFrame) -> DataFrame:
     """Distinct (latitude, longitude) with `w`, the number of reports at that position.
@@ -113,9 +122,9 @@ def sweep_prepared(prepared: DataFrame, ks: Sequence[int] = K_RANGE, seed: int =
 
 def sweep_and_score(points: DataFrame, ks: Sequence[int] = K_RANGE, parallelism: int | None = None) -> list[dict]:
     """Fit every k of `ks` and score the fits, reading the source once into a persisted copy."""
-    prepared, _ = prepare(points)
+    prepared, n = prepare(points)
     try:
-        fits = sweep_prepared(prepared, ks, parallelism=parallelism)
+        fits = sweep_prepared(prepared, ks, parallelism=parallelism or max(1, POINTS_AT_ONCE // max(1, n)))
         return score(prepared, fits)
     finally:
         prepared.unpersist()

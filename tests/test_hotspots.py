@@ -66,6 +66,13 @@ def test_sweep_laws(spark, data_root):
     assert best[0]["k"] == top
 
 
+def test_fits_keep_their_points_as_vectors(spark, monkeypatch):
+    fit, persisted = KMeans.fit, []
+    monkeypatch.setattr(KMeans, "fit", lambda self, df: persisted.append(df.storageLevel.useMemory) or fit(self, df))
+    assert hotspots.k_sweep(_points(spark, [(0, 0), (0, 1), (10, 0), (10, 1)]), (2, 3)).count() == 5
+    assert persisted == [False, False]  # MLlib turns the rows of a persisted frame into vectors in every iteration
+
+
 def test_groups_find_their_clusters_whatever_their_blocks_and_samples(spark, monkeypatch):
     rng = np.random.RandomState(0)
     x = np.vstack([rng.normal(c, 0.01, size=(50, 2)) for c in [(52.5, 13.4), (52.4, 13.3), (52.6, 13.5)]])
